@@ -153,3 +153,36 @@ def code_allergies_with_lexicon_from_dir(spark: SparkSession, data_dir: str) ->
                               lexicon_variant_map(inputs.lexicon(spark, data_dir)))
     target = write_snapshot(coded, work_path(spark, "coded_with_lexicon"), DEFAULT_RUN_TS)
     return read_back(spark, target)
+
+
+# -- reference SQL (DuckDB) for tests -----------------------------------------
+
+#: Lowercased pieces of patient rows with non-null mrn and list.
+PIECES_CTE = """pieces AS (
+  SELECT lower(piece) AS term, mrn, record_id, entered_at
+  FROM (SELECT mrn, record_id, entered_at, unnest(string_split(allergies, ',')) AS piece
+        FROM uncoded_allergies WHERE mrn IS NOT NULL AND allergies IS NOT NULL) s),
+keyed AS (
+  SELECT lower(term) AS term, concept_id, vocabulary FROM term_dictionary
+  WHERE term IS NOT NULL AND concept_id IS NOT NULL)"""
+
+ALL_MATCHES_SQL = f"""WITH {PIECES_CTE}
+SELECT mrn, concept_id FROM pieces JOIN keyed USING (term)"""
+
+TRIMMED_MATCHES_SQL = """WITH p AS (
+  SELECT lower(trim(piece, ' \t\r\n')) AS term, mrn
+  FROM (SELECT mrn, unnest(string_split(allergies, ',')) AS piece
+        FROM uncoded_allergies WHERE mrn IS NOT NULL AND allergies IS NOT NULL) s
+  WHERE trim(piece, ' \t\r\n') <> ''),
+k AS (SELECT lower(trim(term, ' \t\r\n')) AS term, concept_id FROM term_dictionary
+      WHERE term IS NOT NULL AND concept_id IS NOT NULL AND trim(term, ' \t\r\n') <> '')
+SELECT mrn, concept_id FROM p JOIN k USING (term)"""
+
+MATCHES_BY_ENTRY_DATE_SQL = f"""WITH {PIECES_CTE}
+SELECT CAST(entered_at AT TIME ZONE 'UTC' AS DATE) AS entry_date, mrn, concept_id
+FROM pieces JOIN keyed USING (term)"""
+
+TRIM_DIFF_SQL = f"""WITH a AS ({ALL_MATCHES_SQL}), b AS ({TRIMMED_MATCHES_SQL})
+SELECT 'unexpected' AS side, * FROM (SELECT * FROM a EXCEPT ALL SELECT * FROM b)
+UNION ALL
+SELECT 'missing' AS side, * FROM (SELECT * FROM b EXCEPT ALL SELECT * FROM a)"""

@@ -166,3 +166,62 @@ def sliding_term_windows_from_dir(spark: SparkSession, data_dir: str) -> DataFra
 def top_k_largest_names_from_dir(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     names = vocabulary_from_dir(spark, data_dir).where(F.col("name").isNotNull())
     return top_k(names, k, [F.col("name").desc()]).select("rank", "name")
+
+
+# -- reference SQL (DuckDB) for tests -----------------------------------------
+
+#: Cells 1, 3, 4 and 5 of non-empty lines with at least six tab cells.
+CELLS_SQL = """SELECT CAST(i AS INTEGER) AS column_index, c[i + 1] AS cell
+FROM (SELECT string_split(value, chr(9)) AS c FROM lexicon_lines WHERE value <> '') l,
+     (SELECT unnest([1, 3, 4, 5]) AS i) idx
+WHERE len(c) >= 6"""
+
+COMMA_TOKENS_SQL = f"""SELECT unnest(string_split(cell, ',')) AS token FROM ({CELLS_SQL}) x"""
+
+DISTINCT_TOKENS_SQL = f"""SELECT DISTINCT token FROM ({COMMA_TOKENS_SQL}) t"""
+
+VOCABULARY_SQL = f"""SELECT token AS name FROM ({DISTINCT_TOKENS_SQL}) t
+WHERE NOT contains(token, '_') AND NOT contains(token, '-')"""
+
+TOKEN_COUNTS_SQL = f"""SELECT token, count(*) AS occurrences FROM ({COMMA_TOKENS_SQL}) t GROUP BY token"""
+
+SHORT_LINES_SQL = """SELECT value, CAST(len(string_split(value, chr(9))) AS INTEGER) AS n_cells
+FROM lexicon_lines WHERE value <> '' AND len(string_split(value, chr(9))) < 6"""
+
+BLOCKED_TOKENS_SQL = f"""SELECT token, CASE WHEN contains(token, '_') THEN '_' ELSE '-' END AS pattern
+FROM ({DISTINCT_TOKENS_SQL}) t WHERE contains(token, '_') OR contains(token, '-')"""
+
+CASE_VARIANTS_SQL = f"""SELECT lower(name) AS lower_name, list_sort(list(name)) AS names,
+       CAST(count(*) AS INTEGER) AS n_names
+FROM ({VOCABULARY_SQL}) v GROUP BY lower(name) HAVING count(*) >= 2"""
+
+VARIANT_MAP_SQL = """SELECT DISTINCT lower(v) AS variant, lower(c[2]) AS drug_name
+FROM (SELECT c, unnest(string_split(c[i + 1], ',')) AS v
+      FROM (SELECT string_split(regexp_replace(value, '\\r$', ''), chr(9)) AS c
+            FROM lexicon_lines WHERE value <> '') l,
+           (SELECT unnest([3, 4, 5]) AS i) idx
+      WHERE len(c) >= 6) x
+WHERE lower(v) <> '' AND lower(c[2]) <> '' AND lower(v) <> lower(c[2])"""
+
+DICTIONARY_COVERAGE_SQL = """WITH l AS (
+  SELECT lower(string_split(value, chr(9))[2]) AS drug_name
+  FROM (SELECT DISTINCT value FROM lexicon_lines) d
+  WHERE value <> '' AND len(string_split(value, chr(9))) >= 6),
+k AS (SELECT lower(term) AS term, count(DISTINCT concept_id) AS concepts FROM term_dictionary
+      WHERE term IS NOT NULL AND concept_id IS NOT NULL GROUP BY lower(term))
+SELECT drug_name, count(*) AS entries, CAST(coalesce(max(k.concepts), 0) AS BIGINT) AS concepts
+FROM l LEFT JOIN k ON l.drug_name = k.term GROUP BY drug_name"""
+
+SHUFFLE_SQL = f"""SELECT name, CAST(row_number() OVER (ORDER BY md5('42:' || name), name) - 1 AS BIGINT) AS pos
+FROM ({VOCABULARY_SQL}) v"""
+
+SLIDING_SQL = f"""WITH s AS ({SHUFFLE_SQL}), n AS (SELECT count(*) AS n FROM s),
+w AS (SELECT pos, list(name) OVER (ORDER BY pos ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS names FROM s)
+SELECT CAST(sz AS INTEGER) AS size, pos AS start_pos, array_to_string(names[1:sz], ',') AS list
+FROM w, (SELECT unnest([1, 2, 3, 4, 5]) AS sz) z, n WHERE pos + sz <= n.n"""
+
+TOP_NAMES_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY name DESC) AS INTEGER) AS rank, name
+FROM ({VOCABULARY_SQL}) v WHERE name IS NOT NULL ORDER BY name DESC LIMIT 10"""
+
+VOCABULARY_TEXT_SQL = f"""SELECT name AS value FROM ({VOCABULARY_SQL}) v
+WHERE NOT contains(name, chr(13)) AND NOT contains(name, chr(10))"""
