@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termcoder.session import checkpoint_root
+
 
 class TableExistsError(RuntimeError):
     """The snapshot table of this run already exists."""
@@ -146,6 +148,7 @@ def merge_by_key(batch: DataFrame, target: str, key_cols: Sequence[str],
     being replaced.
     """
     spark = batch.sparkSession
+    checkpoint_root(spark)
     staged = batch.withColumn("_bucket", bucket_of(key_cols, buckets))
     if table_exists(spark, target):
         current = read_back(spark, target)
