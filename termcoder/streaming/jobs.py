@@ -10,7 +10,7 @@ is checkpointed with the query.
 
 * :func:`start_code_allergies`: code rows as they arrive (stateless).
 * :func:`start_dedup_records`: pass each record id once, remembering ids
-  within a watermark on arrival time.
+  in the state store.
 * :func:`start_first_seen_alerts`: alert once per (mrn, concept), keeping a
   seen flag per pair in state.
 * :func:`start_hourly_term_counts`: per-hour term counts in event time,
@@ -47,8 +47,6 @@ PATIENT_SCHEMA = _schema(("record_id", LongType()), ("mrn", StringType()),
                          ("entered_at", TimestampType()), ("loaded_at", TimestampType()))
 LINE_SCHEMA = _schema(("value", StringType()))
 
-#: How long after a row's arrival time its id is remembered for deduplication.
-DEDUP_DELAY = "7 days"
 #: Allowed lateness of on-time rows in event time.
 LATE_DELAY = "48 hours"
 
@@ -93,9 +91,20 @@ def start_code_allergies(spark: SparkSession, source: str, dictionary: DataFrame
                   available_now=available_now)
 
 
-def dedup_stream(rows: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """First copy of each record id; copies share their arrival time."""
-    return rows.withWatermark("loaded_at", delay).dropDuplicatesWithinWatermark(["record_id"])
+def dedup_stream(rows: DataFrame, retention: str | None = None) -> DataFrame:
+    """First copy of each record id.
+
+    By default every id seen is kept in the state store (RocksDB, spilling
+    to disk and checkpointed), so a copy is dropped however late it comes
+    and no row is lost when files land out of order. With ``retention``
+    (for example ``"7 days"``) ids are forgotten once the arrival-time
+    watermark passes them, bounding state; rows arriving behind that
+    watermark are then dropped, so use it only when files land in arrival
+    order.
+    """
+    if retention is None:
+        return rows.dropDuplicates(["record_id"])
+    return rows.withWatermark("loaded_at", retention).dropDuplicatesWithinWatermark(["record_id"])
 
 
 def start_dedup_records(spark: SparkSession, source: str, sink: str, checkpoint: str,
