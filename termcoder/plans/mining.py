@@ -6,8 +6,8 @@ Frequent itemsets of size 1 to 3 are then found level by level (Apriori):
 1. count single concepts and keep those with the minimum support;
 2. within each record, keep only frequent concepts and count the pairs of
    them; keep the frequent pairs;
-3. within each record, keep only concepts that sit in a frequent pair of
-   that record and count their triples.
+3. within each record, extend each frequent pair (a, b) by a frequent pair
+   (a, c) and keep the triple when (b, c) is frequent too; count triples.
 
 Candidates are formed inside one record's set, so their number per record
 is bounded by that record's own list, and each level prunes the next.
@@ -50,19 +50,6 @@ def _pairs_of(items: Column) -> Column:
             lambda j: F.array(F.element_at(items, i + 1), F.element_at(items, j + 1)))))
 
 
-def _triples_of(items: Column) -> Column:
-    """All (a, b, c) in order from a sorted array, as three-element arrays."""
-    n = F.size(items)
-    return F.flatten(F.flatten(F.transform(
-        F.sequence(F.lit(0), F.greatest(n - 3, F.lit(0))),
-        lambda i: F.transform(
-            F.filter(F.sequence(i + 1, F.greatest(n - 2, i + 1)), lambda j: j < n - 1),
-            lambda j: F.transform(
-                F.filter(F.sequence(j + 1, F.greatest(n - 1, j + 1)), lambda k: k < n),
-                lambda k: F.array(F.element_at(items, i + 1), F.element_at(items, j + 1),
-                                  F.element_at(items, k + 1)))))))
-
-
 def min_support(n_sets: int, share: float = SUPPORT_SHARE, floor: int = MIN_SUPPORT_FLOOR) -> int:
     return max(floor, math.ceil(share * n_sets))
 
@@ -95,14 +82,19 @@ def frequent_itemsets(sets: DataFrame, min_count: int) -> DataFrame:
     l2 = (kept.select(F.explode(_pairs_of(F.col("items"))).alias("items"))
           .groupBy("items").agg(F.count(F.lit(1)).alias("entries"))
           .where(F.col("entries") >= min_count))
-    # Per record, keep the items of its frequent pairs before forming triples.
-    rec_pairs = kept.select("record_id", F.explode(_pairs_of(F.col("items"))).alias("items"))
-    in_pairs = rec_pairs.join(broadcast_if_small(l2.select("items")), "items", "left_semi")
-    items3 = (in_pairs.select("record_id", F.explode("items").alias("item")).distinct()
-              .groupBy("record_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
-              .where(F.size("items") >= 3))
-    l3 = (items3.select(F.explode(_triples_of(F.col("items"))).alias("items"))
-          .groupBy("items").agg(F.count(F.lit(1)).alias("entries"))
+    # Triples: within a record, join its frequent pairs (a, b) and (a, c) on
+    # the shared first item and keep those whose (b, c) is frequent there too.
+    # Work per record follows the pairs it actually has, not all triples.
+    rec_pairs = kept.select("record_id", F.explode(_pairs_of(F.col("items"))).alias("p")).select(
+        "record_id", F.col("p")[0].alias("a"), F.col("p")[1].alias("b"))
+    frequent_pairs = l2.select(F.col("items")[0].alias("a"), F.col("items")[1].alias("b"))
+    fp = rec_pairs.join(broadcast_if_small(frequent_pairs), ["a", "b"], "left_semi")
+    ext = fp.select("record_id", "a", F.col("b").alias("c"))
+    cand = fp.join(ext, ["record_id", "a"]).where(F.col("b") < F.col("c"))
+    closing = fp.select("record_id", F.col("a").alias("b"), F.col("b").alias("c"))
+    cand = cand.join(closing, ["record_id", "b", "c"], "left_semi")
+    l3 = (cand.groupBy(F.array("a", "b", "c").alias("items"))
+          .agg(F.count(F.lit(1)).alias("entries"))
           .where(F.col("entries") >= min_count))
     out = l1.unionByName(l2).unionByName(l3)
     return out.select("items", F.size("items").cast("int").alias("size"),
