@@ -93,6 +93,33 @@ def code_allergies_first_match_from_dir(spark: SparkSession, data_dir: str) -> D
     return first
 
 
+def all_matches_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (mrn, concept_id) match, as a DataFrame without writing it."""
+    return code_allergies(inputs.patients(spark, data_dir), inputs.dictionary(spark, data_dir))
+
+
+def code_records_first_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coding job in first-match mode, from stored tables to a snapshot."""
+    target = code_records(spark, table_path(data_dir, inputs.PATIENTS),
+                          table_path(data_dir, inputs.DICTIONARY),
+                          work_path(spark, "coded_patients_first"), DEFAULT_RUN_TS, match="first")
+    return read_back(spark, target)
+
+
+def code_allergies_active_dictionary_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All matches against the term-concept pairs whose latest version is active.
+
+    The versioned dictionary is first reduced to its current pairs (one
+    aggregate per pair), then coding runs as usual, so retired mappings no
+    longer produce codes.
+    """
+    from termcoder.plans.quality import active_dictionary
+
+    versions = inputs.dictionary(spark, data_dir, ("term", "concept_id", "active", "updated_at"))
+    current = active_dictionary(versions).select("term", "concept_id")
+    return code_allergies(inputs.patients(spark, data_dir), current)
+
+
 def trimmed_code_allergies_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """All matches after trimming white space from pieces and terms."""
     return code_allergies(inputs.patients(spark, data_dir), inputs.dictionary(spark, data_dir),
@@ -186,3 +213,32 @@ TRIM_DIFF_SQL = f"""WITH a AS ({ALL_MATCHES_SQL}), b AS ({TRIMMED_MATCHES_SQL})
 SELECT 'unexpected' AS side, * FROM (SELECT * FROM a EXCEPT ALL SELECT * FROM b)
 UNION ALL
 SELECT 'missing' AS side, * FROM (SELECT * FROM b EXCEPT ALL SELECT * FROM a)"""
+
+FIRST_MATCH_SQL = f"""WITH {PIECES_CTE}
+SELECT term, mrn, concept_id
+FROM (SELECT term, min(mrn) AS mrn FROM pieces GROUP BY term)
+JOIN (SELECT term, min(concept_id) AS concept_id FROM keyed GROUP BY term) USING (term)"""
+
+FIRST_MATCH_RECORDS_SQL = f"""SELECT mrn, concept_id FROM ({FIRST_MATCH_SQL}) f"""
+
+WITH_LEXICON_SQL = f"""WITH {PIECES_CTE},
+v AS (SELECT DISTINCT lower(v) AS variant, lower(c[2]) AS drug_name
+      FROM (SELECT c, unnest(string_split(c[i + 1], ',')) AS v
+            FROM (SELECT string_split(regexp_replace(value, '\\r$', ''), chr(9)) AS c
+                  FROM lexicon_lines WHERE value <> '') l,
+                 (SELECT unnest([3, 4, 5]) AS i) idx
+            WHERE len(c) >= 6) x
+      WHERE lower(v) <> '' AND lower(c[2]) <> '' AND lower(v) <> lower(c[2]))
+SELECT mrn, concept_id, 'dictionary' AS via FROM pieces JOIN keyed USING (term)
+UNION ALL
+SELECT p.mrn, k.concept_id, 'lexicon' AS via
+FROM pieces p JOIN v ON p.term = v.variant JOIN keyed k ON k.term = v.drug_name
+WHERE p.term NOT IN (SELECT term FROM keyed)"""
+
+ACTIVE_MATCHES_SQL = f"""WITH {PIECES_CTE},
+d AS (SELECT * FROM term_dictionary WHERE term IS NOT NULL AND concept_id IS NOT NULL),
+l AS (SELECT term, concept_id, max(updated_at) AS u FROM d GROUP BY term, concept_id),
+cur AS (SELECT lower(l.term) AS term, l.concept_id FROM l
+        WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.term = l.term AND d.concept_id = l.concept_id
+                          AND d.updated_at = l.u AND NOT d.active))
+SELECT mrn, concept_id FROM pieces JOIN cur USING (term)"""

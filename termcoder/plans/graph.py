@@ -56,3 +56,14 @@ def synonym_clusters(dictionary: DataFrame) -> DataFrame:
 
 def synonym_clusters_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return synonym_clusters(inputs.dictionary(spark, data_dir))
+
+
+# -- reference SQL (DuckDB) for tests -----------------------------------------
+
+#: Transitive closure over terms sharing a concept; fine for test-sized tables.
+CLUSTERS_SQL = """WITH RECURSIVE e AS (
+  SELECT DISTINCT lower(term) AS t, concept_id AS c FROM term_dictionary
+  WHERE term IS NOT NULL AND concept_id IS NOT NULL),
+tt AS (SELECT DISTINCT a.t AS x, b.t AS y FROM e a JOIN e b ON a.c = b.c),
+reach(x, y) AS (SELECT x, y FROM tt UNION SELECT r.x, tt.y FROM reach r JOIN tt ON r.y = tt.x)
+SELECT x AS term, min(y) AS cluster, count(DISTINCT y) AS cluster_size FROM reach GROUP BY x"""

@@ -103,6 +103,22 @@ def build_drug_lexicon_from_dir(spark: SparkSession, data_dir: str) -> DataFrame
     return read_back(spark, out)
 
 
+def lexicon_text_round_trip_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the lexicon as a plain text file and scan it back raw.
+
+    Lines never contain a line feed, so with ``\\n`` as the separator on both
+    sides every line, carriage returns included, comes back unchanged.
+    """
+    out = work_path(spark, "lexicon_text")
+    write_lines(inputs.lexicon(spark, data_dir), out, line_sep="\n")
+    return read_lines(spark, out, line_sep="\n")
+
+
+def non_empty_lines_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon lines other than the empty string; white-space lines stay."""
+    return drop_empty_lines(inputs.lexicon(spark, data_dir))
+
+
 def vocabulary_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary(inputs.lexicon(spark, data_dir))
 
@@ -225,3 +241,7 @@ FROM ({VOCABULARY_SQL}) v WHERE name IS NOT NULL ORDER BY name DESC LIMIT 10"""
 
 VOCABULARY_TEXT_SQL = f"""SELECT name AS value FROM ({VOCABULARY_SQL}) v
 WHERE NOT contains(name, chr(13)) AND NOT contains(name, chr(10))"""
+
+LINES_SQL = """SELECT value FROM lexicon_lines"""
+
+NON_EMPTY_LINES_SQL = """SELECT value FROM lexicon_lines WHERE value <> ''"""
