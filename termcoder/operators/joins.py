@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, BinaryType
 
 #: Default limits for a broadcast side: rows and total string/binary bytes.
+#: A full-size term dictionary (a few hundred thousand rows of short text)
+#: is well under both; a side that grows with the patient data is not.
 MAX_BROADCAST_ROWS = 5_000_000
-MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
 def measure(df: DataFrame) -> tuple[int, int]:

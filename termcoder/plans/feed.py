@@ -23,6 +23,7 @@ from termcoder.plans import inputs
 from termcoder.plans.quality import first_failure
 from termcoder.session import work_path
 from termcoder.sources.sinks import append_table, read_back
+from termcoder.sources.text import read_lines
 
 SEPARATOR = "|"
 
@@ -52,10 +53,16 @@ def parse_feed(lines: DataFrame, col: str = "value") -> tuple[DataFrame, DataFra
 
 
 def load_allergy_feed(spark: SparkSession, feed_path: str, records_table: str,
-                      quarantine_table: str) -> str:
-    """Read raw feed lines, append accepted records and quarantined lines."""
-    lines = spark.read.text(feed_path) if not feed_path.endswith(".parquet") else \
-        spark.read.parquet(feed_path).select("value")
+                      quarantine_table: str, fmt: str = "text") -> str:
+    """Read raw feed lines, append accepted records and quarantined lines.
+
+    ``fmt='text'`` reads a text file or folder as raw lines (no quoting, no
+    header handling); any other format must hold the lines in ``value``.
+    """
+    if fmt == "text":
+        lines = read_lines(spark, feed_path)
+    else:
+        lines = spark.read.format(fmt).load(feed_path).select("value")
     accepted, rejected = parse_feed(lines)
     append_table(rejected, quarantine_table)
     return append_table(accepted, records_table)

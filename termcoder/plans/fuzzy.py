@@ -5,10 +5,12 @@ candidates here come from an exact blocking rule instead (partition-based
 filtering): split an uncoded term of length m into ``k + 1`` consecutive
 segments. If its edit distance to a dictionary term is at most ``k``, at
 most ``k`` segments are touched by edits, so one segment appears unchanged
-in the dictionary term, shifted by at most ``k`` positions. Each uncoded
-term therefore emits ``k + 1`` (length, segment number, text) keys, and
-each dictionary term of length l emits, for every length m within ``k`` of
-l, the substrings at those segment positions shifted by up to ``k``. Pairs
+in the dictionary term. If it is shifted by d positions, the edits before
+it number at least |d| and those after it at least |(l - m) - d|, so only
+shifts with |d| + |l - m - d| <= k are possible. Each uncoded term emits
+``k + 1`` (length, segment number, text) keys, and each dictionary term of
+length l emits, for every length m within ``k`` of l, the substrings at
+those segment positions under the possible shifts. Pairs
 that share a key are candidates; every pair within distance ``k`` is among
 them, and Spark's ``levenshtein`` (over code points, with a threshold)
 verifies each. The key join is an equi-join, so no pair of unrelated terms
@@ -61,7 +63,10 @@ def candidate_pairs(queries: DataFrame, targets: DataFrame, k: int = MAX_DISTANC
     t = t.select("dict_term", "l", "m", "i", t_start.alias("_s"), t_len.alias("_n"),
                  F.explode(F.sequence(F.lit(-k), F.lit(k))).alias("_d"))
     pos = F.col("_s") + F.col("_d")
-    t = (t.where((pos >= 0) & (pos + F.col("_n") <= F.col("l")))
+    # An untouched segment shifted by d needs |d| edits before it and
+    # |(l - m) - d| after it, and there are at most k edits in all.
+    shift_ok = F.abs("_d") + F.abs(F.col("l") - F.col("m") - F.col("_d")) <= k
+    t = (t.where(shift_ok & (pos >= 0) & (pos + F.col("_n") <= F.col("l")))
          .select("dict_term", "m", "i", F.substring("dict_term", pos + 1, F.col("_n")).alias("key"))
          .distinct())
     return q.join(t, ["m", "i", "key"]).select("term", "dict_term").distinct()
