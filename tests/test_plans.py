@@ -42,3 +42,45 @@ def test_shuffle_has_no_single_partition_window_over_rows(spark):
     df = spark.createDataFrame([(f"n{i}",) for i in range(100)], "name string")
     plan = plan_of(seeded_shuffle(df, "name", 1))
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+
+
+def test_hot_term_is_split_when_dictionary_is_not_broadcast(spark):
+    """A term holding a third of all pieces: with broadcasting ruled out, the
+    shuffle join's hot partition is split across tasks by adaptive execution."""
+    from pyspark.sql import functions as F
+
+    from termcoder.operators.joins import broadcast_if_small
+    from termcoder.operators.matching import all_matches_join
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        n = 30000
+        terms = spark.range(n).select(
+            F.when(F.col("id") % 3 == 0, F.lit("penicillin"))
+            .otherwise(F.concat(F.lit("t"), (F.col("id") % 997).cast("string"))).alias("term"),
+            F.concat(F.lit("M"), F.col("id").cast("string")).alias("mrn")).repartition(16)
+        keyed = spark.range(997).select(F.concat(F.lit("t"), F.col("id").cast("string")).alias("term"),
+                                        F.col("id").cast("string").alias("concept_id")).union(
+            spark.createDataFrame([("penicillin", "P1")], "term string, concept_id string"))
+        side = broadcast_if_small(keyed, max_rows=0)
+        joined = all_matches_join(terms, side)
+        assert len(joined.collect()) == n
+        plan = plan_of(joined)
+        assert "BroadcastHashJoin" not in plan
+        assert "SortMergeJoin(skew=true)" in plan
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
