@@ -7,7 +7,7 @@ concept takes the smallest label of its terms, and each term the smallest
 label of its concepts and itself. Each round is two grouped minimums, which
 run as partial aggregates, so a concept with very many terms is no hot
 spot. Rounds repeat until no label changes; each round's labels are
-checkpointed to the shared checkpoint folder so the plan does not grow with
+written to the shared checkpoint folder so the plan does not grow with
 the number of rounds. At convergence a term's label is the smallest term of
 its component.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from termcoder.operators.matching import key_dictionary
 from termcoder.plans import inputs
-from termcoder.session import checkpoint_root
+from termcoder.session import materialize
 
 #: Safety stop: more rounds than this means the input is not a finite graph
 #: the propagation can settle on; the job fails rather than return partial labels.
@@ -28,16 +28,14 @@ MAX_ROUNDS = 10_000
 
 def component_labels(edges: DataFrame, node: str = "term", via: str = "concept_id") -> DataFrame:
     """``node, label``: the smallest ``node`` value connected to each node."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = edges.select(node, via).distinct().checkpoint(eager=True)
-    labels = e.select(node).distinct().withColumn("label", F.col(node)).checkpoint(eager=True)
+    e = materialize(edges.select(node, via).distinct(), "graph_edges")
+    labels = materialize(e.select(node).distinct().withColumn("label", F.col(node)), "graph_labels")
     for _ in range(MAX_ROUNDS):
         via_min = e.join(labels, node).groupBy(via).agg(F.min("label").alias("_vl"))
         proposed = e.join(via_min, via).groupBy(node).agg(F.min("_vl").alias("_nl"))
-        new = (labels.join(proposed, node, "left")
-               .select(node, F.least("label", F.coalesce("_nl", "label")).alias("label"))
-               .checkpoint(eager=True))
+        new = materialize(labels.join(proposed, node, "left")
+                          .select(node, F.least("label", F.coalesce("_nl", "label")).alias("label")),
+                          "graph_labels")
         changed = new.join(labels.withColumnRenamed("label", "_old"), node).where(
             F.col("label") != F.col("_old")).limit(1).count()
         labels = new

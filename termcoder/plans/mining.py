@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from termcoder.operators.joins import broadcast_if_small
 from termcoder.plans import inputs
 from termcoder.plans.reports import record_concepts
-from termcoder.session import checkpoint_root
+from termcoder.session import materialize
 
 #: Minimum support: this share of the non-empty concept sets, and at least 2.
 SUPPORT_SHARE = 0.001
@@ -74,21 +74,30 @@ def _restrict(sets: DataFrame, allowed: DataFrame) -> DataFrame:
 
 
 def frequent_itemsets(sets: DataFrame, min_count: int) -> DataFrame:
-    """``items, size, entries`` for itemsets of 1 to 3 concepts."""
-    singles = (sets.select(F.explode("items").alias("item")).groupBy("item")
-               .agg(F.count(F.lit(1)).alias("entries")).where(F.col("entries") >= min_count))
+    """``items, size, entries`` for itemsets of 1 to 3 concepts.
+
+    The levels that later steps read more than once (frequent singles, the
+    restricted sets and frequent pairs) are written once to the shared
+    checkpoint folder, so each is computed
+    once and its size is known before it is broadcast.
+    """
+    singles = materialize(
+        sets.select(F.explode("items").alias("item")).groupBy("item")
+        .agg(F.count(F.lit(1)).alias("entries")).where(F.col("entries") >= min_count),
+        "itemsets_singles")
     l1 = singles.select(F.array("item").alias("items"), "entries")
-    kept = _restrict(sets, singles.select("item"))
-    l2 = (kept.select(F.explode(_pairs_of(F.col("items"))).alias("items"))
-          .groupBy("items").agg(F.count(F.lit(1)).alias("entries"))
-          .where(F.col("entries") >= min_count))
+    kept = materialize(_restrict(sets, singles.select("item")), "itemsets_kept")
+    l2 = materialize(kept.select(F.explode(_pairs_of(F.col("items"))).alias("items"))
+                     .groupBy("items").agg(F.count(F.lit(1)).alias("entries"))
+                     .where(F.col("entries") >= min_count), "itemsets_pairs")
     # Triples: within a record, join its frequent pairs (a, b) and (a, c) on
     # the shared first item and keep those whose (b, c) is frequent there too.
     # Work per record follows the pairs it actually has, not all triples.
     rec_pairs = kept.select("record_id", F.explode(_pairs_of(F.col("items"))).alias("p")).select(
         "record_id", F.col("p")[0].alias("a"), F.col("p")[1].alias("b"))
     frequent_pairs = l2.select(F.col("items")[0].alias("a"), F.col("items")[1].alias("b"))
-    fp = rec_pairs.join(broadcast_if_small(frequent_pairs), ["a", "b"], "left_semi")
+    fp = materialize(rec_pairs.join(broadcast_if_small(frequent_pairs), ["a", "b"], "left_semi"),
+                     "itemsets_record_pairs")
     ext = fp.select("record_id", "a", F.col("b").alias("c"))
     cand = fp.join(ext, ["record_id", "a"]).where(F.col("b") < F.col("c"))
     closing = fp.select("record_id", F.col("a").alias("b"), F.col("b").alias("c"))
@@ -118,7 +127,6 @@ def association_rules(itemsets: DataFrame, n_sets: int,
 
 
 def _sets_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    checkpoint_root(spark)
     patients = inputs.patients(spark, data_dir, ("record_id", "mrn", "allergies"))
     return concept_sets(patients, inputs.keyed_dictionary(spark, data_dir))
 
@@ -128,14 +136,14 @@ def concept_cooccurrence_pairs_from_dir(spark: SparkSession, data_dir: str) -> D
 
 
 def frequent_concept_sets_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    sets = _sets_from_dir(spark, data_dir).checkpoint(eager=True)
+    sets = materialize(_sets_from_dir(spark, data_dir), "concept_sets")
     return frequent_itemsets(sets, min_support(sets.count()))
 
 
 def concept_association_rules_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    sets = _sets_from_dir(spark, data_dir).checkpoint(eager=True)
+    sets = materialize(_sets_from_dir(spark, data_dir), "concept_sets")
     n = sets.count()
-    itemsets = frequent_itemsets(sets, min_support(n)).checkpoint(eager=True)
+    itemsets = materialize(frequent_itemsets(sets, min_support(n)), "itemsets")
     return association_rules(itemsets, n)
 
 

@@ -67,3 +67,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run of a job."""
     return f"{checkpoint_root(spark)}/work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the rows
+    only once (a checkpoint of an unpersisted plan computes it twice) and
+    later reads get Parquet's column pruning. The folder is new for every
+    call, so a rerun never reads a previous run's rows.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

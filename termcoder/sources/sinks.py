@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termcoder.session import checkpoint_root
+from termcoder.session import materialize
 
 
 class TableExistsError(RuntimeError):
@@ -144,11 +144,10 @@ def merge_by_key(batch: DataFrame, target: str, key_cols: Sequence[str],
     a batch changes nothing. The table is partitioned by a hash bucket of
     the key and only the buckets present in the batch are rewritten, so the
     cost of a merge follows the batch, not the table. The combined rows are
-    checkpointed before the write, which cuts their lineage to the files
-    being replaced.
+    written once to a staging folder under the shared checkpoint folder before
+    the write, which cuts their lineage to the files being replaced.
     """
     spark = batch.sparkSession
-    checkpoint_root(spark)
     staged = batch.withColumn("_bucket", bucket_of(key_cols, buckets))
     if table_exists(spark, target):
         current = read_back(spark, target)
@@ -158,6 +157,6 @@ def merge_by_key(batch: DataFrame, target: str, key_cols: Sequence[str],
     else:
         rows = staged
     merged = combine(rows.drop("_bucket"))
-    merged = merged.withColumn("_bucket", bucket_of(key_cols, buckets)).checkpoint(eager=True)
+    merged = materialize(merged.withColumn("_bucket", bucket_of(key_cols, buckets)), "merge_stage")
     replace_partitions(merged, target, ["_bucket"])
     return target
