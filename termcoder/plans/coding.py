@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termcoder.functions.time import utc_date
 from termcoder.operators.checks import table_diff
 from termcoder.operators.joins import broadcast_if_small
 from termcoder.operators.matching import (all_matches_join, explode_terms, first_match_join,
@@ -138,7 +139,7 @@ def diff_trimmed_vs_literal_coding_from_dir(spark: SparkSession, data_dir: str)
 def code_by_entry_date(patients: DataFrame, dictionary: DataFrame) -> DataFrame:
     """All matches with the UTC ``entry_date`` of the patient row (null if unknown)."""
     coded = code_allergies(patients, dictionary, keep=("entered_at",))
-    return coded.select(F.to_date("entered_at").alias("entry_date"), "mrn", "concept_id")
+    return coded.select(utc_date("entered_at").alias("entry_date"), "mrn", "concept_id")
 
 
 def write_by_entry_date(coded: DataFrame, target: str) -> str:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termcoder.functions.text import split_literal, trim_ws
+from termcoder.functions.time import utc_date, utc_month
 from termcoder.operators.joins import broadcast_if_small
 from termcoder.operators.matching import (cogroup_by_key, explode_terms, key_dictionary)
 from termcoder.operators.ordering import top_k
@@ -236,7 +237,7 @@ def monthly_concept_trend_from_dir(spark: SparkSession, data_dir: str) -> DataFr
 
     patients = inputs.patients(spark, data_dir, ("record_id", "mrn", "allergies", "entered_at"))
     patients = patients.where(F.col("entered_at").isNotNull()).withColumn(
-        "month", F.trunc(F.to_date("entered_at"), "month"))
+        "month", utc_month("entered_at"))
     pairs = record_concepts(patients, inputs.keyed_dictionary(spark, data_dir), keep=("month",))
     monthly = pairs.groupBy("month", "concept_id").agg(F.count(F.lit(1)).alias("entries"))
     w = Window.partitionBy("concept_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
@@ -248,7 +249,7 @@ def daily_entry_counts_from_dir(spark: SparkSession, data_dir: str) -> DataFrame
                         ("record_id", "mrn", "source_system", "entered_at", "loaded_at"))
     p = p.where(F.col("entered_at").isNotNull()).dropDuplicates(["record_id"])
     delay_us = F.unix_micros("loaded_at") - F.unix_micros("entered_at")
-    p = p.select(F.to_date("entered_at").alias("entry_date"), "source_system", "record_id", "mrn",
+    p = p.select(utc_date("entered_at").alias("entry_date"), "source_system", "record_id", "mrn",
                  (delay_us > F.lit(48 * 3600 * 1_000_000)).alias("_late"))
     return p.groupBy("entry_date", "source_system").agg(
         F.count(F.lit(1)).alias("entries"), F.countDistinct("mrn").alias("patients"),

@@ -32,6 +32,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (BooleanType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
+from termcoder.functions.time import utc_hour
 from termcoder.operators.joins import broadcast_if_small
 from termcoder.operators.matching import explode_terms, key_dictionary
 from termcoder.plans.feed import parse_feed
@@ -209,7 +210,7 @@ def pending_hours(rows: DataFrame, emitted: DataFrame, watermark: str | None) ->
                               - F.expr("INTERVAL 2 HOURS"))
     deduped = usable.dropDuplicates(["record_id"])
     terms = explode_terms(deduped, keep=("entered_at",))
-    counts = terms.groupBy(F.date_trunc("hour", "entered_at").alias("window_start"), "term").agg(
+    counts = terms.groupBy(utc_hour("entered_at").alias("window_start"), "term").agg(
         F.count(F.lit(1)).alias("pieces"))
     closed = emitted.select("window_start").distinct()
     return counts.join(closed, "window_start", "left_anti")
