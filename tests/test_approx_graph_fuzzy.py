@@ -21,9 +21,12 @@ def duck(data_dir):
     return con
 
 
-@pytest.fixture(scope="module")
-def mid_dir(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def mid_dir(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{request.param} not present")
+    return path
 
 
 def test_distinct_patients_estimate_within_bound(spark, mid_dir):
