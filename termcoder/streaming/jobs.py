@@ -18,6 +18,8 @@ is checkpointed with the query.
   go to a side output.
 * :func:`start_feed_loader`: parse feed lines; accepted rows and rejects go
   to separate sinks.
+* :func:`start_merge_stream`: drive an idempotent keyed merge (current
+  lists, coded sets, list history) from arriving rows.
 """
 
 from __future__ import annotations
@@ -231,3 +233,21 @@ def start_feed_loader(spark: SparkSession, source: str, records_sink: str, quara
     r = _write(rejected, quarantine_sink, checkpoint + "/quarantine", "feed_quarantine",
                available_now=available_now)
     return a, r
+
+
+def start_merge_stream(spark: SparkSession, source: str, merge, checkpoint: str,
+                       max_files_per_trigger: int | None = None,
+                       available_now: bool = True, name: str = "merge") -> StreamingQuery:
+    """Feed arriving patient rows to an idempotent table merge, batch by batch.
+
+    ``merge(batch_df)`` is one of the keyed merges (current lists, coded
+    sets, list history). Those merges take a ``max`` over a version struct
+    or renumber whole keys, so a micro-batch replayed after a failure leaves
+    the table as it was; the checkpoint records which files were merged, so
+    a restart resumes after the last committed batch.
+    """
+    rows = read_stream(spark, source, PATIENT_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    writer = (rows.writeStream.foreachBatch(lambda df, _batch_id: merge(df))
+              .option("checkpointLocation", checkpoint).queryName(name))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

@@ -72,3 +72,23 @@ def test_feed_stream_matches_batch_loader(spark, small_dir, tmp_dir):
     accepted, rejected = parse_feed(lines)
     assert rows(spark.read.parquet(out + "_records")) == rows(accepted)
     assert rows(spark.read.parquet(out + "_quarantine").select("value", "reason")) == rows(rejected)
+
+
+def test_merge_stream_restart_matches_batch_merge(spark, small_dir, tmp_dir):
+    from termcoder.plans import history
+    from termcoder.sources.sinks import read_back
+
+    src, paths = _split_source(spark, small_dir, "uncoded_allergies", tmp_dir)
+    target, ckpt = os.path.join(tmp_dir, "current"), os.path.join(tmp_dir, "ckpt")
+    def merge(df):
+        history.merge_current_lists(df, target, buckets=8)
+
+    for i in range(len(paths)):
+        _move_in(paths, src, i)
+        jobs.start_merge_stream(spark, src, merge, ckpt, max_files_per_trigger=1).awaitTermination()
+    jobs.start_merge_stream(spark, src, merge, ckpt).awaitTermination()
+    got = rows(read_back(spark, target).select("mrn", "allergies", "entered_at", "record_id"))
+    patients = spark.read.parquet(os.path.join(small_dir, "uncoded_allergies.parquet"))
+    want = rows(history.latest_per_mrn(history.candidate_rows(patients))
+                .select("mrn", "allergies", "entered_at", "record_id"))
+    assert got == want
