@@ -145,18 +145,22 @@ def merge_by_key(batch: DataFrame, target: str, key_cols: Sequence[str],
     the key and only the buckets present in the batch are rewritten, so the
     cost of a merge follows the batch, not the table. The combined rows are
     written once to a staging folder under the shared checkpoint folder before
-    the write, which cuts their lineage to the files being replaced.
+    the write whenever they were read from the table being replaced, which
+    cuts their lineage to those files.
     """
     spark = batch.sparkSession
     staged = batch.withColumn("_bucket", bucket_of(key_cols, buckets))
-    if table_exists(spark, target):
+    exists = table_exists(spark, target)
+    if exists:
         current = read_back(spark, target)
         touched = staged.select("_bucket").distinct()
         old = current.join(F.broadcast(touched), "_bucket", "left_semi")
         rows = old.unionByName(staged.select(*current.columns))
     else:
         rows = staged
-    merged = combine(rows.drop("_bucket"))
-    merged = materialize(merged.withColumn("_bucket", bucket_of(key_cols, buckets)), "merge_stage")
+    merged = combine(rows.drop("_bucket")).withColumn("_bucket", bucket_of(key_cols, buckets))
+    if exists:
+        # The merged rows read the buckets they replace: stage them first.
+        merged = materialize(merged, "merge_stage")
     replace_partitions(merged, target, ["_bucket"])
     return target
