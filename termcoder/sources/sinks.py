@@ -91,13 +91,19 @@ def append_table(df: DataFrame, target: str, partition_by: Sequence[str] = ()) -
     return target
 
 
-def replace_partitions(df: DataFrame, target: str, partition_by: Sequence[str]) -> str:
+def replace_partitions(df: DataFrame, target: str, partition_by: Sequence[str],
+                       cluster: bool = False) -> str:
     """Overwrite exactly the partitions that ``df`` has rows for.
 
     Uses dynamic partition overwrite, so partitions absent from ``df`` are
-    left as they were.
+    left as they were. With ``cluster=True`` rows are first grouped by the
+    partition columns so each partition is written by one task instead of
+    one file per task and partition; use it when partitions are hash buckets
+    of bounded size, not for natural keys such as dates that can be large.
     """
     spark = df.sparkSession
+    if cluster:
+        df = df.repartition(*partition_by)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -162,5 +168,5 @@ def merge_by_key(batch: DataFrame, target: str, key_cols: Sequence[str],
     if exists:
         # The merged rows read the buckets they replace: stage them first.
         merged = materialize(merged, "merge_stage")
-    replace_partitions(merged, target, ["_bucket"])
+    replace_partitions(merged, target, ["_bucket"], cluster=True)
     return target
