@@ -40,6 +40,7 @@ SAMPLE_SEED = 42
 
 
 def approx_distinct_patients_per_concept_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct patients per coded concept (HyperLogLog++, about 2% error)."""
     coded = coded_counts(inputs.patients(spark, data_dir), inputs.keyed_dictionary(spark, data_dir))
     return coded.groupBy("concept_id").agg(
         F.approx_count_distinct("mrn", DISTINCT_RSD).cast("double").alias("patients_estimate"))
@@ -62,10 +63,12 @@ def heavy_hitters(terms: DataFrame, share: float = HEAVY_SHARE, light: float = L
 
 
 def approx_heavy_hitter_terms_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms making up at least one percent of all pieces, with sketch estimates."""
     return heavy_hitters(explode_terms(inputs.patients(spark, data_dir)))
 
 
 def approx_list_length_quantiles_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 50th to 99.9th percentiles of pieces per allergy entry."""
     p = inputs.patients(spark, data_dir).where(F.col("mrn").isNotNull() & F.col("allergies").isNotNull())
     lengths = p.select(F.size(split_literal("allergies", ",")).alias("n"))
     qs = F.array(*[F.lit(q) for q in QUANTILES])
@@ -89,6 +92,7 @@ def sample_per_concept(coded: DataFrame, k: int = SAMPLE_PER_CONCEPT, seed: int
 
 
 def sample_coded_rows_per_concept_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to twenty coded rows per concept, the same rows on every run, for review."""
     patients = inputs.patients(spark, data_dir, ("record_id", "mrn", "allergies"))
     terms = explode_terms(patients, keep=("record_id",), with_position=True)
     coded = terms.join(inputs.keyed_dictionary(spark, data_dir), "term")

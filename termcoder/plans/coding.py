@@ -148,6 +148,7 @@ def write_by_entry_date(coded: DataFrame, target: str) -> str:
 
 
 def code_allergies_by_entry_date_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All matches written partitioned by UTC entry date; a rerun replaces only its dates."""
     patients = inputs.patients(spark, data_dir, ("mrn", "allergies", "entered_at"))
     coded = code_by_entry_date(patients, inputs.dictionary(spark, data_dir))
     target = write_by_entry_date(coded, work_path(spark, "coded_by_date"))
@@ -177,6 +178,7 @@ def code_with_lexicon(patients: DataFrame, dictionary: DataFrame, variants: Data
 
 
 def code_allergies_with_lexicon_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direct matches plus matches through lexicon variants, written as a snapshot."""
     coded = code_with_lexicon(inputs.patients(spark, data_dir), inputs.dictionary(spark, data_dir),
                               lexicon_variant_map(inputs.lexicon(spark, data_dir)))
     target = write_snapshot(coded, work_path(spark, "coded_with_lexicon"), DEFAULT_RUN_TS)

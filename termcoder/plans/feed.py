@@ -69,6 +69,7 @@ def load_allergy_feed(spark: SparkSession, feed_path: str, records_table: str,
 
 
 def load_allergy_feed_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted feed records appended to a records table, rejects to a quarantine."""
     accepted, rejected = parse_feed(inputs.feed(spark, data_dir))
     out = work_path(spark, "feed")
     append_table(rejected, out + "_quarantine")
@@ -77,6 +78,7 @@ def load_allergy_feed_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_rejected_lines_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed line that fails to parse, with the first failing check."""
     return parse_feed(inputs.feed(spark, data_dir))[1]
 
 

@@ -94,5 +94,6 @@ def fuzzy_matches(patients: DataFrame, dictionary: DataFrame, k: int = MAX_DISTA
 
 
 def fuzzy_match_unmatched_terms_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest dictionary terms within edit distance 2 for uncoded terms."""
     return fuzzy_matches(inputs.patients(spark, data_dir), inputs.dictionary(spark, data_dir))
 

@@ -53,6 +53,7 @@ def synonym_clusters(dictionary: DataFrame) -> DataFrame:
 
 
 def synonym_clusters_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lowercased dictionary term with its concept-linked cluster and its size."""
     return synonym_clusters(inputs.dictionary(spark, data_dir))
 
 

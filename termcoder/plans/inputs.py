@@ -40,11 +40,13 @@ def read(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str])
 
 def patients(spark: SparkSession, data_dir: str,
              columns: Sequence[str] = ("mrn", "allergies")) -> DataFrame:
+    """Patient rows: the named columns of ``uncoded_allergies``."""
     return read(spark, data_dir, PATIENTS, columns)
 
 
 def dictionary(spark: SparkSession, data_dir: str,
                columns: Sequence[str] = ("term", "concept_id")) -> DataFrame:
+    """Dictionary rows: the named columns of ``term_dictionary``."""
     return read(spark, data_dir, DICTIONARY, columns)
 
 
@@ -63,8 +65,10 @@ def known_terms(spark: SparkSession, data_dir: str, trim: bool = False) -> DataF
 
 
 def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon lines: ``value`` of ``lexicon_lines``."""
     return read(spark, data_dir, LEXICON, ["value"])
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines: ``value`` of ``allergy_feed``."""
     return read(spark, data_dir, FEED, ["value"])

@@ -74,23 +74,28 @@ def lexicon_variant_map(lines: DataFrame) -> DataFrame:
 
 
 def lexicon_cells_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells 1, 3, 4 and 5 of each usable lexicon line, one row per cell."""
     return explode_columns(inputs.lexicon(spark, data_dir), COLUMNS, on_short="skip")
 
 
 def lexicon_comma_tokens_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every comma piece of the chosen lexicon cells, repeats and empties kept."""
     return comma_tokens(inputs.lexicon(spark, data_dir), COLUMNS, on_short="skip")
 
 
 def lexicon_distinct_tokens_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct comma tokens of the chosen lexicon cells, compared exactly."""
     return tokenize_columns(inputs.lexicon(spark, data_dir), COLUMNS, on_short="skip")
 
 
 def lexicon_token_counts_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each raw lexicon token occurs before the blocklist."""
     tokens = comma_tokens(inputs.lexicon(spark, data_dir), COLUMNS, on_short="skip")
     return tokens.groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
 def validate_lexicon_lines_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-empty lexicon lines with fewer than six tab cells, with their cell count."""
     return short_lines(inputs.lexicon(spark, data_dir), COLUMNS)
 
 
@@ -120,15 +125,18 @@ def non_empty_lines_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vocabulary names of the data folder's lexicon, without writing them."""
     return vocabulary(inputs.lexicon(spark, data_dir))
 
 
 def blocked_lexicon_tokens_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tokens the blocklist removes, with the first pattern that matches."""
     tokens = tokenize_columns(inputs.lexicon(spark, data_dir), COLUMNS, on_short="skip")
     return first_blocking_pattern(tokens, BLOCKLIST)
 
 
 def lexicon_variant_map_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowercased misspelling, street-name and brand variants mapped to drug names."""
     return lexicon_variant_map(inputs.lexicon(spark, data_dir))
 
 
@@ -165,6 +173,7 @@ def export_vocabulary_text(names: DataFrame, path: str) -> DataFrame:
 
 
 def export_vocabulary_text_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the vocabulary as text lines and read the folder back."""
     out = work_path(spark, "vocabulary_text")
     rejected = export_vocabulary_text(vocabulary_from_dir(spark, data_dir), out)
     append_table(rejected, out + "_rejected")
@@ -172,14 +181,17 @@ def export_vocabulary_text_from_dir(spark: SparkSession, data_dir: str) -> DataF
 
 
 def shuffle_vocabulary_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A seeded, partition-independent permutation of the vocabulary names."""
     return seeded_shuffle(vocabulary_from_dir(spark, data_dir), "name", SHUFFLE_SEED)
 
 
 def sliding_term_windows_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comma lists of 1 to 5 consecutive shuffled vocabulary names."""
     return sliding_lists(shuffle_vocabulary_from_dir(spark, data_dir), "name", "pos")
 
 
 def top_k_largest_names_from_dir(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k greatest vocabulary names in code-point order, ranked."""
     names = vocabulary_from_dir(spark, data_dir).where(F.col("name").isNotNull())
     return top_k(names, k, [F.col("name").desc()]).select("rank", "name")
 

@@ -51,6 +51,7 @@ def _pairs_of(items: Column) -> Column:
 
 
 def min_support(n_sets: int, share: float = SUPPORT_SHARE, floor: int = MIN_SUPPORT_FLOOR) -> int:
+    """Minimum itemset count: ``share`` of the sets rounded up, and at least ``floor``."""
     return max(floor, math.ceil(share * n_sets))
 
 
@@ -132,15 +133,18 @@ def _sets_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concept_cooccurrence_pairs_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Concept pairs coded together in at least two distinct entries."""
     return cooccurring_pairs(_sets_from_dir(spark, data_dir))
 
 
 def frequent_concept_sets_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Concept sets of size 1 to 3 coded together in at least 0.1% of entries."""
     sets = materialize(_sets_from_dir(spark, data_dir), "concept_sets")
     return frequent_itemsets(sets, min_support(sets.count()))
 
 
 def concept_association_rules_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules between frequent concepts with confidence at least 0.3, and their lift."""
     sets = materialize(_sets_from_dir(spark, data_dir), "concept_sets")
     n = sets.count()
     itemsets = materialize(frequent_itemsets(sets, min_support(n)), "itemsets")

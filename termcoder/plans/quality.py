@@ -60,11 +60,13 @@ def validate_patient_records_from_dir(spark: SparkSession, data_dir: str) -> Dat
 
 
 def check_mrn_format_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient rows whose MRN is not 'M' and digits; a null MRN fails too."""
     patients = inputs.patients(spark, data_dir, ("record_id", "mrn"))
     return check_rows(patients, is_mrn("mrn"))
 
 
 def duplicate_patient_records_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record ids delivered more than once, with their number of copies."""
     ids = inputs.patients(spark, data_dir, ("record_id",))
     return (ids.groupBy("record_id").agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
@@ -83,10 +85,12 @@ def conflicting_patient_records_from_dir(spark: SparkSession, data_dir: str) ->
 
 
 def delay_micros(later: str, earlier: str) -> Column:
+    """Microseconds from ``earlier`` to ``later``."""
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
 def late_arriving_records_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct entries that arrived more than 48 hours after entry."""
     p = inputs.patients(spark, data_dir, ("record_id", "mrn", "entered_at", "loaded_at"))
     late = p.where(F.col("entered_at").isNotNull()
                    & (delay_micros("loaded_at", "entered_at") > F.lit(LATE_AFTER_MICROS)))
@@ -118,6 +122,7 @@ def validate_dictionary(dictionary: DataFrame) -> DataFrame:
 
 
 def validate_dictionary_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary problems counted per term, concept and problem."""
     return validate_dictionary(inputs.dictionary(spark, data_dir, DICTIONARY_COLUMNS))
 
 

@@ -51,14 +51,17 @@ def coded_counts(patients: DataFrame, keyed: DataFrame, keep: tuple = ()) -> Dat
 # -- term level ---------------------------------------------------------------
 
 def explode_allergy_terms_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One lowercased term per piece of each patient list."""
     return explode_terms(inputs.patients(spark, data_dir))
 
 
 def normalize_dictionary_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary rows keyed by lowercased term."""
     return key_dictionary(inputs.dictionary(spark, data_dir))
 
 
 def cogroup_terms_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per term, every patient mrn and every concept code listing it."""
     return cogroup_by_key(explode_terms(inputs.patients(spark, data_dir)),
                           key_dictionary(inputs.dictionary(spark, data_dir)))
 
@@ -80,6 +83,7 @@ def term_frequency(patients: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def allergy_term_frequency_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces, patients and dictionary coverage of every distinct term."""
     return term_frequency(inputs.patients(spark, data_dir), inputs.known_terms(spark, data_dir))
 
 
@@ -91,11 +95,13 @@ def unmatched_terms(patients: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def unmatched_allergy_terms_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms no dictionary term matches, with pieces and patients."""
     return unmatched_terms(inputs.patients(spark, data_dir), inputs.known_terms(spark, data_dir))
 
 
 def top_unmatched_terms_from_dir(spark: SparkSession, data_dir: str,
                                  k: int = TOP_UNMATCHED_K) -> DataFrame:
+    """The fifty most frequent uncoded terms, ranked."""
     um = unmatched_allergy_terms_from_dir(spark, data_dir)
     return top_k(um, k, [F.col("pieces").desc(), F.col("term").asc()]).select("rank", "term", "pieces")
 
@@ -114,6 +120,7 @@ def whitespace_only_misses_from_dir(spark: SparkSession, data_dir: str) -> DataF
 # -- concept level ------------------------------------------------------------
 
 def concept_patient_counts_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coded rows and distinct patients per concept."""
     coded = coded_counts(inputs.patients(spark, data_dir), inputs.keyed_dictionary(spark, data_dir))
     return coded.groupBy("concept_id").agg(F.sum("n").cast("bigint").alias("coded_rows"),
                                            F.countDistinct("mrn").alias("patients"))
@@ -121,12 +128,14 @@ def concept_patient_counts_from_dir(spark: SparkSession, data_dir: str) -> DataF
 
 def top_concepts_by_patients_from_dir(spark: SparkSession, data_dir: str,
                                       k: int = TOP_CONCEPTS_K) -> DataFrame:
+    """The twenty concepts carried by the most patients, ranked."""
     counts = concept_patient_counts_from_dir(spark, data_dir)
     return top_k(counts, k, [F.col("patients").desc(), F.col("concept_id").asc()]).select(
         "rank", "concept_id", "patients")
 
 
 def distinct_patient_concepts_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coded (mrn, concept_id) pair once."""
     coded = coded_counts(inputs.patients(spark, data_dir), inputs.keyed_dictionary(spark, data_dir))
     return coded.select("mrn", "concept_id").distinct()
 
@@ -140,6 +149,7 @@ def patient_concept_profiles_from_dir(spark: SparkSession, data_dir: str) -> Dat
 
 
 def patient_coding_coverage_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per patient, coded and uncoded pieces and the coded share."""
     counts = flag_known(term_patient_counts(inputs.patients(spark, data_dir)),
                         inputs.known_terms(spark, data_dir))
     per = counts.groupBy("mrn").agg(
@@ -179,6 +189,7 @@ def coding_match_summary_from_dir(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def coded_rows_by_vocabulary_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coded rows and patients per source vocabulary of the matched terms."""
     keyed = inputs.keyed_dictionary(spark, data_dir, keep=("vocabulary",))
     counted = term_patient_counts(inputs.patients(spark, data_dir))
     coded = counted.join(keyed, "term")
@@ -187,6 +198,7 @@ def coded_rows_by_vocabulary_from_dir(spark: SparkSession, data_dir: str) -> Dat
 
 
 def source_system_match_rates_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of pieces coded per sending system."""
     patients = inputs.patients(spark, data_dir, ("mrn", "allergies", "source_system"))
     counted = explode_terms(patients, keep=("source_system",)).groupBy("source_system", "term").agg(
         F.count(F.lit(1)).alias("n"))
@@ -198,6 +210,7 @@ def source_system_match_rates_from_dir(spark: SparkSession, data_dir: str) -> Da
 
 
 def allergy_list_length_histogram_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of entries per count of comma-separated pieces."""
     p = inputs.patients(spark, data_dir).where(F.col("mrn").isNotNull() & F.col("allergies").isNotNull())
     return p.groupBy(F.size(split_literal("allergies", ",")).cast("int").alias("n_pieces")).agg(
         F.count(F.lit(1)).alias("entries"))
@@ -206,6 +219,7 @@ def allergy_list_length_histogram_from_dir(spark: SparkSession, data_dir: str) -
 # -- dictionary level ---------------------------------------------------------
 
 def ambiguous_dictionary_terms_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowercased terms mapped to two or more concepts."""
     keyed = key_dictionary(inputs.dictionary(spark, data_dir))
     grouped = keyed.select("term", "concept_id").distinct().groupBy("term").agg(
         F.sort_array(F.collect_list("concept_id")).alias("concept_ids"))
@@ -214,6 +228,7 @@ def ambiguous_dictionary_terms_from_dir(spark: SparkSession, data_dir: str) -> D
 
 
 def concept_synonyms_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct spelling of each concept, sorted."""
     d = inputs.dictionary(spark, data_dir).where(
         F.col("term").isNotNull() & F.col("concept_id").isNotNull())
     grouped = d.select("concept_id", "term").distinct().groupBy("concept_id").agg(
@@ -233,6 +248,7 @@ def record_concepts(patients: DataFrame, keyed: DataFrame, keep: tuple = ()) ->
 
 
 def monthly_concept_trend_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries coded to each concept per UTC month, with a running total."""
     from pyspark.sql import Window
 
     patients = inputs.patients(spark, data_dir, ("record_id", "mrn", "allergies", "entered_at"))
@@ -245,6 +261,7 @@ def monthly_concept_trend_from_dir(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def daily_entry_counts_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries, patients and late arrivals per UTC entry date and source system."""
     p = inputs.patients(spark, data_dir,
                         ("record_id", "mrn", "source_system", "entered_at", "loaded_at"))
     p = p.where(F.col("entered_at").isNotNull()).dropDuplicates(["record_id"])

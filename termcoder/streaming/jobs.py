@@ -89,6 +89,7 @@ def coded_stream(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
 def start_code_allergies(spark: SparkSession, source: str, dictionary: DataFrame, sink: str,
                          checkpoint: str, max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
+    """Start coding arriving patient rows into a file sink."""
     rows = read_stream(spark, source, PATIENT_SCHEMA, max_files_per_trigger=max_files_per_trigger)
     return _write(coded_stream(rows, dictionary), sink, checkpoint, "code_allergies",
                   available_now=available_now)
@@ -113,6 +114,7 @@ def dedup_stream(rows: DataFrame, retention: str | None = None) -> DataFrame:
 def start_dedup_records(spark: SparkSession, source: str, sink: str, checkpoint: str,
                         max_files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
+    """Start passing each arriving record id once into a file sink."""
     rows = read_stream(spark, source, PATIENT_SCHEMA, max_files_per_trigger=max_files_per_trigger)
     return _write(dedup_stream(rows), sink, checkpoint, "dedup_records", available_now=available_now)
 
@@ -156,6 +158,7 @@ def first_seen_stream(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
 def start_first_seen_alerts(spark: SparkSession, source: str, dictionary: DataFrame, sink: str,
                             checkpoint: str, max_files_per_trigger: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
+    """Start alerting once per (mrn, concept) into a file sink."""
     rows = read_stream(spark, source, PATIENT_SCHEMA, max_files_per_trigger=max_files_per_trigger)
     return _write(first_seen_stream(rows, dictionary), sink, checkpoint, "first_seen_alerts",
                   available_now=available_now)
@@ -182,6 +185,7 @@ def hourly_counts_stream(rows: DataFrame) -> DataFrame:
 
 
 def late_rows_stream(rows: DataFrame) -> DataFrame:
+    """Rows entered more than 48 hours before they arrived."""
     return _usable(rows).where(_is_late())
 
 
@@ -219,6 +223,7 @@ def pending_hours(rows: DataFrame, emitted: DataFrame, watermark: str | None) ->
 
 
 def feed_streams(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted and rejected rows of an arriving feed stream."""
     return parse_feed(lines)
 
 
@@ -226,6 +231,7 @@ def start_feed_loader(spark: SparkSession, source: str, records_sink: str, quara
                       checkpoint: str, fmt: str = "parquet",
                       max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start loading arriving feed lines: records and rejects to two file sinks."""
     lines = read_stream(spark, source, LINE_SCHEMA, fmt=fmt, max_files_per_trigger=max_files_per_trigger)
     accepted, rejected = parse_feed(lines)
     a = _write(accepted, records_sink, checkpoint + "/records", "feed_records",

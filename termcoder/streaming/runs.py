@@ -23,6 +23,7 @@ def _finish(*queries) -> None:
 
 
 def stream_code_allergies_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code the patient table as a stream and read the sink back."""
     out = work_path(spark, "stream_coded")
     q = jobs.start_code_allergies(spark, table_path(data_dir, inputs.PATIENTS),
                                   inputs.dictionary(spark, data_dir), out, out + "_checkpoint")
@@ -31,6 +32,7 @@ def stream_code_allergies_from_dir(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def stream_dedup_records_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicate the patient table as a stream and read the sink back."""
     out = work_path(spark, "stream_dedup")
     q = jobs.start_dedup_records(spark, table_path(data_dir, inputs.PATIENTS), out, out + "_checkpoint")
     _finish(q)
@@ -38,6 +40,7 @@ def stream_dedup_records_from_dir(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def stream_first_seen_patient_concepts_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-seen alerts over the patient table as a stream."""
     out = work_path(spark, "stream_alerts")
     q = jobs.start_first_seen_alerts(spark, table_path(data_dir, inputs.PATIENTS),
                                      inputs.dictionary(spark, data_dir), out, out + "_checkpoint")
@@ -64,6 +67,7 @@ def stream_hourly_term_counts_from_dir(spark: SparkSession, data_dir: str) -> Da
 
 
 def stream_load_allergy_feed_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed as a stream and read the accepted records back."""
     out = work_path(spark, "stream_feed")
     a, r = jobs.start_feed_loader(spark, table_path(data_dir, inputs.FEED), out + "_records",
                                   out + "_quarantine", out + "_checkpoint")
