@@ -29,7 +29,8 @@ from termcoder.operators.matching import (all_matches_join, explode_terms, first
 from termcoder.plans import inputs
 from termcoder.plans.lexicon import lexicon_variant_map
 from termcoder.session import work_path
-from termcoder.sources.sinks import read_back, replace_partitions, write_snapshot
+from termcoder.sources.sinks import (append_table, read_back, replace_partitions, table_exists,
+                                     write_snapshot)
 from termcoder.sources.tables import scan_records, table_path
 
 #: Fixed run timestamp used when a job is run from a data folder.
@@ -139,7 +140,10 @@ def diff_trimmed_vs_literal_coding_from_dir(spark: SparkSession, data_dir: str)
 def code_by_entry_date(patients: DataFrame, dictionary: DataFrame) -> DataFrame:
     """All matches with the UTC ``entry_date`` of the patient row (null if unknown)."""
     coded = code_allergies(patients, dictionary, keep=("entered_at",))
-    return coded.select(utc_date("entered_at").alias("entry_date"), "mrn", "concept_id")
+    # Contiguous entry-time ranges per task keep files per date few without
+    # sending a whole date to one task.
+    return coded.repartitionByRange("entered_at").select(
+        utc_date("entered_at").alias("entry_date"), "mrn", "concept_id")
 
 
 def write_by_entry_date(coded: DataFrame, target: str) -> str:
@@ -155,6 +159,43 @@ def code_allergies_by_entry_date_from_dir(spark: SparkSession, data_dir: str) ->
     return read_back(spark, target).select("entry_date", "mrn", "concept_id")
 
 
+def code_new_arrivals(spark: SparkSession, patients_source: str, dictionary: DataFrame,
+                      target: str, until: str | None = None) -> str:
+    """Code only rows loaded after the target's high-water mark and append them.
+
+    The target holds ``load_date, loaded_at, mrn, concept_id`` partitioned by
+    UTC ``load_date``. Its greatest ``loaded_at`` is the high-water mark;
+    patient rows loaded later (and before ``until``, when given) are coded
+    and appended in one job, so a daily run reads and writes only the new
+    rows: the ``loaded_at`` filter is pushed into the Parquet scan, which
+    skips row groups whose statistics lie below the mark. Rows arriving
+    with a ``loaded_at`` equal to an already coded one are taken as coded.
+    """
+    patients = scan_records(spark, patients_source, ["mrn", "allergies", "loaded_at"])
+    if table_exists(spark, target):
+        mark = read_back(spark, target).agg(F.max("loaded_at")).first()[0]
+        if mark is not None:
+            patients = patients.where(F.col("loaded_at") > F.lit(mark))
+    if until is not None:
+        patients = patients.where(F.col("loaded_at") < F.lit(until).cast("timestamp"))
+    coded = code_allergies(patients, dictionary, keep=("loaded_at",))
+    # Contiguous arrival-time ranges per task: a date's rows land in one or a
+    # few files, and no single date or patient becomes one task.
+    out = coded.repartitionByRange("loaded_at").select(
+        utc_date("loaded_at").alias("load_date"), "loaded_at", "mrn", "concept_id")
+    return append_table(out, target, partition_by=["load_date"])
+
+
+def code_allergies_incremental_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two incremental runs (arrivals before 2020, then the rest) into one table."""
+    target = work_path(spark, "coded_incremental")
+    source = table_path(data_dir, inputs.PATIENTS)
+    dictionary = inputs.dictionary(spark, data_dir)
+    code_new_arrivals(spark, source, dictionary, target, until="2020-01-01")
+    code_new_arrivals(spark, source, dictionary, target)
+    return read_back(spark, target).select("load_date", "mrn", "concept_id")
+
+
 def code_with_lexicon(patients: DataFrame, dictionary: DataFrame, variants: DataFrame) -> DataFrame:
     """Direct matches, plus matches through lexicon variants for the rest.
 
@@ -245,3 +286,11 @@ cur AS (SELECT lower(l.term) AS term, l.concept_id FROM l
         WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.term = l.term AND d.concept_id = l.concept_id
                           AND d.updated_at = l.u AND NOT d.active))
 SELECT mrn, concept_id FROM pieces JOIN cur USING (term)"""
+
+INCREMENTAL_SQL = """WITH p AS (
+  SELECT mrn, loaded_at, lower(unnest(string_split(allergies, ','))) AS term FROM uncoded_allergies
+  WHERE mrn IS NOT NULL AND allergies IS NOT NULL),
+k AS (SELECT lower(term) AS term, concept_id FROM term_dictionary
+      WHERE term IS NOT NULL AND concept_id IS NOT NULL)
+SELECT CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS load_date, mrn, concept_id
+FROM p JOIN k USING (term)"""
