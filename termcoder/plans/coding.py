@@ -173,7 +173,10 @@ def code_new_arrivals(spark: SparkSession, patients_source: str, dictionary: Dat
     """
     patients = scan_records(spark, patients_source, ["mrn", "allergies", "loaded_at"])
     if table_exists(spark, target):
-        mark = read_back(spark, target).agg(F.max("loaded_at")).first()[0]
+        done = read_back(spark, target)
+        # The newest partition holds the mark; the second query prunes to it.
+        last_date = done.agg(F.max("load_date")).first()[0]
+        mark = done.where(F.col("load_date") == F.lit(last_date)).agg(F.max("loaded_at")).first()[0]
         if mark is not None:
             patients = patients.where(F.col("loaded_at") > F.lit(mark))
     if until is not None:
