@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 from termcoder.operators.matching import key_dictionary
 from termcoder.plans import inputs
+from termcoder.plans.lexicon import lexicon_variant_map
 from termcoder.plans.reports import unmatched_terms
+from termcoder.session import materialize
 
 MAX_DISTANCE = 2
 MIN_TERM_LENGTH = 4
@@ -82,12 +84,18 @@ def nearest_terms(queries: DataFrame, targets: DataFrame, k: int = MAX_DISTANCE)
                                                          F.col("distance").cast("int"))
 
 
-def fuzzy_matches(patients: DataFrame, dictionary: DataFrame, k: int = MAX_DISTANCE) -> DataFrame:
-    """``term, dict_term, concept_id, distance`` for uncoded terms."""
+def fuzzy_matches(patients: DataFrame, dictionary: DataFrame, k: int = MAX_DISTANCE,
+                  uncoded: DataFrame | None = None) -> DataFrame:
+    """``term, dict_term, concept_id, distance`` for uncoded terms.
+
+    ``uncoded`` may pass terms already known to be uncoded (a ``term``
+    column), saving a second pass over the patient rows.
+    """
     keyed = key_dictionary(dictionary)
     known = keyed.select("term").distinct()
-    uncoded = unmatched_terms(patients, known).select("term").where(
-        F.length("term") >= MIN_TERM_LENGTH)
+    if uncoded is None:
+        uncoded = unmatched_terms(patients, known)
+    uncoded = uncoded.select("term").where(F.length("term") >= MIN_TERM_LENGTH)
     near = nearest_terms(uncoded, known.withColumnRenamed("term", "dict_term"), k)
     codes = keyed.select(F.col("term").alias("dict_term"), "concept_id").distinct()
     return near.join(codes, "dict_term").select("term", "dict_term", "concept_id", "distance")
@@ -97,3 +105,35 @@ def fuzzy_match_unmatched_terms_from_dir(spark: SparkSession, data_dir: str) ->
     """Nearest dictionary terms within edit distance 2 for uncoded terms."""
     return fuzzy_matches(inputs.patients(spark, data_dir), inputs.dictionary(spark, data_dir))
 
+
+
+def review_queue(patients: DataFrame, dictionary: DataFrame, lines: DataFrame) -> DataFrame:
+    """Uncoded terms for terminology curation, most patients first.
+
+    ``term, pieces, patients, suggestions, lexicon_drugs``: each term no
+    dictionary term matches, its nearest dictionary terms within edit
+    distance 2 (``distance, dict_term, concept_id``, nearest first) and the
+    lexicon drug names it is a known variant of. Every list is bounded by
+    the dictionary or the lexicon, not by the patient data.
+    """
+    keyed = key_dictionary(dictionary)
+    known = keyed.select("term").distinct()
+    uncoded = materialize(unmatched_terms(patients, known), "uncoded_terms")
+    near = fuzzy_matches(patients, dictionary, uncoded=uncoded)
+    suggestions = near.groupBy("term").agg(F.sort_array(F.collect_list(
+        F.struct("distance", "dict_term", "concept_id"))).alias("suggestions"))
+    drugs = (lexicon_variant_map(lines).groupBy(F.col("variant").alias("term"))
+             .agg(F.sort_array(F.collect_list("drug_name")).alias("lexicon_drugs")))
+    empty_s = F.array().cast("array<struct<distance:int,dict_term:string,concept_id:string>>")
+    empty_d = F.array().cast("array<string>")
+    return (uncoded.join(suggestions, "term", "left").join(drugs, "term", "left")
+            .select("term", "pieces", "patients",
+                    F.coalesce("suggestions", empty_s).alias("suggestions"),
+                    F.coalesce("lexicon_drugs", empty_d).alias("lexicon_drugs"))
+            .orderBy(F.col("patients").desc(), F.col("pieces").desc(), "term"))
+
+
+def unmatched_term_review_queue_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curation work list over the data folder's tables."""
+    return review_queue(inputs.patients(spark, data_dir), inputs.dictionary(spark, data_dir),
+                        inputs.lexicon(spark, data_dir))

@@ -139,3 +139,23 @@ def test_fuzzy_matches_equal_brute_force(spark, small_dir):
                     want.add((u, t, c, best))
     got = {tuple(r) for r in fuzzy.fuzzy_match_unmatched_terms_from_dir(spark, small_dir).collect()}
     assert got == want
+
+
+def test_review_queue_combines_its_parts(spark, small_dir):
+    from termcoder.plans import inputs, lexicon, reports
+
+    queue = fuzzy.unmatched_term_review_queue_from_dir(spark, small_dir).collect()
+    um = {r["term"]: (r["pieces"], r["patients"])
+          for r in reports.unmatched_allergy_terms_from_dir(spark, small_dir).collect()}
+    assert {r["term"]: (r["pieces"], r["patients"]) for r in queue} == um
+    near = {}
+    for r in fuzzy.fuzzy_match_unmatched_terms_from_dir(spark, small_dir).collect():
+        near.setdefault(r["term"], set()).add((r["distance"], r["dict_term"], r["concept_id"]))
+    variants = {}
+    for r in lexicon.lexicon_variant_map(inputs.lexicon(spark, small_dir)).collect():
+        variants.setdefault(r["variant"], set()).add(r["drug_name"])
+    for r in queue:
+        assert {tuple(s) for s in r["suggestions"]} == near.get(r["term"], set())
+        assert set(r["lexicon_drugs"]) == variants.get(r["term"], set())
+    patients = [r["patients"] for r in queue]
+    assert patients == sorted(patients, reverse=True)
