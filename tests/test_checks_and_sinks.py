@@ -39,6 +39,7 @@ def test_missing_column_is_an_error(spark):
         select_columns(df, ["mrn", "allergies"])
 
 
+# Record ids and codes in these tests are made up.
 def test_snapshot_collision_fails_without_writing(spark, tmp_dir):
     df = spark.createDataFrame([("M1", "C1")], "mrn string, concept_id string")
     base = os.path.join(tmp_dir, "coded")

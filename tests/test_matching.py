@@ -10,6 +10,7 @@ from termcoder.operators.matching import (all_matches_join, cogroup_by_key, expl
                                           first_match_join, key_dictionary)
 from termcoder.plans.coding import code_allergies
 
+# Patient rows and dictionary entries below are made up for the test.
 DICTIONARY = [("PENICILLIN", "C1"), ("Aspirin", "C2"), ("codeine", "C3"), ("Codeine", "C4"),
               ("ibuprofen", "C5"), ("tylenol", "C6"), ("acetaminophen", "C6"), ("warfarin", "C7")]
 PATIENTS = [("M0000001", "Penicillin,Aspirin"), ("M0000002", "penicillin"),

@@ -10,6 +10,7 @@ from termcoder.operators.tokens import (comma_tokens, explode_columns, first_blo
                                         regex_exclude, short_lines, tokenize_columns)
 from termcoder.plans.lexicon import lexicon_variant_map, vocabulary
 
+# Lexicon lines made up for the test, including a header line and an empty line.
 LINES = ["id\tdrug\tskip\tc3\tc4\tc5",
          "1\taspirin\tunused\tasprin,Aspirin\tbaby_aspirin\t-",
          "",
