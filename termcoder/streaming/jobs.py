@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,22 +129,26 @@ def _first_seen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     """Emit the earliest row of a (mrn, concept) pair once, then remember it.
 
     Rows of the pair in this micro-batch arrive in chunks; only the running
-    minimum is kept, so a pair with very many rows needs constant memory.
+    minimum of (loaded_at, record_id) is kept, so a pair with very many rows
+    needs constant memory. A pair already alerted is skipped.
     """
+    if state.exists:
+        return
     best = None
     for chunk in batches:
         if chunk.empty:
             continue
-        chunk = chunk.sort_values(["loaded_at", "record_id"]).head(1)
-        if best is None or (chunk["loaded_at"].iloc[0], chunk["record_id"].iloc[0]) < (
-                best["loaded_at"].iloc[0], best["record_id"].iloc[0]):
-            best = chunk
-    if state.exists or best is None:
+        loaded = chunk["loaded_at"].to_numpy()
+        ids = chunk["record_id"].to_numpy()
+        i = np.lexsort((ids, loaded))[0]
+        candidate = (loaded[i], int(ids[i]))
+        if best is None or candidate < best:
+            best = candidate
+    if best is None:
         return
     state.update((True,))
     yield pd.DataFrame({"mrn": [key[0]], "concept_id": [key[1]],
-                        "first_loaded_at": [best["loaded_at"].iloc[0]],
-                        "record_id": [int(best["record_id"].iloc[0])]})
+                        "first_loaded_at": [best[0]], "record_id": [best[1]]})
 
 
 def first_seen_stream(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
