@@ -74,8 +74,14 @@ def lexicon_variant_map(lines: DataFrame) -> DataFrame:
 
 
 def lexicon_cells_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells 1, 3, 4 and 5 of each usable lexicon line, one row per cell."""
-    return explode_columns(inputs.lexicon(spark, data_dir), COLUMNS, on_short="skip")
+    """Cells 1, 3, 4 and 5 of each usable lexicon line, one row per cell.
+
+    Lines with too few cells are written to a rejected-lines table with
+    their cell count, so they are reported rather than skipped silently.
+    """
+    lines = inputs.lexicon(spark, data_dir)
+    append_table(short_lines(lines, COLUMNS), work_path(spark, "lexicon_rejected_lines"))
+    return explode_columns(lines, COLUMNS, on_short="skip")
 
 
 def lexicon_comma_tokens_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
