@@ -19,7 +19,7 @@ is ever formed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termcoder.operators.matching import key_dictionary
@@ -79,9 +79,11 @@ def nearest_terms(queries: DataFrame, targets: DataFrame, k: int = MAX_DISTANCE)
     pairs = candidate_pairs(queries, targets, k)
     scored = pairs.withColumn("distance", F.levenshtein("term", "dict_term", k)).where(
         (F.col("distance") >= 0) & (F.col("distance") <= k))
-    best = scored.groupBy("term").agg(F.min("distance").alias("distance"))
-    return scored.join(best, ["term", "distance"]).select("term", "dict_term",
-                                                         F.col("distance").cast("int"))
+    # One term's candidates are few (bounded by the dictionary's near
+    # spellings), so a per-term window picks the nearest in the same pass.
+    nearest = F.min("distance").over(Window.partitionBy("term"))
+    return (scored.withColumn("_best", nearest).where(F.col("distance") == F.col("_best"))
+            .select("term", "dict_term", F.col("distance").cast("int")))
 
 
 def fuzzy_matches(patients: DataFrame, dictionary: DataFrame, k: int = MAX_DISTANCE,
