@@ -134,7 +134,7 @@ def _sets_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concept_cooccurrence_pairs_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concept pairs coded together in at least two distinct entries."""
-    return cooccurring_pairs(_sets_from_dir(spark, data_dir))
+    return cooccurring_pairs(materialize(_sets_from_dir(spark, data_dir), "concept_sets"))
 
 
 def frequent_concept_sets_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
