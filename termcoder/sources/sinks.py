@@ -17,6 +17,7 @@ tables. Every writer leaves either the old or the new state visible:
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from collections.abc import Sequence
@@ -128,6 +129,10 @@ def replace_atomically(df: DataFrame, root: str, view_name: str) -> str:
     view see the previous version or the new one, never a partial table.
     Returns the version folder.
     """
+    if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?", view_name):
+        raise ValueError(f"not a view name: {view_name!r}")
+    if "`" in root:
+        raise ValueError("root may not contain a backtick")
     version = f"{root.rstrip('/')}/{view_name}/v_{int(time.time() * 1000)}_{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(version)
     df.sparkSession.sql(

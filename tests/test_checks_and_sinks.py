@@ -73,6 +73,8 @@ def test_replace_atomically_swaps_view(spark, tmp_dir):
     assert spark.table("swap_test").count() == 3
     replace_atomically(spark.range(5), tmp_dir, "swap_test")
     assert spark.table("swap_test").count() == 5
+    with pytest.raises(ValueError):
+        replace_atomically(spark.range(1), tmp_dir, "x; DROP VIEW swap_test")
 
 
 def _latest(rows):
