@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, BinaryType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 #: Default limits for a broadcast side: rows and total string/binary bytes.
 #: A full-size term dictionary (a few hundred thousand rows of short text)
@@ -24,13 +24,17 @@ MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 def measure(df: DataFrame) -> tuple[int, int]:
     """Row count and an estimate of the bytes the rows occupy.
 
-    Strings and binaries count by their length, every other column as eight
-    bytes, plus a small per-row overhead.
+    Strings and binaries count by their length, arrays, maps and structs by
+    the length of their JSON text, every other column as eight bytes, plus a
+    small per-row overhead.
     """
     sizes = []
     for field in df.schema.fields:
+        c = F.col(field.name)
         if isinstance(field.dataType, (StringType, BinaryType)):
-            sizes.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
+            sizes.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            sizes.append(F.coalesce(F.octet_length(F.to_json(c)), F.lit(0)))
         else:
             sizes.append(F.lit(8))
     row_bytes = sizes[0] if sizes else F.lit(0)

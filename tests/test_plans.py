@@ -84,3 +84,16 @@ def test_hot_term_is_split_when_dictionary_is_not_broadcast(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_measure_counts_nested_columns(spark):
+    from termcoder.operators.joins import broadcast_if_small, measure
+
+    df = spark.createDataFrame([(["a" * 100, "b" * 100],), (None,)], "items array<string>")
+    rows, size = measure(df)
+    assert rows == 2 and size >= 200
+    def hinted(frame):
+        return "strategy=broadcast" in frame._jdf.queryExecution().analyzed().toString()
+
+    assert not hinted(broadcast_if_small(df, max_bytes=100))
+    assert hinted(broadcast_if_small(df, max_bytes=10_000))
