@@ -12,8 +12,9 @@ The core plan is scan → split and lowercase → match → write:
   execution splits the hot partitions;
 * the result goes to a new per-run snapshot table ``<base>_<run_ts>``.
 
-``match='all'`` emits every match. ``match='first'`` keeps the behaviour of
-the original co-group job: one (mrn, concept_id) per shared term.
+``match='all'`` emits every match. ``match='first'`` emits one (mrn,
+concept_id) per shared term, as a co-group that reads a single value from
+each side does; the smallest mrn and code are taken, so reruns agree.
 """
 
 from __future__ import annotations
