@@ -102,3 +102,13 @@ def test_text_round_trip_and_rejects(spark, tmp_dir):
     write_lines(ok, path)
     assert sorted(r[0] for r in read_lines(spark, path).collect()) == ["", "bar", "foo"]
     assert sorted(r["reason"] for r in bad.collect()) == ["line_break", "null"]
+
+
+def test_scan_by_catalog_name_with_renames(spark):
+    from termcoder.sources.tables import scan_records
+
+    df = spark.createDataFrame([("M1", "a", 1), (None, None, 2)], "MRN string, allergy_text string, n int")
+    df.createOrReplaceTempView("scan_source_test")
+    got = scan_records(spark, "scan_source_test", {"MRN": "mrn", "allergy_text": "allergies"})
+    assert got.columns == ["mrn", "allergies"]
+    assert [tuple(r) for r in got.collect()] == [("M1", "a")]
