@@ -79,3 +79,19 @@ def test_load_allergy_feed_from_raw_text(spark, tmp_dir):
     assert [tuple(r) for r in read_back(spark, out).collect()] == [("M123", "aspirin, codeine")]
     reasons = Counter(r["reason"] for r in read_back(spark, out + "_quarantine").collect())
     assert reasons == Counter({"bad_mrn": 2, "separator": 1, "empty_allergies": 1, "blank": 1})
+
+
+def test_coded_merge_with_replayed_batch_matches_full_recompute(spark, small_dir, tmp_dir):
+    from termcoder.plans import history, inputs
+    from termcoder.operators.matching import key_dictionary
+
+    patients = inputs.patients(spark, small_dir, history.ROW_COLUMNS)
+    keyed = key_dictionary(inputs.dictionary(spark, small_dir))
+    batches = history.arrival_batches(patients, ("2018-09-01", "2019-06-01"))
+    current, coded = os.path.join(tmp_dir, "current"), os.path.join(tmp_dir, "coded")
+    for batch in [batches[0], batches[2], batches[1], batches[2]]:
+        history.merge_coded_patients(batch, current, coded, keyed, buckets=4)
+    got = {r["mrn"]: tuple(r["concept_ids"]) for r in read_back(spark, coded).collect()}
+    latest = history.latest_per_mrn(history.candidate_rows(patients))
+    want = {r["mrn"]: tuple(r["concept_ids"]) for r in history.coded_sets(latest, keyed).collect()}
+    assert got == want
