@@ -47,7 +47,8 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     for at in range(0, n, BLOCK):
         hashes = np.array([digest(line[s:e], SEED) for s, e in
                            zip(starts[at:at + BLOCK], ends[at:at + BLOCK])], dtype="<u8")
-        set_bits += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0)
+        set_bits += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(
+                                      axis=0, dtype=np.int64)
     return int(np.packbits(2 * set_bits > n, bitorder="little").view("<u8")[0])
 
 
