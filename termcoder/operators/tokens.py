@@ -18,10 +18,10 @@ cannot affect another.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termcoder.functions.text import split_literal
@@ -39,12 +39,13 @@ def _check_columns(columns: Sequence[int]) -> list[int]:
 
 
 def _check_patterns(patterns: Sequence[str]) -> list[str]:
-    """Validate blocklist patterns before any data is read."""
+    """Validate blocklist patterns, which are Java's, before any data is read."""
     pats = list(patterns)
+    jvm = SparkSession.active()._jvm
     for p in pats:
         try:
-            re.compile(p)
-        except re.error as exc:
+            jvm.java.util.regex.Pattern.compile(p)
+        except IllegalArgumentException as exc:
             raise ValueError(f"bad blocklist pattern {p!r}: {exc}") from exc
     return pats
 

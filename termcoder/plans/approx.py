@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from termcoder.functions.text import split_literal
 from termcoder.operators.matching import explode_terms
 from termcoder.plans import inputs
-from termcoder.plans.reports import coded_counts
 
 #: Relative standard deviation of the distinct-count sketch (4096 registers).
 DISTINCT_RSD = 0.02
@@ -41,7 +40,7 @@ SAMPLE_SEED = 42
 
 def approx_distinct_patients_per_concept_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct patients per coded concept (HyperLogLog++, about 2% error)."""
-    coded = coded_counts(inputs.patients(spark, data_dir), inputs.keyed_dictionary(spark, data_dir))
+    coded = explode_terms(inputs.patients(spark, data_dir)).join(inputs.keyed_dictionary(spark, data_dir), "term")
     return coded.groupBy("concept_id").agg(
         F.approx_count_distinct("mrn", DISTINCT_RSD).cast("double").alias("patients_estimate"))
 

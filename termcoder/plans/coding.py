@@ -19,6 +19,8 @@ each side does; the smallest mrn and code are taken, so reruns agree.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +32,8 @@ from termcoder.operators.matching import (all_matches_join, explode_terms, first
 from termcoder.plans import inputs
 from termcoder.plans.lexicon import lexicon_variant_map
 from termcoder.plans.quality import active_dictionary
-from termcoder.session import work_path
-from termcoder.sources.sinks import (append_table, read_back, replace_partitions, table_exists,
+from termcoder.session import materialize, work_path
+from termcoder.sources.sinks import (append_table, has_rows_to_read, read_back, replace_partitions,
                                      write_snapshot)
 from termcoder.sources.tables import scan_records, table_path
 
@@ -60,12 +62,15 @@ def code_allergies(patients: DataFrame, dictionary: DataFrame, match: str = "all
 
 
 def code_records(spark: SparkSession, patients_source: str, dictionary_source: str,
-                 output_base: str, run_ts: int | None, match: str = "all",
-                 trim: bool = False) -> str:
+                 output_base: str, run_ts: int | None, match: str = "all", trim: bool = False,
+                 patient_columns=("mrn", "allergies"), dictionary_columns=("term", "concept_id"),
+                 fmt: str = "parquet") -> str:
     """Run the coding job from stored tables to a new snapshot table.
 
     Reads only ``mrn, allergies`` and ``term, concept_id`` by name (a missing
-    column fails), codes them and writes ``mrn, concept_id`` to
+    column fails); for tables with other names, ``patient_columns`` and
+    ``dictionary_columns`` map them, for example ``{"MRN": "mrn", "allergies":
+    "allergies"}``, and ``fmt`` is the format of tables given as paths. Codes them and writes ``mrn, concept_id`` to
     ``<output_base>_<run_ts>``, failing without writing if it exists.
     Returns the written table's name.
     """
@@ -74,8 +79,8 @@ def code_records(spark: SparkSession, patients_source: str, dictionary_source: s
                         ("output_base", output_base), ("run_ts", run_ts)):
         if value is None or value == "":
             raise ValueError(f"{name} is required")
-    patients = scan_records(spark, patients_source, ["mrn", "allergies"])
-    dictionary = scan_records(spark, dictionary_source, ["term", "concept_id"])
+    patients = scan_records(spark, patients_source, patient_columns, fmt)
+    dictionary = scan_records(spark, dictionary_source, dictionary_columns, fmt)
     coded = code_allergies(patients, dictionary, match=match, trim=trim)
     return write_snapshot(coded.select("mrn", "concept_id"), output_base, run_ts)
 
@@ -92,7 +97,7 @@ def code_allergies_first_match_from_dir(spark: SparkSession, data_dir: str) -> D
     """One (term, mrn, concept_id) per shared term; (mrn, concept_id) is written."""
     patients = scan_records(spark, table_path(data_dir, inputs.PATIENTS), ["mrn", "allergies"])
     dictionary = scan_records(spark, table_path(data_dir, inputs.DICTIONARY), ["term", "concept_id"])
-    first = code_allergies(patients, dictionary, match="first")
+    first = materialize(code_allergies(patients, dictionary, match="first"), "first_matches")
     write_snapshot(first.select("mrn", "concept_id"), work_path(spark, "coded_first"), DEFAULT_RUN_TS)
     return first
 
@@ -140,53 +145,69 @@ def diff_trimmed_vs_literal_coding_from_dir(spark: SparkSession, data_dir: str)
 def code_by_entry_date(patients: DataFrame, dictionary: DataFrame) -> DataFrame:
     """All matches with the UTC ``entry_date`` of the patient row (null if unknown)."""
     coded = code_allergies(patients, dictionary, keep=("entered_at",))
-    # Contiguous entry-time ranges per task keep files per date few without
-    # sending a whole date to one task.
-    return coded.repartitionByRange("entered_at").select(
-        utc_date("entered_at").alias("entry_date"), "mrn", "concept_id")
+    return coded.select(utc_date("entered_at").alias("entry_date"), "mrn", "concept_id")
+
 
+def write_by_entry_date(coded: DataFrame, target: str, dates: Sequence[str] = ()) -> str:
+    """Write coded rows partitioned by entry date, replacing only those dates.
+
+    ``dates`` lists the dates of a rerun. One that codes nothing any more still
+    has its old rows replaced, by a marker row without mrn and concept, which
+    :func:`read_by_entry_date` leaves out.
+    """
+    if dates:
+        spark = coded.sparkSession
+        markers = spark.createDataFrame([(d,) for d in dates], "entry_date string").select(
+            F.col("entry_date").cast("date"), *(F.lit(None).cast(coded.schema[c].dataType).alias(c)
+                                                for c in ("mrn", "concept_id")))
+        coded = coded.unionByName(markers)
+    return replace_partitions(coded, target, ["entry_date"], cluster=True)
 
-def write_by_entry_date(coded: DataFrame, target: str) -> str:
-    """Write coded rows partitioned by entry date, replacing only those dates."""
-    return replace_partitions(coded, target, ["entry_date"])
+
+def read_by_entry_date(spark: SparkSession, target: str) -> DataFrame:
+    """``entry_date, mrn, concept_id`` of a table of :func:`write_by_entry_date`."""
+    return read_back(spark, target).where("concept_id is not null").select("entry_date", "mrn", "concept_id")
 
 
 def code_allergies_by_entry_date_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """All matches written partitioned by UTC entry date; a rerun replaces only its dates."""
     patients = inputs.patients(spark, data_dir, ("mrn", "allergies", "entered_at"))
     coded = code_by_entry_date(patients, inputs.dictionary(spark, data_dir))
-    target = write_by_entry_date(coded, work_path(spark, "coded_by_date"))
-    return read_back(spark, target).select("entry_date", "mrn", "concept_id")
+    return read_by_entry_date(spark, write_by_entry_date(coded, work_path(spark, "coded_by_date")))
 
 
 def code_new_arrivals(spark: SparkSession, patients_source: str, dictionary: DataFrame,
                       target: str, until: str | None = None) -> str:
-    """Code only rows loaded after the target's high-water mark and append them.
-
-    The target holds ``load_date, loaded_at, mrn, concept_id`` partitioned by
-    UTC ``load_date``. Its greatest ``loaded_at`` is the high-water mark;
-    patient rows loaded later (and before ``until``, when given) are coded
-    and appended in one job, so a daily run reads and writes only the new
-    rows: the ``loaded_at`` filter is pushed into the Parquet scan, which
-    skips row groups whose statistics lie below the mark. Rows arriving
-    with a ``loaded_at`` equal to an already coded one are taken as coded.
+    """Code the entries that the target has not seen yet and append them.
+
+    The target holds ``load_date, loaded_at, record_id, mrn, concept_id``,
+    partitioned by UTC ``load_date``. Every coded entry also leaves one marker row
+    without mrn and concept, written in the same job as its codes, so the table
+    itself says which entries are done, even those that match nothing. An
+    entry is new if its ``record_id`` has no marker, whenever it was loaded, so rows
+    that arrive late or share a time with coded ones are not missed. Only ids of
+    the old rows are read. ``until`` leaves later arrivals for another run.
+    Read the codes with :func:`read_incremental`.
     """
-    patients = scan_records(spark, patients_source, ["mrn", "allergies", "loaded_at"])
-    if table_exists(spark, target):
-        done = read_back(spark, target)
-        # The newest partition holds the mark; the second query prunes to it.
-        last_date = done.agg(F.max("load_date")).first()[0]
-        mark = done.where(F.col("load_date") == F.lit(last_date)).agg(F.max("loaded_at")).first()[0]
-        if mark is not None:
-            patients = patients.where(F.col("loaded_at") > F.lit(mark))
+    patients = scan_records(spark, patients_source, ["record_id", "mrn", "allergies", "loaded_at"])
     if until is not None:
         patients = patients.where(F.col("loaded_at") < F.lit(until).cast("timestamp"))
-    coded = code_allergies(patients, dictionary, keep=("loaded_at",))
-    # Contiguous arrival-time ranges per task: a date's rows land in one or a
-    # few files, and no single date or patient becomes one task.
-    out = coded.repartitionByRange("loaded_at").select(
-        utc_date("loaded_at").alias("load_date"), "loaded_at", "mrn", "concept_id")
-    return append_table(out, target, partition_by=["load_date"])
+    if has_rows_to_read(spark, target):
+        done = read_back(spark, target).where("concept_id is null").select("record_id")
+        patients = patients.join(done, "record_id", "left_anti")
+    # read once for the codes and once for the markers
+    patients = materialize(patients, "new_arrivals")
+    coded = code_allergies(patients, dictionary, keep=("loaded_at", "record_id"))
+    nothing = F.lit(None).cast("string")
+    markers = patients.select("record_id", "loaded_at").distinct().withColumns({"mrn": nothing, "concept_id": nothing})
+    out = coded.unionByName(markers).select(
+        utc_date("loaded_at").alias("load_date"), "loaded_at", "record_id", "mrn", "concept_id")
+    return append_table(out.hint("rebalance", "load_date"), target, partition_by=["load_date"])
+
+
+def read_incremental(spark: SparkSession, target: str) -> DataFrame:
+    """``load_date, mrn, concept_id`` coded so far by :func:`code_new_arrivals`."""
+    return read_back(spark, target).where("concept_id is not null").select("load_date", "mrn", "concept_id")
 
 
 def code_allergies_incremental_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +217,7 @@ def code_allergies_incremental_from_dir(spark: SparkSession, data_dir: str) -> D
     dictionary = inputs.dictionary(spark, data_dir)
     code_new_arrivals(spark, source, dictionary, target, until="2020-01-01")
     code_new_arrivals(spark, source, dictionary, target)
-    return read_back(spark, target).select("load_date", "mrn", "concept_id")
+    return read_incremental(spark, target)
 
 
 def code_with_lexicon(patients: DataFrame, dictionary: DataFrame, variants: DataFrame) -> DataFrame:

@@ -48,12 +48,14 @@ def build_lexicon(spark: SparkSession, input_path: str, output: str,
 
     Reads raw lines (no quoting or header handling), appends the vocabulary
     to ``output`` (created if absent) and, when ``quarantine`` is given,
-    appends the lines too short for ``columns`` there. Returns ``output``.
+    appends the lines too short for ``columns`` there; without it, a short line
+    fails the job, so no line is lost silently. Returns ``output``.
     """
     lines = read_lines(spark, input_path)
     if quarantine:
         append_table(short_lines(lines, columns), quarantine)
-    return append_table(vocabulary(lines, columns, blocklist), output)
+    return append_table(vocabulary(
+        lines, columns, blocklist, on_short="skip" if quarantine else "raise"), output)
 
 
 def lexicon_variant_map(lines: DataFrame) -> DataFrame:

@@ -42,10 +42,12 @@ def flag_known(df: DataFrame, known: DataFrame, flag: str = "matched") -> DataFr
 
 
 def coded_counts(patients: DataFrame, keyed: DataFrame, keep: tuple = ()) -> DataFrame:
-    """``mrn, concept_id, n`` (plus ``keep``): matches weighted by piece count."""
-    counted = explode_terms(patients, keep=keep).groupBy("term", "mrn", *keep).agg(
-        F.count(F.lit(1)).alias("n"))
-    return counted.join(keyed, "term").select("mrn", "concept_id", *keep, "n")
+    """``mrn, concept_id, n`` (plus ``keep``): how many matches each patient has of each concept.
+
+    The dictionary is joined first, so pieces that match nothing are never shuffled.
+    """
+    return (explode_terms(patients, keep=keep).join(keyed, "term").groupBy("mrn", "concept_id", *keep)
+            .agg(F.count(F.lit(1)).alias("n")))
 
 
 # -- term level ---------------------------------------------------------------
@@ -150,11 +152,9 @@ def patient_concept_profiles_from_dir(spark: SparkSession, data_dir: str) -> Dat
 
 def patient_coding_coverage_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per patient, coded and uncoded pieces and the coded share."""
-    counts = flag_known(term_patient_counts(inputs.patients(spark, data_dir)),
-                        inputs.known_terms(spark, data_dir))
-    per = counts.groupBy("mrn").agg(
-        F.sum("n").cast("bigint").alias("pieces"),
-        F.sum(F.when(F.col("matched"), F.col("n")).otherwise(0)).cast("bigint").alias("matched_pieces"))
+    pieces = flag_known(explode_terms(inputs.patients(spark, data_dir)), inputs.known_terms(spark, data_dir))
+    per = pieces.groupBy("mrn").agg(
+        F.count(F.lit(1)).alias("pieces"), F.count(F.when(F.col("matched"), F.lit(1))).alias("matched_pieces"))
     return per.select("mrn", "pieces", "matched_pieces",
                       (F.col("pieces") - F.col("matched_pieces")).alias("unmatched_pieces"),
                       (F.col("matched_pieces") / F.col("pieces")).cast("double").alias("coverage"))
@@ -191,8 +191,8 @@ def coding_match_summary_from_dir(spark: SparkSession, data_dir: str) -> DataFra
 def coded_rows_by_vocabulary_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coded rows and patients per source vocabulary of the matched terms."""
     keyed = inputs.keyed_dictionary(spark, data_dir, keep=("vocabulary",))
-    counted = term_patient_counts(inputs.patients(spark, data_dir))
-    coded = counted.join(keyed, "term")
+    coded = explode_terms(inputs.patients(spark, data_dir)).join(keyed, "term").groupBy("vocabulary", "mrn").agg(
+        F.count(F.lit(1)).alias("n"))
     return coded.groupBy("vocabulary").agg(F.sum("n").cast("bigint").alias("coded_rows"),
                                            F.countDistinct("mrn").alias("patients"))
 

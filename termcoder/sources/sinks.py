@@ -50,6 +50,20 @@ def table_exists(spark: SparkSession, target: str) -> bool:
     return spark.catalog.tableExists(target)
 
 
+def has_rows_to_read(spark: SparkSession, target: str) -> bool:
+    """Whether ``target`` is a table with data files; an empty first batch leaves a folder without any."""
+    if not _is_path(target):
+        return spark.catalog.tableExists(target)
+    if not _path_exists(spark, target):
+        return False
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
+
+
 def read_back(spark: SparkSession, target: str) -> DataFrame:
     """Open a table written by one of these sinks."""
     return spark.read.parquet(target) if _is_path(target) else spark.table(target)
@@ -97,27 +111,24 @@ def replace_partitions(df: DataFrame, target: str, partition_by: Sequence[str],
     """Overwrite exactly the partitions that ``df`` has rows for.
 
     Uses dynamic partition overwrite, so partitions absent from ``df`` are
-    left as they were. With ``cluster=True`` rows are first grouped by the
-    partition columns so each partition is written by one task instead of
-    one file per task and partition; use it when partitions are hash buckets
-    of bounded size, not for natural keys such as dates that can be large.
+    left as they were. Columns are matched by name. With ``cluster=True`` rows
+    are first grouped by the partition columns, so a partition has few files;
+    adaptive execution still splits a partition that is too large for one task.
     """
     spark = df.sparkSession
     if cluster:
-        df = df.repartition(*partition_by)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        writer = df.write.mode("overwrite").format("parquet").partitionBy(*partition_by)
-        if _is_path(target) or not spark.catalog.tableExists(target):
-            if _is_path(target):
-                writer.save(target)
-            else:
-                writer.saveAsTable(target)
-        else:
-            df.write.insertInto(target, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        df = df.hint("rebalance", *partition_by)
+    # An option of this write: a session setting could change under another write.
+    if not _is_path(target) and spark.catalog.tableExists(target):
+        (df.select(*spark.table(target).columns).write.option("partitionOverwriteMode", "dynamic")
+         .insertInto(target, overwrite=True))
+        return target
+    writer = (df.write.mode("overwrite").format("parquet").option("partitionOverwriteMode", "dynamic")
+              .partitionBy(*partition_by))
+    if _is_path(target):
+        writer.save(target)
+    else:
+        writer.saveAsTable(target)
     return target
 
 
@@ -141,8 +152,27 @@ def replace_atomically(df: DataFrame, root: str, view_name: str) -> str:
 
 
 def bucket_of(key_cols: Sequence[str], buckets: int) -> Column:
-    """Stable bucket number of a key, for bucketed merge tables."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets)).cast("int")
+    """Stable bucket of a key, for bucketed merge tables: ``<number>_of_<buckets>``.
+
+    The number of buckets is part of the value, so a table says how it was cut.
+    """
+    return F.concat(F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets)).cast("string"),
+                    F.lit(f"_of_{buckets}"))
+
+
+def read_touched(target: str, batch: DataFrame, buckets: int) -> DataFrame:
+    """Rows of the merge table ``target`` in the buckets that ``batch`` has (both in ``_bucket``).
+
+    The buckets, at most ``buckets`` short names, are listed in the filter, so
+    other partitions are not even opened. Fails if the table has another number
+    of buckets, where old rows of a key would be missed.
+    """
+    current = read_back(batch.sparkSession, target)
+    stored = current.select("_bucket").first()
+    if stored and not str(stored[0]).endswith(f"_of_{buckets}"):
+        raise ValueError(f"{target} is cut into other buckets than {buckets}: {stored[0]}")
+    touched = [row[0] for row in batch.select("_bucket").distinct().collect()]
+    return current.where(F.col("_bucket").isin(touched))
 
 
 def merge_by_key(batch: DataFrame, target: str, key_cols: Sequence[str],
@@ -161,12 +191,10 @@ def merge_by_key(batch: DataFrame, target: str, key_cols: Sequence[str],
     """
     spark = batch.sparkSession
     staged = batch.withColumn("_bucket", bucket_of(key_cols, buckets))
-    exists = table_exists(spark, target)
+    exists = has_rows_to_read(spark, target)
     if exists:
-        current = read_back(spark, target)
-        touched = staged.select("_bucket").distinct()
-        old = current.join(F.broadcast(touched), "_bucket", "left_semi")
-        rows = old.unionByName(staged.select(*current.columns))
+        old = read_touched(target, staged, buckets)
+        rows = old.unionByName(staged.select(*old.columns))
     else:
         rows = staged
     merged = combine(rows.drop("_bucket")).withColumn("_bucket", bucket_of(key_cols, buckets))

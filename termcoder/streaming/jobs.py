@@ -178,10 +178,14 @@ def _usable(rows: DataFrame) -> DataFrame:
                       & F.col("entered_at").isNotNull())
 
 
-def hourly_counts_stream(rows: DataFrame) -> DataFrame:
-    """``window_start, term, pieces`` of on-time rows, final per hour."""
+def hourly_counts_stream(rows: DataFrame, landing_delay: str = LATE_DELAY) -> DataFrame:
+    """``window_start, term, pieces`` of on-time rows, final per hour.
+
+    ``landing_delay`` is how far behind the newest entry a row may land. Files that
+    land out of arrival order need more than the default, or rows are dropped.
+    """
     on_time = _usable(rows).where(~_is_late())
-    deduped = on_time.withWatermark("entered_at", LATE_DELAY).dropDuplicatesWithinWatermark(
+    deduped = on_time.withWatermark("entered_at", landing_delay).dropDuplicatesWithinWatermark(
         ["record_id"])
     terms = explode_terms(deduped, keep=("entered_at",))
     counts = terms.groupBy(F.window("entered_at", "1 hour"), "term").agg(
@@ -196,10 +200,11 @@ def late_rows_stream(rows: DataFrame) -> DataFrame:
 
 def start_hourly_term_counts(spark: SparkSession, source: str, sink: str, late_sink: str,
                              checkpoint: str, max_files_per_trigger: int | None = None,
-                             available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
+                             available_now: bool = True,
+                             landing_delay: str = LATE_DELAY) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the count query and the late-rows query; returns both."""
     rows = read_stream(spark, source, PATIENT_SCHEMA, max_files_per_trigger=max_files_per_trigger)
-    counts = _write(hourly_counts_stream(rows), sink, checkpoint + "/counts", "hourly_term_counts",
+    counts = _write(hourly_counts_stream(rows, landing_delay), sink, checkpoint + "/counts", "hourly_term_counts",
                     available_now=available_now)
     late = _write(late_rows_stream(rows), late_sink, checkpoint + "/late", "late_rows",
                   available_now=available_now)

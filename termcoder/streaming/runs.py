@@ -22,6 +22,14 @@ def _finish(*queries) -> None:
             raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
 
 
+def check_nothing_dropped(query) -> None:
+    """Fail if the watermark of a finished query dropped rows that landed out of order."""
+    dropped = sum(op.get("numRowsDroppedByWatermark", 0)
+                  for progress in query.recentProgress for op in progress["stateOperators"])
+    if dropped:
+        raise RuntimeError(f"{dropped} rows of {query.name} came behind the watermark; allow a longer landing delay")
+
+
 def stream_code_allergies_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code the patient table as a stream and read the sink back."""
     out = work_path(spark, "stream_coded")
@@ -59,6 +67,7 @@ def stream_hourly_term_counts_from_dir(spark: SparkSession, data_dir: str) -> Da
     counts, late = jobs.start_hourly_term_counts(spark, source, out, out + "_late",
                                                  out + "_checkpoint")
     _finish(counts, late)
+    check_nothing_dropped(counts)
     progress = counts.lastProgress or {}
     watermark = (progress.get("eventTime") or {}).get("watermark")
     emitted = spark.read.parquet(out).select("window_start", "term", "pieces")

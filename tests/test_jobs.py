@@ -62,10 +62,11 @@ def test_build_lexicon_from_raw_text(spark, tmp_dir):
         fh.write("\n")
     out = os.path.join(tmp_dir, "drugs")
     lexicon.build_lexicon(spark, src, out, quarantine=out + "_rejected")
-    lexicon.build_lexicon(spark, src, out)
+    with pytest.raises(Exception, match="cells"):
+        lexicon.build_lexicon(spark, src, out)  # nowhere to put the short line
     names = Counter(r[0] for r in read_back(spark, out).collect())
-    # Appended twice; quotes are kept, header cells are data, '_' and '-' block.
-    assert names == Counter({n: 2 for n in ['"aspirin"', "asprin", "Aspirin", "misspellings",
+    # Quotes are kept, header cells are data, '_' and '-' block.
+    assert names == Counter({n: 1 for n in ['"aspirin"', "asprin", "Aspirin", "misspellings",
                                             "street", "brands"]})
     assert [tuple(r) for r in read_back(spark, out + "_rejected").collect()] == [("2\tshort", 2)]
 
