@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from termcoder.functions.text import lower_simple, split_literal
 from termcoder.operators.matching import key_dictionary
 from termcoder.plans import inputs
 from termcoder.plans.lexicon import lexicon_variant_map
@@ -74,9 +75,10 @@ def candidate_pairs(queries: DataFrame, targets: DataFrame, k: int = MAX_DISTANC
     return q.join(t, ["m", "i", "key"]).select("term", "dict_term").distinct()
 
 
-def nearest_terms(queries: DataFrame, targets: DataFrame, k: int = MAX_DISTANCE) -> DataFrame:
+def nearest_terms(queries: DataFrame, targets: DataFrame, k: int = MAX_DISTANCE,
+                  min_length: int = MIN_TERM_LENGTH) -> DataFrame:
     """``term, dict_term, distance`` for each query's nearest targets within ``k``."""
-    pairs = candidate_pairs(queries, targets, k)
+    pairs = candidate_pairs(queries, targets, k, min_length)
     scored = pairs.withColumn("distance", F.levenshtein("term", "dict_term", k)).where(
         (F.col("distance") >= 0) & (F.col("distance") <= k))
     # One term's candidates are few (bounded by the dictionary's near
@@ -108,6 +110,38 @@ def fuzzy_match_unmatched_terms_from_dir(spark: SparkSession, data_dir: str) ->
     return fuzzy_matches(inputs.patients(spark, data_dir), inputs.dictionary(spark, data_dir))
 
 
+def evaluate_misspellings(lines: DataFrame, dictionary: DataFrame, k: int = MAX_DISTANCE) -> DataFrame:
+    """How often the nearest dictionary term is the drug that a lexicon misspelling means.
+
+    One row for each distance limit from 1 to ``k`` and length of misspelling:
+    ``max_distance, length, pairs, suggested, correct, precision, recall``. A tie
+    for the nearest term isn't correct. Only pairs of an uncoded misspelling and
+    a drug of the dictionary count.
+    """
+    known = materialize(key_dictionary(dictionary).select(F.col("term").alias("dict_term")).distinct(), "known_terms")
+    cells = split_literal("value", "\t")
+    pairs = (lines.where(F.size(cells) >= 6)
+             .select(F.explode(split_literal(F.get(cells, 3), ",")).alias("term"), F.get(cells, 1).alias("drug"))
+             .select(lower_simple("term").alias("term"), lower_simple("drug").alias("drug")).where("term != ''").distinct()
+             .join(known, F.col("drug") == F.col("dict_term"), "left_semi")
+             .join(known, F.col("term") == F.col("dict_term"), "left_anti"))
+    pairs = materialize(pairs, "misspelling_pairs")
+    near = nearest_terms(pairs.select("term").distinct(), known, k, min_length=1).groupBy("term").agg(
+        F.min("distance").alias("distance"), F.min("dict_term").alias("nearest"), F.count(F.lit(1)).alias("ties"))
+    judged = pairs.join(near, "term", "left").withColumn(
+        "max_distance", F.explode(F.sequence(F.lit(1), F.lit(k))))
+    within = F.coalesce(F.col("distance") <= F.col("max_distance"), F.lit(False))
+    right = within & (F.col("ties") == 1) & (F.col("nearest") == F.col("drug"))
+    counts = judged.groupBy("max_distance", F.length("term").alias("length")).agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_if(within).alias("suggested"), F.count_if(right).alias("correct"))
+    return counts.withColumns({"precision": F.try_divide("correct", "suggested"),
+                               "recall": F.col("correct") / F.col("pairs")})
+
+
+def evaluate_misspelling_matching_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of nearest-term matching on the lexicon's misspellings."""
+    return evaluate_misspellings(inputs.lexicon(spark, data_dir), inputs.dictionary(spark, data_dir))
+
 
 def review_queue(patients: DataFrame, dictionary: DataFrame, lines: DataFrame) -> DataFrame:
     """Uncoded terms for terminology curation, most patients first.

@@ -159,3 +159,32 @@ def test_review_queue_combines_its_parts(spark, small_dir):
         assert set(r["lexicon_drugs"]) == variants.get(r["term"], set())
     patients = [r["patients"] for r in queue]
     assert patients == sorted(patients, reverse=True)
+
+
+def test_misspelling_evaluation_equals_brute_force(spark):
+    # Made-up drugs and misspellings, short ones and ties among them.
+    known = ["codeine", "codeina", "iron", "ir", "morphine", "heparin", "σalt"]
+    lines = [("morphine", "morfine,morphin,codeine,,xxxx"), ("codeine", "codeinn,codein,CODEN"), ("iron", "irn,i,iroon"),
+             ("heparin", "hepzzrin,heparin"), ("unknown", "unknwn"), ("ΣALT", "σlt")]
+    dictionary = spark.createDataFrame([(t.upper(), "C1") for t in known] + [(None, "C2"), ("morfine", None)],
+                                       "term string, concept_id string")
+    lexicon = spark.createDataFrame([(f"{i}\t{d}\t\t{m}\t\t",) for i, (d, m) in enumerate(lines)]
+                                    + [("short\tline",), (None,)], "value string")
+    want = {}
+    for drug, cell in lines:
+        for m in {x.lower() for x in cell.split(",")} - {""} - set(known):
+            if drug.lower() not in known:
+                continue
+            distances = {t: levenshtein(m, t) for t in known}
+            best = min(distances.values())
+            nearest = [t for t in known if distances[t] == best]
+            for k in (1, 2):
+                row = want.setdefault((k, len(m)), [0, 0, 0])
+                row[0] += 1
+                row[1] += best <= k
+                row[2] += best <= k and nearest == [drug.lower()]
+    got = {(r["max_distance"], r["length"]): r for r in fuzzy.evaluate_misspellings(lexicon, dictionary).collect()}
+    assert {k: [r["pairs"], r["suggested"], r["correct"]] for k, r in got.items()} == want
+    for r in got.values():
+        assert r["precision"] == (r["correct"] / r["suggested"] if r["suggested"] else None)
+        assert r["recall"] == r["correct"] / r["pairs"]
