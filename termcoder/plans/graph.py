@@ -21,16 +21,12 @@ from termcoder.operators.matching import key_dictionary
 from termcoder.plans import inputs
 from termcoder.session import materialize
 
-#: Safety stop: more rounds than this means the input is not a finite graph
-#: the propagation can settle on; the job fails rather than return partial labels.
-MAX_ROUNDS = 10_000
-
 
 def component_labels(edges: DataFrame, node: str = "term", via: str = "concept_id") -> DataFrame:
     """``node, label``: the smallest ``node`` value connected to each node."""
     e = materialize(edges.select(node, via).distinct(), "graph_edges")
     labels = materialize(e.select(node).distinct().withColumn("label", F.col(node)), "graph_labels")
-    for _ in range(MAX_ROUNDS):
+    while True:
         via_min = e.join(labels, node).groupBy(via).agg(F.min("label").alias("_vl"))
         proposed = e.join(via_min, via).groupBy(node).agg(F.min("_vl").alias("_nl"))
         new = materialize(labels.join(proposed, node, "left")
@@ -41,7 +37,6 @@ def component_labels(edges: DataFrame, node: str = "term", via: str = "concept_i
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError("label propagation did not settle")
 
 
 def synonym_clusters(dictionary: DataFrame) -> DataFrame:
