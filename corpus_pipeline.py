@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termcoder.llm import mixing, packing, quality, repeats, simhash
-from termcoder.llm.tables import read_table
+from termcoder.llm.tables import in_written_order, read_table
 from termcoder.session import materialize
 
 
@@ -32,7 +32,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return packing.pack_balanced(docs)
+    # sequences are numbered in the order of the rows, which has to be that of the mix
+    return packing.pack_balanced(in_written_order(docs))
 
 
 STAGES = [

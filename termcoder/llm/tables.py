@@ -23,6 +23,21 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def in_written_order(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, read from Parquet files of one write, in the order in which they were written.
+
+    A scan deals files out by size. Here ranges of the written order go to
+    partitions in turn, each sorted. Nothing may lie between the scan and this
+    function that hides the files' metadata, such as a join.
+    """
+    part, file, row = (free_name(df, c) for c in ("_part", "_file", "_row"))
+    name = F.col("_metadata.file_name")
+    # by number: with more than 100,000 files, names no longer sort like the partitions they came from
+    return (df.select("*", F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("bigint").alias(part), name.alias(file),
+                      F.col("_metadata.row_index").alias(row))
+            .repartitionByRange(part, file, row).sortWithinPartitions(part, file, row).drop(part, file, row))
+
+
 def let(value: Column, body) -> Column:
     """``body(value)``, with ``value`` evaluated once for each row."""
     return F.element_at(F.transform(F.array(value), body), 1)
