@@ -1,67 +1,56 @@
 """Mixing sources to target weights by Pfair scheduling.
 
-The documents of a source are cut into blocks of equal bytes. In a mix, the
-n-th block of a source with weight w may start at ``(n - 1) / w`` and is due at
-``n / w``; taking the released block that is due first keeps every source less
-than one block from its share at any point. Such a schedule repeats, so only
-one short period of it is computed, and the documents are joined to it.
+The documents of a source are cut into blocks of equal bytes. In an ideal mix,
+all sources advance at once, each at the rate of its weight; when one has run
+out, the others share its rate. A block may start when the ideal mix reaches its
+first byte and is due when that has passed its last. Taking the released block
+that is due first keeps every source less than one block from its share at any
+point, however long the mix.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from termcoder.llm.tables import free_name, read_table, running_totals
 from termcoder.session import materialize
 
 BLOCK_BYTES = 1 << 16
-#: Slots in one period of the schedule: weights are rounded to multiples of 1 / PERIOD.
-PERIOD = 1000
-
-
-def period_of(weights: Mapping, slots: int = PERIOD) -> dict:
-    """``{source: [slots of its blocks]}`` for one period of the weights' schedule."""
-    total = sum(weights.values())
-    blocks = {s: max(1, round(w / total * slots)) for s, w in weights.items()}
-    length = sum(blocks.values())
-    taken: dict = {s: [] for s in weights}
-    # release of block n (from 0): floor(n / share); deadline: ceil((n + 1) / share)
-    order = {s: i for i, s in enumerate(weights)}
-    future = [(0, order[s], s) for s in weights]
-    due: list = []
-    for slot in range(length):
-        while future and future[0][0] <= slot:
-            _, i, s = heapq.heappop(future)
-            heapq.heappush(due, (-(-(len(taken[s]) + 1) * length // blocks[s]), i, s))
-        _, i, s = heapq.heappop(due)
-        taken[s].append(slot)
-        if len(taken[s]) < blocks[s]:
-            heapq.heappush(future, (len(taken[s]) * length // blocks[s], i, s))
-    return taken
-
-
-def schedule(blocks: Mapping, weights: Mapping, slots: int = PERIOD) -> list[tuple]:
-    """Rows ``(source, from_block, to_block, phase_slot, period, per_period, slots)``.
-
-    A phase ends when a source has run out; the others share its slots by their
-    weights from then on, so there are at most as many phases as sources.
+
+
+def schedule(blocks: Sequence[int], weights: Sequence[float]) -> Iterator[tuple[int, int]]:
+    """``(source, block)`` for every slot in turn; source ``i`` has ``blocks[i]`` blocks.
+
+    Time is measured by the progress of the ideal mix: block ``n`` of a source
+    with weight ``w`` lasts from ``n / w`` to ``(n + 1) / w``, whichever sources
+    have run out by then. Memory grows with the number of sources only.
     """
-    used, start, rows = {s: 0 for s in blocks}, 0, []
-    while live := {s: weights[s] for s in blocks if used[s] < blocks[s]}:
-        pattern = period_of(live, slots)
-        length = sum(map(len, pattern.values()))
-        # whole periods for which all last, and the one in which the first runs out
-        periods = min((blocks[s] - used[s]) // len(p) for s, p in pattern.items()) + 1
-        for s, p in pattern.items():
-            end = min(blocks[s], used[s] + periods * len(p))
-            rows.append((s, used[s], end, start, length, len(p), p))
-            used[s] = end
-        start += periods * length
-    return rows
+    ends = sorted((n / w, w) for n, w in zip(blocks, weights))
+    rates = list(accumulate(w for _, w in reversed(ends)))[::-1]  # of the sources that still last
+    future, due = [(0.0, i) for i in range(len(blocks))], []
+    used = [0] * len(blocks)
+    time, reached, gone = 0.0, 0.0, 0  # the ideal mix is at ``time`` after ``reached`` slots
+    for slot in range(1, sum(blocks) + 1):
+        while gone < len(ends) - 1 and (step := (ends[gone][0] - time) * rates[gone]) <= slot - reached:
+            time, reached, gone = ends[gone][0], reached + step, gone + 1
+        # a block that starts exactly at the slot's end is not released, whatever the rounding
+        until = (time + (slot - reached) / rates[gone]) * (1 - 1e-12)
+        while future and (future[0][0] < until or not due):
+            _, i = heapq.heappop(future)
+            heapq.heappush(due, ((used[i] + 1) / weights[i], i))
+        _, i = heapq.heappop(due)
+        yield i, used[i]
+        used[i] += 1
+        if used[i] < blocks[i]:
+            heapq.heappush(future, (used[i] / weights[i], i))
 
 
 def temperature_weights(sizes: Mapping, exponent: float = 0.5) -> dict:
@@ -69,6 +58,31 @@ def temperature_weights(sizes: Mapping, exponent: float = 0.5) -> dict:
     return {s: max(size, 1) ** exponent for s, size in sizes.items()}
 
 
+def _slots(totals: DataFrame, weights: Mapping | None, block_bytes: int) -> DataFrame:
+    """``_source, _block, slot`` for every block, from ``source, total``."""
+    kind = totals.schema["source"].dataType
+    source_type = to_arrow_type(kind)
+
+    def run(batches):
+        sizes = {s.as_py(): n.as_py() for batch in batches for s, n in zip(batch.column(0), batch.column(1))}
+        if not sizes:
+            return
+        given = weights or temperature_weights(sizes)
+        least = min(given.values())
+        # a source of weight 0 comes when the others have run out
+        last = 1e-12 * max(given.values()) or 1.0
+        names = sorted(sizes, key=lambda s: (s is None, s))
+        order = schedule([-(-sizes[s] // block_bytes) for s in names], [given.get(s, least) or last for s in names])
+        sources, slot = pa.array(names, source_type), 0
+        while part := list(islice(order, 1 << 16)):
+            source, block = np.array(part, dtype=np.int64).T
+            yield pa.record_batch([sources.take(pa.array(source)), pa.array(block),
+                                   pa.array(np.arange(slot, slot + len(part)))], names=["_source", "_block", "slot"])
+            slot += len(part)
+
+    return totals.repartition(1).mapInArrow(run, f"_source {kind.simpleString()}, _block bigint, slot bigint")
+
+
 def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
                 weights: Mapping | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``key, source, size, block, slot, place`` for every row of ``docs``.
@@ -77,29 +91,18 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
     ``weights`` (by default from :func:`temperature_weights`) to within a block
     and the overhang of one document, for as long as a source lasts; none is
     repeated or dropped. A null source is a source of its own; a source without a
-    weight gets the smallest one given. ``key`` must be unique and not null. The
-    schedule's size depends on the number of sources only.
+    weight gets the smallest one given. ``key`` must be unique and not null. One
+    task puts the blocks in order; it reads one row for each source.
     """
     size = (F.coalesce(F.octet_length(F.col(text).cast("string")), F.lit(0)) + F.lit(1)).cast("bigint")
     rows = materialize(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), size.alias("size")),
                        "mix_rows")
-    totals = {r["source"]: r["total"] for r in rows.groupBy("source").agg(F.sum("size").alias("total")).collect()}
-    given = weights or temperature_weights(totals)
-    targets = {s: given.get(s, min(given.values())) for s in sorted(totals, key=lambda s: (s is None, s))}
-    plan = schedule({s: -(-total // block_bytes) for s, total in totals.items()}, targets)
-    spark = docs.sparkSession
-    kind = rows.schema["source"].dataType.simpleString()
-    phases = spark.createDataFrame(plan, f"_source {kind}, _from bigint, _to bigint, _start bigint, _length bigint, "
-                                         "_each bigint, _slots array<bigint>")
+    slots = _slots(rows.groupBy("source").agg(F.sum("size").alias("total")), weights, block_bytes)
     numbered = running_totals(rows, "source", "key", "size", "place", "before").withColumn(
         "block", F.floor(F.col("before") / block_bytes))
-    done = F.col("block") - F.col("_from")
-    slot = (F.col("_start") + F.floor(done / F.col("_each")) * F.col("_length")
-            + F.get("_slots", (done % F.col("_each")).cast("int")))
-    return numbered.join(F.broadcast(phases), F.col("source").eqNullSafe(F.col("_source"))
-                         & (F.col("block") >= F.col("_from")) & (F.col("block") < F.col("_to"))).select(
+    return numbered.join(slots, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))).select(
         F.col("key").alias(key), F.col("source").alias(source if source != key else "source"), "size", "block",
-        slot.alias("slot"), "place")
+        "slot", "place")
 
 
 def in_mixed_order(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
