@@ -36,9 +36,9 @@ def _byte_alphabet() -> dict[str, int]:
 def _encodings(path: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
-    byte, special = _byte_alphabet(), {t["content"] for t in spec.get("added_tokens", [])}
+    byte, special = _byte_alphabet(), {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
     ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tuple(tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    return tuple(tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
                  for name, pattern in (("plain", SPLIT), ("spaces", SPLIT_SPACES)))
 
 
@@ -46,9 +46,9 @@ def encode(text: str | None, path: str) -> np.ndarray:
     """Ids of ``text`` (null: empty) followed by ``END_ID``, as unsigned 32-bit integers.
 
     ``path`` names the tokenizer's JSON file, which every node must have.
-    Strings of special tokens in the text are ordinary text.
+    The string of an added token, such as ``<|endoftext|>``, has that token's id.
     """
     plain, spaces = _encodings(path)
     text = text or ""
     encoding = spaces if re.search(r"\s\s", text) else plain
-    return np.array([*encoding.encode_ordinary(text), END_ID], dtype="<u4")
+    return np.array([*encoding.encode(text, allowed_special="all"), END_ID], dtype="<u4")
