@@ -16,7 +16,7 @@ from termcoder.session import materialize
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return quality.keep_quality(docs)
+    return quality.keep_quality(docs, lang="lang")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -20,7 +20,9 @@ SYMBOLS = r"[#*$%&|<>]"
 #: Words in a window, a power of two; a window found twice marks its words as repeated.
 WINDOW = 8
 
-#: Common function words of English, German, French and Spanish.
+#: Languages of the stop words; texts in others have too few of them, however clean.
+LANGUAGES = ("en", "de", "fr", "es")
+#: Common function words of these languages.
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "a", "is", "that", "it", "was", "for", "with", "as", "on", "are",
     "der", "die", "das", "und", "ist", "von", "den", "nicht", "mit", "ein", "eine", "zu", "für", "dem", "auf",
@@ -97,7 +99,7 @@ def ratios(words: Column, counts: dict[str, Column], stop_words: Sequence[str])
 
 
 def compile_rules(rules: Sequence[Rule], measures: dict[str, Column]) -> Column:
-    """One boolean expression: true for a text that passes every rule."""
+    """One boolean expression: true for a text that passes every rule; a null measure passes."""
     verdict = F.lit(True)
     for rule in rules:
         value = measures[rule.measure]
@@ -106,7 +108,7 @@ def compile_rules(rules: Sequence[Rule], measures: dict[str, Column]) -> Column:
             passes &= value >= rule.low
         if rule.high is not None:
             passes &= value <= rule.high
-        verdict &= (measures["n_words"] < rule.min_words) | passes
+        verdict &= (measures["n_words"] < rule.min_words) | F.coalesce(passes, F.lit(True))
     # Always true, but not deterministic: a filter on the verdict then reads the finished
     # column, where the optimizer would otherwise copy every measure into the filter.
     return verdict & (F.monotonically_increasing_id() >= 0)
@@ -115,7 +117,8 @@ def compile_rules(rules: Sequence[Rule], measures: dict[str, Column]) -> Column:
 def measure_quality(docs: DataFrame, text: str = "text", out: str = "quality",
                     rules: Sequence[Rule] = RULES, min_words: int = 20,
                     max_repeated_percent: int = 30,
-                    stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+                    stop_words: Sequence[str] = STOP_WORDS, lang: str | None = None,
+                    languages: Sequence[str] = LANGUAGES) -> DataFrame:
     """Add the struct column ``out`` with the counts of each text and whether it is kept.
 
     Fields: ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
@@ -124,6 +127,8 @@ def measure_quality(docs: DataFrame, text: str = "text", out: str = "quality",
     more), ``base_failed`` (fewer than ``min_words`` words, or more than
     ``max_repeated_percent`` percent of them repeated) and ``kept`` (the rest of
     the rules hold too). A null text counts as an empty one and is not kept.
+    ``lang`` names a column of language codes such as ``en`` or ``en-GB``: rules on
+    stop words then spare texts in none of the ``languages`` that ``stop_words`` covers.
     Every other column is passed on; a column named ``out`` is replaced.
     """
     words, lines = free_name(docs, "_words"), free_name(docs, "_lines")
@@ -147,21 +152,25 @@ def measure_quality(docs: DataFrame, text: str = "text", out: str = "quality",
     counts = {f: F.col(name) for f, name in names.items()}
     failed = ((counts["n_words"] < min_words)
               | (100 * counts["n_repeat_words"] > max_repeated_percent * counts["n_words"]))
-    verdict = compile_rules(rules, ratios(w, counts, stop_words))
+    measures = ratios(w, counts, stop_words)
+    if lang:
+        code = F.lower(F.regexp_extract(F.col(lang), "^[A-Za-z]+", 0))
+        measures["stop_word_ratio"] = F.when(code.isin(*languages), measures["stop_word_ratio"])
+    verdict = compile_rules(rules, measures)
     return counted.withColumn(out, F.struct(
         *(c.alias(f) for f, c in counts.items()), failed.alias("base_failed"),
         (~failed & verdict).alias("kept"))).drop(words, lines, *names.values())
 
 
-def keep_quality(docs: DataFrame, text: str = "text") -> DataFrame:
+def keep_quality(docs: DataFrame, text: str = "text", lang: str | None = None) -> DataFrame:
     """The rows of ``docs`` whose text passes the default rules, with their columns as they are."""
     out = free_name(docs, "quality")
-    return measure_quality(docs, text, out).where(F.col(out)["kept"]).drop(out)
+    return measure_quality(docs, text, out, lang=lang).where(F.col(out)["kept"]).drop(out)
 
 
 def document_quality_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, base verdict and final verdict for every document of the folder."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return measure_quality(docs).select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return measure_quality(docs, lang="lang").select(
         "doc_id", *(F.col("quality")[f].alias(f) for f in (
             "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")))

@@ -59,6 +59,13 @@ def test_clean_texts_stay_and_junk_goes(docs):
     assert not ids & {0, 1, 2, 3, 11, 12}
 
 
+def test_stop_words_judge_only_their_own_languages(spark):
+    text = made_up(9, 100, stop="się nie jest oraz")
+    rows = spark.createDataFrame([(0, text, "pl"), (1, text, "en"), (2, text, "de-AT"), (3, text, None),
+                                  (4, "word " * 100, "pl")], "doc_id int, text string, lang string")
+    assert {r.doc_id for r in keep_quality(rows, lang="lang").collect()} == {0, 3}
+
+
 def test_near_duplicate_groups_match_brute_force(docs, texts):
     prints = [fingerprint(t) for t in texts]
     group = list(range(len(texts)))
