@@ -14,6 +14,8 @@ import tiktoken
 #: only matters where white space follows white space and is slow to match.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
 SPLIT_SPACES = SPLIT.removesuffix(r"\s+") + r"\s+(?!\S)|\s+"
+#: Unicode white space, in runs too long for a look-ahead, which keeps every character of a run on a stack.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 #: Name of the tokenizer file that the jobs use by default.
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Ends every document.
@@ -47,8 +49,17 @@ def encode(text: str | None, path: str) -> np.ndarray:
 
     ``path`` names the tokenizer's JSON file, which every node must have.
     The string of an added token, such as ``<|endoftext|>``, has that token's id.
+    Texts of any length are encoded whole, also those with millions of blanks in a row.
     """
     plain, spaces = _encodings(path)
-    text = text or ""
-    encoding = spaces if re.search(r"\s\s", text) else plain
-    return np.array([*encoding.encode(text, allowed_special="all"), END_ID], dtype="<u4")
+    text, at, ids = text or "", 0, []
+    for run in LONG_SPACE.finditer(text):
+        # the last blank before a word belongs to the word
+        alone = run.end() == len(text) or text.startswith(tuple(plain.special_tokens_set), run.end())
+        end = run.end() if alone else run.end() - 1
+        ids += [encode(text[at:run.start()], path)[:-1], plain.encode(text[run.start():end])]
+        at = end
+    rest = text[at:]
+    encoding = spaces if re.search(r"\s\s", rest) else plain
+    ids += [encoding.encode(rest, allowed_special="all"), [END_ID]]
+    return np.concatenate([np.asarray(part, dtype="<u4") for part in ids])
