@@ -15,14 +15,20 @@ lines keep the original text and the reason.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termcoder.functions.text import count_occurrences, is_blank, is_mrn, strip_one_trailing_cr
+from termcoder.operators.joins import broadcast_if_small
+from termcoder.operators.matching import all_matches_join, explode_terms, key_dictionary
 from termcoder.plans import inputs
 from termcoder.plans.quality import first_failure
 from termcoder.session import work_path
-from termcoder.sources.sinks import append_table, read_back
+from termcoder.sources.sinks import (TableExistsError, append_table, read_back, snapshot_name, table_exists,
+                                     write_snapshot)
+from termcoder.sources.tables import read_table, scan_records, select_columns
 from termcoder.sources.text import read_lines
 
 SEPARATOR = "|"
@@ -77,6 +83,34 @@ def load_allergy_feed_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_back(spark, out + "_records")
 
 
+def code_allergy_feed(spark: SparkSession, feed_source: str, dictionary_source: str, output_base: str,
+                      quarantine: str, run_ts: int | None = None, feed_columns: Sequence[str] = ("MRN", "allergies"),
+                      dictionary_columns: Sequence[str] = ("term", "concept_id"), line_column: str = "value",
+                      feed_format: str = "parquet", dictionary_format: str = "parquet",
+                      output_format: str = "parquet") -> str:
+    """Raw feed lines to a new table of codes, in one run.
+
+    ``feed_columns`` name the record number and the list of the parsed records,
+    ``dictionary_columns`` the term and the code; the result has the record number and
+    the code under those names. Sources are catalog tables, or paths of the given
+    formats; a table without a named column fails before anything is written. Lines that
+    do not parse go to ``quarantine`` with the reason. The matches go to
+    ``<output_base>_<run_ts>``, which must not exist. Returns its name.
+    """
+    (id_name, list_name), (term_name, code_name) = feed_columns, dictionary_columns
+    target = snapshot_name(output_base, run_ts)
+    if table_exists(spark, target):
+        raise TableExistsError(f"snapshot {target} already exists")
+    lines = select_columns(read_table(spark, feed_source, feed_format), {line_column: "value"})
+    keyed = key_dictionary(scan_records(spark, dictionary_source, [term_name, code_name], dictionary_format),
+                           term_name, code_name)
+    accepted, rejected = parse_feed(lines)
+    append_table(rejected, quarantine, fmt=output_format)
+    terms = explode_terms(accepted.toDF(id_name, list_name), id_name, list_name)
+    coded = all_matches_join(terms, broadcast_if_small(keyed)).select(id_name, code_name)
+    return write_snapshot(coded, output_base, int(target.rsplit("_", 1)[1]), output_format)
+
+
 def feed_rejected_lines_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed line that fails to parse, with the first failing check."""
     return parse_feed(inputs.feed(spark, data_dir))[1]

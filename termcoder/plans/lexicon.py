@@ -22,11 +22,11 @@ from termcoder.operators.joins import broadcast_if_small
 from termcoder.operators.matching import key_dictionary
 from termcoder.operators.ordering import seeded_shuffle, sliding_lists, top_k
 from termcoder.operators.tokens import (TAB, comma_tokens, distinct_tokens, drop_empty_lines,
-                                        explode_columns, first_blocking_pattern, regex_exclude,
+                                        explode_columns, explode_delimited, first_blocking_pattern, regex_exclude,
                                         short_lines, tokenize_columns)
 from termcoder.plans import inputs
-from termcoder.session import work_path
-from termcoder.sources.sinks import append_table, read_back
+from termcoder.session import materialize, work_path
+from termcoder.sources.sinks import append_table, has_rows_to_read, read_back
 from termcoder.sources.text import read_lines, split_writable_lines, write_lines
 
 COLUMNS = inputs.LEXICON_COLUMNS
@@ -58,6 +58,51 @@ def build_lexicon(spark: SparkSession, input_path: str, output: str,
         lines, columns, blocklist, on_short="skip" if quarantine else "raise"), output)
 
 
+def append_new_names(lines: DataFrame, target: str, quarantine: str, columns: Sequence[int] = COLUMNS,
+                     blocklist: Sequence[str] = BLOCKLIST) -> DataFrame:
+    """Append the names of a lexicon release that the vocabulary ``target`` lacks; returns them.
+
+    Names are compared exactly. The vocabulary (column ``name``) is only scanned: the
+    release travels to it while it is small enough. Lines too short for ``columns`` go
+    to ``quarantine``. A release that comes again, or in pieces, adds no name twice.
+    """
+    spark = lines.sparkSession
+    append_table(short_lines(lines, columns), quarantine)
+    names = materialize(vocabulary(lines, columns, blocklist), "release_names")
+    if has_rows_to_read(spark, target):
+        held = read_back(spark, target).join(broadcast_if_small(names), "name", "left_semi").distinct()
+        # written apart, since the append changes what a later read finds
+        names = materialize(names.join(held, "name", "left_anti"), "new_names")
+    append_table(names, target)
+    return names
+
+
+def expanded_dictionary(dictionary: DataFrame, lines: DataFrame, on_short: str = "skip") -> DataFrame:
+    """Dictionary pairs and those of the lexicon's coded drugs: ``term, concept_id, source``.
+
+    Lexicon terms are the names, misspellings, street names and brands of lines with a
+    numeric code, unless blank, blocklisted or in the dictionary, whose terms keep
+    exactly their concepts. With ``on_short='raise'`` a line with too few cells fails the job.
+    """
+    known = key_dictionary(dictionary).distinct()
+    stripped = lines.select(strip_one_trailing_cr("value").alias("value"))
+    cells = explode_columns(stripped.withColumn("concept_id", F.get(split_literal("value", TAB), 2)), COLUMNS,
+                            on_short=on_short, keep=("concept_id",)).where(F.col("concept_id").rlike(r"^[0-9]+\z"))
+    pieces = explode_delimited(cells, out="term", keep=("concept_id",)).where(F.trim("term") != "")
+    for pattern in BLOCKLIST:
+        pieces = pieces.where(~F.col("term").contains(pattern))
+    added = pieces.select(lower_simple("term").alias("term"), "concept_id").distinct()
+    added = added.join(broadcast_if_small(known.select("term").distinct()), "term", "left_anti")
+    return known.withColumn("source", F.lit("dictionary")).unionByName(added.withColumn("source", F.lit("lexicon")))
+
+
+def expand_dictionary_from_lexicon_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's dictionary with the lexicon's coded names, written as a dictionary table; short lines apart."""
+    lines, out = inputs.lexicon(spark, data_dir), work_path(spark, "expanded_dictionary")
+    append_table(short_lines(lines.select(strip_one_trailing_cr("value").alias("value")), COLUMNS), out + "_quarantine")
+    return read_back(spark, append_table(expanded_dictionary(inputs.dictionary(spark, data_dir), lines), out))
+
+
 def lexicon_variant_map(lines: DataFrame) -> DataFrame:
     """Lowercased (variant, drug_name) pairs from cells 3-5 and cell 1.
 
@@ -265,3 +310,14 @@ WHERE NOT contains(name, chr(13)) AND NOT contains(name, chr(10))"""
 LINES_SQL = """SELECT value FROM lexicon_lines"""
 
 NON_EMPTY_LINES_SQL = """SELECT value FROM lexicon_lines WHERE value <> ''"""
+
+EXPANDED_DICTIONARY_SQL = """WITH k AS (SELECT DISTINCT lower(term) AS term, concept_id FROM term_dictionary
+  WHERE term IS NOT NULL AND concept_id IS NOT NULL),
+x AS (SELECT DISTINCT lower(piece) AS term, c[3] AS concept_id
+      FROM (SELECT c, unnest(string_split(c[i + 1], ',')) AS piece
+            FROM (SELECT string_split(regexp_replace(value, '\\r$', ''), chr(9)) AS c FROM lexicon_lines WHERE value <> '') l,
+                 (SELECT unnest([1, 3, 4, 5]) AS i) idx
+            WHERE len(c) >= 6 AND regexp_full_match(c[3], '[0-9]+')) p
+      WHERE trim(piece, ' ') <> '' AND NOT contains(piece, '_') AND NOT contains(piece, '-'))
+SELECT *, 'dictionary' AS source FROM k
+UNION ALL SELECT *, 'lexicon' FROM x WHERE term NOT IN (SELECT term FROM k)"""

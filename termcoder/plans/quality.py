@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from termcoder.functions.text import is_blank, is_mrn, trim_ws
 from termcoder.operators.checks import check_rows
 from termcoder.plans import inputs
-from termcoder.session import work_path
+from termcoder.session import materialize, work_path
 from termcoder.sources.sinks import append_table, replace_atomically
+from termcoder.sources.tables import table_path
 
 PATIENT_COLUMNS = ("record_id", "mrn", "allergies", "source_system", "entered_at", "loaded_at")
 DICTIONARY_COLUMNS = ("term", "concept_id", "vocabulary", "term_type", "active", "updated_at")
@@ -151,6 +152,38 @@ def refresh_active_dictionary_from_dir(spark: SparkSession, data_dir: str,
 
 
 
+def with_repaired_mrn(patients: DataFrame) -> DataFrame:
+    """Add ``repaired_mrn``: without white space around it and with a capital M, if that is well formed.
+
+    Well-formed numbers stay as they are, others that can't be repaired are null.
+    """
+    trimmed = trim_ws("mrn")
+    capital = F.when(trimmed.startswith("m"), F.concat(F.lit("M"), F.substr(trimmed, F.lit(2)))).otherwise(trimmed)
+    return patients.withColumn("repaired_mrn", F.when(is_mrn(capital), capital))
+
+
+def mistyped_mrns(patients: DataFrame) -> DataFrame:
+    """``record_id, mrn, repaired_mrn, known_entries`` for every entry whose MRN is not well formed.
+
+    ``known_entries`` counts the entries that the repaired number has as it stands.
+    """
+    broken = with_repaired_mrn(patients.select("record_id", "mrn").where(~F.coalesce(is_mrn("mrn"), F.lit(False)))).distinct()
+    wanted = broken.where("repaired_mrn is not null").select(F.col("repaired_mrn").alias("mrn")).distinct()
+    known = (patients.select("mrn", "record_id").join(wanted, "mrn", "left_semi").distinct()
+             .groupBy(F.col("mrn").alias("repaired_mrn")).agg(F.count(F.lit(1)).alias("known_entries")))
+    return broken.join(known, "repaired_mrn", "left").select(
+        "record_id", "mrn", "repaired_mrn", F.coalesce("known_entries", F.lit(0)).alias("known_entries"))
+
+
+def repair_patient_mrns_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mistyped MRNs of the folder; all entries are written with repaired ones, hopeless ones for review."""
+    patients, out = spark.read.parquet(table_path(data_dir, inputs.PATIENTS)), work_path(spark, "repaired_patients")
+    append_table(with_repaired_mrn(patients).withColumn("mrn", F.coalesce("repaired_mrn", "mrn")).drop("repaired_mrn"), out)
+    found = materialize(mistyped_mrns(patients), "mistyped_mrns")
+    append_table(found.where("repaired_mrn is null"), out + "_review")
+    return found
+
+
 # -- reference SQL (DuckDB) for tests -----------------------------------------
 
 CHECK_MRN_SQL = """SELECT record_id, mrn FROM uncoded_allergies
@@ -194,3 +227,9 @@ l AS (SELECT term, concept_id, max(updated_at) AS updated_at FROM d GROUP BY ter
 SELECT l.term, l.concept_id, l.updated_at FROM l
 WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.term = l.term AND d.concept_id = l.concept_id
                   AND d.updated_at = l.updated_at AND NOT d.active)"""
+
+REPAIRED_MRNS_SQL = """WITH b AS (SELECT DISTINCT record_id, mrn, trim(mrn, ' \t\r\n') AS t FROM uncoded_allergies
+  WHERE NOT coalesce(regexp_full_match(mrn, 'M[0-9]+'), false)),
+r AS (SELECT record_id, mrn, CASE WHEN regexp_full_match(t, '[mM][0-9]+') THEN 'M' || t[2:] END AS repaired_mrn FROM b)
+SELECT r.*, (SELECT count(DISTINCT record_id) FROM uncoded_allergies u WHERE u.mrn = r.repaired_mrn) AS known_entries
+FROM r"""

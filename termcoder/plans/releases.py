@@ -1,4 +1,4 @@
-"""Dictionary upkeep: what a new release changes, and how the code schemes map to each other."""
+"""Dictionary upkeep: what a release changes, codes as of a date, and how the code schemes map to each other."""
 
 from __future__ import annotations
 
@@ -9,11 +9,16 @@ from termcoder.operators.joins import broadcast_if_small
 from termcoder.operators.matching import explode_terms, key_dictionary
 from termcoder.plans import inputs
 from termcoder.plans.quality import active_dictionary
+from termcoder.session import materialize, work_path
+from termcoder.sources.sinks import bucket_of, read_back, read_touched, replace_partitions
 
 #: The two releases that are compared by default, by the time up to which they go.
 OLD_RELEASE = "2019-07-01T00:00:00Z"
 NEW_RELEASE = "2020-01-01T00:00:00Z"
 
+#: Partitions of a coded table, by concept.
+CONCEPT_BUCKETS = 256
+
 
 def release_at(dictionary: DataFrame, instant: str) -> DataFrame:
     """Distinct lowercased ``term, concept_id`` in force at ``instant``."""
@@ -21,6 +26,94 @@ def release_at(dictionary: DataFrame, instant: str) -> DataFrame:
     return key_dictionary(active_dictionary(known)).distinct()
 
 
+def mapping_intervals(dictionary: DataFrame) -> DataFrame:
+    """When each mapping was in force: lowercased ``term``, ``concept_id``, ``valid_from`` and ``valid_to`` (excluded).
+
+    Of versions issued at one instant all must be active. The last interval has no end.
+    """
+    versions = dictionary.where("term is not null and concept_id is not null").groupBy(
+        "term", "concept_id", "updated_at").agg(F.bool_and("active").alias("active"))
+    later = F.lead("updated_at").over(Window.partitionBy("term", "concept_id").orderBy("updated_at"))
+    return key_dictionary(versions.withColumns({"valid_from": F.col("updated_at"), "valid_to": later}).where("active"),
+                          keep=("valid_from", "valid_to"))
+
+
+def code_as_of_entry(patients: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``record_id, mrn, entered_at, concept_id`` by the mappings in force when each entry was made.
+
+    Copies of an entry and synonyms count once. Entries without a time have no codes.
+    """
+    intervals = broadcast_if_small(mapping_intervals(dictionary))
+    pieces = explode_terms(patients.where("entered_at is not null"), keep=("record_id", "entered_at"))
+    in_force = (F.col("valid_from") <= F.col("entered_at")) & (
+        F.col("valid_to").isNull() | (F.col("entered_at") < F.col("valid_to")))
+    return pieces.join(intervals, "term").where(in_force).select("record_id", "mrn", "entered_at", "concept_id").distinct()
+
+
+def code_allergies_as_of_entry_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's entries, each coded with the dictionary of its day."""
+    return code_as_of_entry(inputs.patients(spark, data_dir, ("record_id", "mrn", "allergies", "entered_at")),
+                            inputs.dictionary(spark, data_dir, ("term", "concept_id", "active", "updated_at")))
+
+
+def changed_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``term, concept_id, sides`` of the concepts whose terms differ; sides is 1 (old), 2 (new) or 3 (both)."""
+    pairs = (old.withColumn("side", F.lit(1)).unionByName(new.withColumn("side", F.lit(2)))
+             .groupBy("term", "concept_id").agg(F.sum("side").alias("sides")))
+    return pairs.join(pairs.where("sides < 3").select("concept_id").distinct(), "concept_id", "left_semi")
+
+
+def fill_coded_table(patients: DataFrame, release: DataFrame, instant: str, target: str,
+                     buckets: int = CONCEPT_BUCKETS) -> str:
+    """Code all entries under one release into a table that :func:`update_coded_table` can bring up to others."""
+    codes = explode_terms(patients, keep=("record_id",)).join(broadcast_if_small(release), "term").select(
+        "record_id", "mrn", "concept_id", F.lit(instant).cast("timestamp").alias("coded_under")).distinct()
+    return replace_partitions(codes.withColumn("_bucket", bucket_of(["concept_id"], buckets)), target, ["_bucket"],
+                              cluster=True)
+
+
+def update_coded_table(patients: DataFrame, old: DataFrame, new: DataFrame, instant: str, target: str,
+                       buckets: int = CONCEPT_BUCKETS) -> str:
+    """Bring ``target`` from the release ``old`` to ``new``, issued at ``instant``.
+
+    Entries are only matched with terms of concepts that the release changes, and
+    only the partitions of such concepts are rewritten. Codes that both releases give
+    stay as they are, so a second update changes nothing.
+    """
+    spark = patients.sparkSession
+    pairs = materialize(changed_pairs(old, new), "changed_pairs")
+    bucket = bucket_of(["concept_id"], buckets)
+    touched = pairs.select(bucket.alias("_bucket")).distinct()
+    if touched.isEmpty():
+        return target
+    changes = materialize(
+        explode_terms(patients, keep=("record_id",)).join(broadcast_if_small(pairs), "term")
+        .groupBy("record_id", "mrn", "concept_id").agg(F.bit_or("sides").alias("sides")).where("sides < 3"), "code_changes")
+    current = read_touched(target, touched, buckets).where("concept_id is not null")
+    key = ["record_id", "concept_id"]
+    kept = current.join(changes.where("sides = 1").select(*key), key, "left_anti")
+    added = changes.where("sides = 2").join(current.select(*key), key, "left_anti").select(
+        "record_id", "mrn", "concept_id", F.lit(instant).cast("timestamp").alias("coded_under"), bucket.alias("_bucket"))
+    # a row without a code replaces a partition whose codes are all retired
+    rows = kept.unionByName(added).unionByName(touched, allowMissingColumns=True)
+    return replace_partitions(materialize(rows, "recoded"), target, ["_bucket"], cluster=True)
+
+
+def read_coded_table(spark: SparkSession, target: str) -> DataFrame:
+    """``record_id, mrn, concept_id, coded_under`` of a table of :func:`fill_coded_table`."""
+    return read_back(spark, target).where("concept_id is not null").select(
+        "record_id", "mrn", "concept_id", "coded_under")
+
+
+def recode_for_dictionary_release_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's entries coded as of mid-2019, then brought up to the release of 2020."""
+    versions = inputs.dictionary(spark, data_dir, ("term", "concept_id", "active", "updated_at"))
+    patients = inputs.patients(spark, data_dir, ("record_id", "mrn", "allergies"))
+    old, new = release_at(versions, OLD_RELEASE), release_at(versions, NEW_RELEASE)
+    target = fill_coded_table(patients, old, OLD_RELEASE, work_path(spark, "coded_entries"))
+    return read_coded_table(spark, update_coded_table(patients, old, new, NEW_RELEASE, target))
+
+
 def release_impact(patients: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     """``mrn, concept_id, change``: coded allergies that only one release gives.
 
@@ -28,10 +121,7 @@ def release_impact(patients: DataFrame, old: DataFrame, new: DataFrame) -> DataF
     Patient rows are read once, and only matched with concepts whose terms
     differ between the releases.
     """
-    pairs = (old.withColumn("side", F.lit(1)).unionByName(new.withColumn("side", F.lit(2)))
-             .groupBy("term", "concept_id").agg(F.sum("side").alias("sides")))
-    changed = pairs.where("sides < 3").select("concept_id").distinct()
-    keyed = broadcast_if_small(pairs.join(changed, "concept_id", "left_semi"))
+    keyed = broadcast_if_small(changed_pairs(old, new))
     held = explode_terms(patients).join(keyed, "term").groupBy("mrn", "concept_id").agg(
         F.bit_or("sides").alias("sides"))
     return held.where("sides < 3").select(
@@ -83,3 +173,20 @@ x AS (SELECT r.concept_id AS rxnorm_id, s.concept_id AS snomed_id, count(*) AS s
       FROM k r JOIN k s USING (term) WHERE r.vocabulary = 'RXNORM' AND s.vocabulary = 'SNOMED' GROUP BY ALL)
 SELECT x.*, (SELECT count(*) FROM x y WHERE y.rxnorm_id = x.rxnorm_id OR y.snomed_id = x.snomed_id) = 1 AS one_to_one
 FROM x"""
+
+AS_OF_ENTRY_SQL = """WITH p AS (
+  SELECT DISTINCT record_id, mrn, entered_at, lower(unnest(string_split(allergies, ','))) AS term FROM uncoded_allergies
+  WHERE mrn IS NOT NULL AND allergies IS NOT NULL AND entered_at IS NOT NULL),
+d AS (SELECT term, concept_id, updated_at, bool_and(active) AS active FROM term_dictionary
+      WHERE term IS NOT NULL AND concept_id IS NOT NULL GROUP BY ALL),
+m AS (SELECT p.*, d.concept_id, arg_max(d.active, d.updated_at) AS active FROM p JOIN d ON lower(d.term) = p.term
+      AND d.updated_at <= p.entered_at GROUP BY p.record_id, p.mrn, p.entered_at, p.term, d.term, d.concept_id)
+SELECT DISTINCT record_id, mrn, entered_at, concept_id FROM m WHERE active"""
+
+_CODED_SQL = _HELD_SQL.replace("DISTINCT mrn", "DISTINCT record_id, mrn").replace("SELECT mrn", "SELECT record_id, mrn")
+
+RECODED_SQL = f"""WITH o AS ({_CODED_SQL.format('2019-07-01 00:00:00+00')}),
+n AS ({_CODED_SQL.format('2020-01-01 00:00:00+00')})
+SELECT n.*, CASE WHEN o.record_id IS NULL THEN TIMESTAMPTZ '2020-01-01 00:00:00+00'
+                 ELSE TIMESTAMPTZ '2019-07-01 00:00:00+00' END AS coded_under
+FROM n LEFT JOIN o USING (record_id, concept_id)"""

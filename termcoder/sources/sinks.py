@@ -1,8 +1,8 @@
 """Table sinks: append, per-run snapshots, partition replacement, atomic swap
 and keyed merge.
 
-Path-based tables are Parquet folders; names without '/' or ':' are catalog
-tables. Every writer leaves either the old or the new state visible:
+Path-based tables are folders, Parquet unless a format is given; names without
+'/' or ':' are catalog tables. Every writer leaves either the old or the new state visible:
 
 * :func:`write_snapshot` creates ``<base>_<run_ts>`` and fails, without
   writing, if it exists.
@@ -59,14 +59,15 @@ def has_rows_to_read(spark: SparkSession, target: str) -> bool:
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
     while files.hasNext():
-        if files.next().getPath().getName().endswith(".parquet"):
+        name = files.next().getPath().getName()
+        if not name.startswith(("_", ".")):
             return True
     return False
 
 
-def read_back(spark: SparkSession, target: str) -> DataFrame:
-    """Open a table written by one of these sinks."""
-    return spark.read.parquet(target) if _is_path(target) else spark.table(target)
+def read_back(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
+    """Open a table written by one of these sinks; ``fmt`` is the format of a path."""
+    return spark.read.format(fmt).load(target) if _is_path(target) else spark.table(target)
 
 
 def snapshot_name(base: str, run_ts: int | None = None) -> str:
@@ -77,7 +78,7 @@ def snapshot_name(base: str, run_ts: int | None = None) -> str:
     return f"{base}_{ts}"
 
 
-def write_snapshot(df: DataFrame, base: str, run_ts: int | None = None) -> str:
+def write_snapshot(df: DataFrame, base: str, run_ts: int | None = None, fmt: str = "parquet") -> str:
     """Write ``df`` to a new table ``<base>_<run_ts>`` and return its name.
 
     Fails with :class:`TableExistsError`, before any job runs, if the table
@@ -86,7 +87,7 @@ def write_snapshot(df: DataFrame, base: str, run_ts: int | None = None) -> str:
     target = snapshot_name(base, run_ts)
     if table_exists(df.sparkSession, target):
         raise TableExistsError(f"snapshot {target} already exists")
-    writer = df.write.mode("errorifexists").format("parquet")
+    writer = df.write.mode("errorifexists").format(fmt)
     if _is_path(target):
         writer.save(target)
     else:
@@ -94,9 +95,9 @@ def write_snapshot(df: DataFrame, base: str, run_ts: int | None = None) -> str:
     return target
 
 
-def append_table(df: DataFrame, target: str, partition_by: Sequence[str] = ()) -> str:
+def append_table(df: DataFrame, target: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> str:
     """Append rows to ``target``, creating it if absent."""
-    writer = df.write.mode("append").format("parquet")
+    writer = df.write.mode("append").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if _is_path(target):
