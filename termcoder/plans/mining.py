@@ -4,21 +4,24 @@ Each distinct record's concept set is built once (:func:`concept_sets`).
 Frequent itemsets of size 1 to 3 are then found level by level (Apriori):
 
 1. count single concepts and keep those with the minimum support;
-2. within each record, keep only frequent concepts and count the pairs of
-   them; keep the frequent pairs;
-3. within each record, extend each frequent pair (a, b) by a frequent pair
-   (a, c) and keep the triple when (b, c) is frequent too; count triples.
-
-Candidates are formed inside one record's set, so their number per record
-is bounded by that record's own list, and each level prunes the next.
-Counts are partial aggregates before the shuffle. Rules come from joining
+2. cut each record's set down to frequent concepts where it lies and count the
+   pairs; keep the frequent ones;
+3. count the triples of a record whose three pairs are all frequent.
+
+The support is a share of all sets, so the lists of frequent concepts and pairs
+do not grow with the number of records and can be sent to every task. Sets are
+never taken apart and regrouped: each level reads them once and shuffles only
+partial counts. Rules come from joining
 itemsets with the counts of their antecedents.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +35,8 @@ SUPPORT_SHARE = 0.001
 MIN_SUPPORT_FLOOR = 2
 MIN_CONFIDENCE = 0.3
 PAIR_MIN_ENTRIES = 2
+#: Triples that a task counts before it hands on their partial counts.
+TRIPLES_HELD = 500_000
 
 
 def concept_sets(patients: DataFrame, keyed: DataFrame) -> DataFrame:
@@ -74,38 +79,47 @@ def _restrict(sets: DataFrame, allowed: DataFrame) -> DataFrame:
     return regrouped.where(F.size("items") >= 2)
 
 
+def _triples(sets: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """Partial counts (``items, entries``) of the triples in ``sets`` whose three pairs are all in ``pairs``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        later, counts = defaultdict(set), Counter()
+        for a, b in pairs:
+            later[a].add(b)
+
+        def counted() -> pa.RecordBatch:
+            return pa.record_batch([pa.array([list(t) for t in counts], pa.list_(pa.string())),
+                                    pa.array(counts.values(), pa.int64())], names=["items", "entries"])
+
+        for batch in batches:
+            for items in batch.column(0).to_pylist():
+                present = set(items)
+                near = {a: later[a] & present for a in items if a in later}
+                counts.update((a, b, c) for a, after in near.items() for b in after if b in near for c in after & near[b])
+                if len(counts) > TRIPLES_HELD:
+                    yield counted()
+                    counts.clear()
+        yield counted()
+
+    return sets.select("items").mapInArrow(run, "items array<string>, entries bigint")
+
+
 def frequent_itemsets(sets: DataFrame, min_count: int) -> DataFrame:
     """``items, size, entries`` for itemsets of 1 to 3 concepts.
 
-    The levels that later steps read more than once (frequent singles, the
-    restricted sets and frequent pairs) are written once to the shared
-    checkpoint folder, so each is computed
-    once and its size is known before it is broadcast.
+    Frequent concepts and pairs are collected: with a support of one in a thousand
+    sets, there are at most a thousand times as many as an average set has.
     """
-    singles = materialize(
-        sets.select(F.explode("items").alias("item")).groupBy("item")
-        .agg(F.count(F.lit(1)).alias("entries")).where(F.col("entries") >= min_count),
-        "itemsets_singles")
-    l1 = singles.select(F.array("item").alias("items"), "entries")
-    kept = materialize(_restrict(sets, singles.select("item")), "itemsets_kept")
+    singles = sets.select(F.explode("items").alias("item")).groupBy("item").agg(
+        F.count(F.lit(1)).alias("entries")).where(F.col("entries") >= min_count).collect()
+    spark = sets.sparkSession
+    l1 = spark.createDataFrame([([r.item], r.entries) for r in singles], "items array<string>, entries bigint")
+    frequent = F.filter("items", lambda item: item.isin([r.item for r in singles]))
+    kept = materialize(sets.select(frequent.alias("items")).where(F.size("items") >= 2), "itemsets_kept")
     l2 = materialize(kept.select(F.explode(_pairs_of(F.col("items"))).alias("items"))
                      .groupBy("items").agg(F.count(F.lit(1)).alias("entries"))
                      .where(F.col("entries") >= min_count), "itemsets_pairs")
-    # Triples: within a record, join its frequent pairs (a, b) and (a, c) on
-    # the shared first item and keep those whose (b, c) is frequent there too.
-    # Work per record follows the pairs it actually has, not all triples.
-    rec_pairs = kept.select("record_id", F.explode(_pairs_of(F.col("items"))).alias("p")).select(
-        "record_id", F.col("p")[0].alias("a"), F.col("p")[1].alias("b"))
-    frequent_pairs = l2.select(F.col("items")[0].alias("a"), F.col("items")[1].alias("b"))
-    fp = materialize(rec_pairs.join(broadcast_if_small(frequent_pairs), ["a", "b"], "left_semi"),
-                     "itemsets_record_pairs")
-    ext = fp.select("record_id", "a", F.col("b").alias("c"))
-    cand = fp.join(ext, ["record_id", "a"]).where(F.col("b") < F.col("c"))
-    closing = fp.select("record_id", F.col("a").alias("b"), F.col("b").alias("c"))
-    cand = cand.join(closing, ["record_id", "b", "c"], "left_semi")
-    l3 = (cand.groupBy(F.array("a", "b", "c").alias("items"))
-          .agg(F.count(F.lit(1)).alias("entries"))
-          .where(F.col("entries") >= min_count))
+    l3 = (_triples(kept, [tuple(r["items"]) for r in l2.select("items").collect()])
+          .groupBy("items").agg(F.sum("entries").alias("entries")).where(F.col("entries") >= min_count))
     out = l1.unionByName(l2).unionByName(l3)
     return out.select("items", F.size("items").cast("int").alias("size"),
                       F.col("entries").cast("bigint").alias("entries"))
