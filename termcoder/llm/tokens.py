@@ -15,7 +15,8 @@ import tiktoken
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
 SPLIT_SPACES = SPLIT.removesuffix(r"\s+") + r"\s+(?!\S)|\s+"
 #: Unicode white space, in runs too long for a look-ahead, which keeps every character of a run on a stack.
-LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+LONG = 10_000
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG)
 #: Name of the tokenizer file that the jobs use by default.
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Ends every document.
@@ -53,7 +54,7 @@ def encode(text: str | None, path: str) -> np.ndarray:
     """
     plain, spaces = _encodings(path)
     text, at, ids = text or "", 0, []
-    for run in LONG_SPACE.finditer(text):
+    for run in LONG_SPACE.finditer(text) if len(text) >= LONG else ():
         # the last blank before a word belongs to the word
         alone = run.end() == len(text) or text.startswith(tuple(plain.special_tokens_set), run.end())
         end = run.end() if alone else run.end() - 1
@@ -61,5 +62,5 @@ def encode(text: str | None, path: str) -> np.ndarray:
         at = end
     rest = text[at:]
     encoding = spaces if re.search(r"\s\s", rest) else plain
-    ids += [encoding.encode(rest, allowed_special="all"), [END_ID]]
-    return np.concatenate([np.asarray(part, dtype="<u4") for part in ids])
+    ids.append([*encoding.encode(rest, allowed_special="all"), END_ID])
+    return np.concatenate([np.asarray(part, dtype="<u4") for part in ids]) if at else np.array(ids[0], dtype="<u4")
