@@ -72,13 +72,13 @@ def longest_only(spans: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
 
 
 def find_mentions(texts: DataFrame, terms: DataFrame, text_col: str, keep: Sequence[str] = (),
-                  terms_per_pass: int = TERMS_PER_PASS) -> DataFrame:
+                  terms_per_pass: int = TERMS_PER_PASS, *, nested: bool = False) -> DataFrame:
     """One row for each mention of a term: ``keep``, ``start`` (from 1, in code points) and ``term``.
 
     ``terms`` has one column of strings, compared exactly with the text. A mention's
     neighbours are missing or ASCII characters other than letters and digits. One
-    that lies inside a longer mention is left out. Null texts have none. ``terms``
-    is measured; more than ``terms_per_pass`` are looked for in several passes.
+    that lies inside a longer mention is left out unless ``nested``. Null texts have none.
+    ``terms`` is measured; more than ``terms_per_pass`` are looked for in several passes.
     """
     spark = texts.sparkSession
     terms = terms.toDF("term").where("term is not null").distinct()
@@ -87,6 +87,7 @@ def find_mentions(texts: DataFrame, terms: DataFrame, text_col: str, keep: Seque
     rows = texts.where(F.col(text_col).isNotNull()).select(
         *keep, F.col(text_col).alias("_text"), F.array().cast("array<struct<start:int,term:string>>").alias("_found"))
     schema = rows.schema
+    chosen_spans = (lambda spans: sorted(set(spans))) if nested else longest_only
 
     def search(part):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +96,7 @@ def find_mentions(texts: DataFrame, terms: DataFrame, text_col: str, keep: Seque
                 found = []
                 for text, known in zip(batch.column("_text").to_pylist(), batch.column("_found").to_pylist()):
                     spans = [(m["start"] - 1, m["start"] - 1 + len(m["term"])) for m in known]
-                    found.append([{"start": a + 1, "term": text[a:b]} for a, b in longest_only([*spans, *index.find(text)])])
+                    found.append([{"start": a + 1, "term": text[a:b]} for a, b in chosen_spans([*spans, *index.find(text)])])
                 yield pa.record_batch([*batch.columns[:-1], pa.array(found, batch.schema.field("_found").type)],
                                       names=batch.schema.names)
         return run
