@@ -1,11 +1,11 @@
 """Near-duplicate documents by SimHash fingerprints and multi-index hashing.
 
-A 64-bit fingerprint is cut into segments. For each segment the small Hamming
-ball around its value is enumerated while the other segments stay as they
-are, and every resulting code is an entry of one table. Two fingerprints
-differ in at most two bits exactly if they meet at an entry, so fetching the
-matches of an entry needs no list of candidates: at most 65 fingerprints can
-share one, however many documents are copies of each other.
+A 64-bit fingerprint is cut into segments, and a table lists the fingerprints by
+the value of each. Two fingerprints within the allowed distance are close in at
+least one segment, so the small Hamming ball around a segment's value leads to
+all that can match; their whole distance is then verified. Near copies of one
+document can crowd a table entry. Those are looked up by whole codes instead,
+where at most 65 fingerprints meet, however many documents are copies.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termcoder.llm.components import connected_components
@@ -21,7 +21,9 @@ from termcoder.llm.tables import free_name, read_table
 from termcoder.session import materialize
 
 BITS = 64
-SEGMENTS = 4
+SEGMENTS = 2
+#: Fingerprints that one table entry may list.
+ENTRY_SIZE = 64
 #: Seed of the shingle hash.
 SEED = 42
 #: Shingles hashed at a time, which bounds the memory of a very long text.
@@ -63,21 +65,50 @@ def add_fingerprints(docs: DataFrame, key: str, text: str, shingle_words: int =
     return rows.mapInArrow(run, f"`{key}` {rows.schema[0].dataType.simpleString()}, fingerprint bigint")
 
 
-def links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
+def _bit(n: int) -> Column:
+    return F.lit(np.uint64(1 << n).astype(np.int64).item())
+
+
+def _segment_values() -> list[Column]:
+    """The value of each segment, with a mark above its bits that tells segments apart."""
+    width = BITS // SEGMENTS
+    return [F.shiftrightunsigned("fingerprint", s * width).bitwiseAND(F.lit((1 << width) - 1)) + F.lit(s << width)
+            for s in range(SEGMENTS)]
+
+
+def links(prints: DataFrame, max_distance: int = 2, entry_size: int = ENTRY_SIZE) -> DataFrame:
     """``a, b``: pairs that connect all of ``prints.fingerprint`` (distinct) within ``max_distance`` bits.
 
-    An entry's fingerprints are linked to its smallest, not to each other.
-    The ball has radius 1, so distances up to 2 are supported.
+    Distances up to 2 are supported. Of two values that differ in a bit, only the one
+    that has it looks for the other, which halves the balls. Fingerprints that meet an
+    entry of more than ``entry_size`` are linked by :func:`_links_by_code`.
     """
     if not 0 <= max_distance <= 2:
         raise ValueError("max_distance must be 0, 1 or 2")
-    width = BITS // SEGMENTS
+    values = _segment_values()
+    balls = list(values)
+    if max_distance >= SEGMENTS:
+        balls += [F.when(v.bitwiseAND(_bit(n)) != 0, v.bitwiseXOR(_bit(n)))
+                  for v in values for n in range(BITS // SEGMENTS)]
+    table = prints.select(F.explode(F.array(*values)).alias("entry"), F.col("fingerprint").alias("b"))
+    probes = prints.select(F.explode(F.array(*balls)).alias("entry"), F.col("fingerprint").alias("a")).where(
+        "entry is not null")
+    crowded = materialize(table.groupBy("entry").agg(F.count(F.lit(1)).alias("n")).where(
+        F.col("n") > entry_size).select("entry"), "crowded_entries")
+    near = probes.join(table.join(crowded, "entry", "left_anti"), "entry").select("a", "b")
+    near = near.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance))
+    rest = materialize(probes.join(crowded, "entry", "left_semi").select(F.col("a").alias("fingerprint")).distinct(),
+                       "crowded_prints")
+    return near.unionByName(_links_by_code(rest, max_distance)).distinct()
+
+
+def _links_by_code(prints: DataFrame, max_distance: int) -> DataFrame:
+    """As :func:`links`, through all codes at distance 1 from a fingerprint.
+
+    The fingerprints that meet at a code are linked to the smallest, not to each other.
+    """
     own = F.col("fingerprint")
-    # by segment: the codes at distance 1 in that segment, with the other segments unchanged
-    balls = [own.bitwiseXOR(F.lit(np.uint64(1 << bit).astype(np.int64).item()))
-             for segment in range(SEGMENTS)
-             for bit in range(segment * width, (segment + 1) * width)]
-    table = prints.select("fingerprint", F.explode(F.array(own, *balls)).alias("entry"))
+    table = prints.select("fingerprint", F.explode(F.array(own, *(own.bitwiseXOR(_bit(n)) for n in range(BITS)))).alias("entry"))
     if max_distance < 2:
         # at distance 1 the smaller fingerprint's own code is an entry of the other
         table = table.withColumn("exact", own == F.col("entry"))
@@ -87,7 +118,7 @@ def links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
         met = table.groupBy("entry").agg(F.min("fingerprint").alias("a"), F.collect_set("fingerprint").alias("all"))
         pairs = met.where(F.size("all") > 1).select("a", F.explode("all").alias("b"))
     return pairs.select("a", "b").where("a != b").where(
-        F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance).distinct()
+        F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from termcoder.llm.quality import keep_quality, measure_quality
 from termcoder.llm.repeats import remove_repeated_passages, repeated_passages
-from termcoder.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates
+from termcoder.llm.components import connected_components
+from termcoder.llm.simhash import drop_near_duplicates, fingerprint, links, near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Clashing names: columns that the operators use themselves.
@@ -81,6 +82,36 @@ def test_near_duplicate_groups_match_brute_force(docs, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+@pytest.mark.parametrize("max_distance, entry_size", [(0, 64), (1, 64), (1, 2), (2, 64), (2, 5), (2, 1)])
+def test_links_connect_what_brute_force_connects(spark, max_distance, entry_size):
+    rng = random.Random(7)
+    prints = {0, 2 ** 64 - 1, 2 ** 63, 1 << 31, 1 << 32}
+    for size in (1, 3, 40, 150):
+        prints.add(code := rng.getrandbits(64))
+        for _ in range(size):
+            code ^= sum(1 << n for n in rng.sample(range(64), rng.randint(1, 3)))
+            prints.add(code)
+    signed = {p: p - (p >> 63 << 64) for p in prints}
+    root = {p: p for p in prints}
+
+    def top(p):
+        while root[p] != p:
+            p = root[p]
+        return p
+
+    for a, b in itertools.combinations(prints, 2):
+        if (a ^ b).bit_count() <= max_distance:
+            root[top(a)] = top(b)
+    groups = {}
+    for p in prints:
+        groups.setdefault(top(p), set()).add(signed[p])
+    frame = spark.createDataFrame([(p,) for p in signed.values()], "fingerprint bigint")
+    got = {}
+    for r in connected_components(links(frame, max_distance, entry_size)).collect():
+        got.setdefault(r.root, set()).add(r.node)
+    assert sorted(map(sorted, got.values())) == sorted(sorted(g) for g in groups.values() if len(g) > 1)
+
+
 def test_repeated_passages_match_brute_force(docs, texts):
     words = [list(WORD.finditer(t or "")) for t in texts]
     owners = {}
