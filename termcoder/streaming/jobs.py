@@ -1,8 +1,9 @@
 """Streaming jobs over arriving allergy rows and feed lines.
 
 Each job reads an append-only source (a folder of Parquet or text files)
-with Structured Streaming and writes to a file sink. The sink's commit log
-and the query's checkpoint folder together give exactly-once output: a
+with Structured Streaming and writes to a file sink, or to a folder for each
+micro-batch that a replay replaces. Together with the query's checkpoint
+folder, both give exactly-once output: a
 stopped query restarted with the same checkpoint resumes after the last
 committed batch, neither losing nor repeating rows. Static inputs (the
 dictionary) join each micro-batch; state lives in the state store, which
@@ -14,8 +15,8 @@ is checkpointed with the query.
 * :func:`start_first_seen_alerts`: alert once per (mrn, concept), keeping a
   seen flag per pair in state.
 * :func:`start_hourly_term_counts`: per-hour term counts in event time,
-  emitted once the watermark closes an hour; rows more than 48 hours late
-  go to a side output.
+  emitted when an hour closes, whatever order files land in; rows more than
+  48 hours late go to a side output.
 * :func:`start_feed_loader`: parse feed lines; accepted rows and rejects go
   to separate sinks.
 * :func:`start_merge_stream`: drive an idempotent keyed merge (current
@@ -24,22 +25,17 @@ is checkpointed with the query.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (BooleanType, LongType, StringType, StructField, StructType,
-                               TimestampType)
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from termcoder.functions.time import utc_hour
+from termcoder.functions.time import MICROS_PER_HOUR, utc_hour
 from termcoder.operators.joins import broadcast_if_small
 from termcoder.operators.matching import explode_terms, key_dictionary
 from termcoder.plans.feed import parse_feed
 from termcoder.plans.quality import LATE_AFTER_MICROS
+from termcoder.sources.sinks import has_rows_to_read
 
 
 def _schema(*fields) -> StructType:
@@ -51,9 +47,6 @@ PATIENT_SCHEMA = _schema(("record_id", LongType()), ("mrn", StringType()),
                          ("entered_at", TimestampType()), ("loaded_at", TimestampType()))
 LINE_SCHEMA = _schema(("value", StringType()))
 
-#: Allowed lateness of on-time rows in event time.
-LATE_DELAY = "48 hours"
-
 
 def read_stream(spark: SparkSession, source: str, schema: StructType, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -120,53 +113,39 @@ def start_dedup_records(spark: SparkSession, source: str, sink: str, checkpoint:
     return _write(dedup_stream(rows), sink, checkpoint, "dedup_records", available_now=available_now)
 
 
-ALERT_SCHEMA = _schema(("mrn", StringType()), ("concept_id", StringType()),
-                       ("first_loaded_at", TimestampType()), ("record_id", LongType()))
-SEEN_SCHEMA = _schema(("seen", BooleanType()))
-
+def _write_batches(df: DataFrame, sink: str, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
+    """Start writing each micro-batch to a folder of its own, which a replay of the batch replaces."""
+    def save(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
-def _first_seen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest row of a (mrn, concept) pair once, then remember it.
-
-    Rows of the pair in this micro-batch arrive in chunks; only the running
-    minimum of (loaded_at, record_id) is kept, so a pair with very many rows
-    needs constant memory. A pair already alerted is skipped.
-    """
-    if state.exists:
-        return
-    best = None
-    for chunk in batches:
-        if chunk.empty:
-            continue
-        loaded = chunk["loaded_at"].to_numpy()
-        ids = chunk["record_id"].to_numpy()
-        i = np.lexsort((ids, loaded))[0]
-        candidate = (loaded[i], int(ids[i]))
-        if best is None or candidate < best:
-            best = candidate
-    if best is None:
-        return
-    state.update((True,))
-    yield pd.DataFrame({"mrn": [key[0]], "concept_id": [key[1]],
-                        "first_loaded_at": [best[0]], "record_id": [best[1]]})
+    writer = (df.writeStream.outputMode("update").foreachBatch(save)
+              .option("checkpointLocation", checkpoint).queryName(name))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def first_seen_stream(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """One alert per (mrn, concept_id), the first time any row codes it."""
+    """``mrn, concept_id, first_loaded_at, record_id``, the first time any row codes the pair.
+
+    For output mode ``update``. The state store keeps one row for each pair. A pair
+    is new if all its rows came in the same micro-batch, whose time Spark logs
+    before it runs and uses again in a replay.
+    """
     keyed = broadcast_if_small(key_dictionary(dictionary))
-    terms = explode_terms(rows, keep=("record_id", "loaded_at"))
-    coded = terms.join(keyed, "term").select("mrn", "concept_id", "loaded_at", "record_id")
-    return coded.groupBy("mrn", "concept_id").applyInPandasWithState(
-        _first_seen, ALERT_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    terms = explode_terms(rows, keep=("record_id", "loaded_at")).withColumn("_batch_time", F.current_timestamp())
+    first = F.min(F.struct(F.col("loaded_at").isNull(), "loaded_at", "record_id"))
+    return terms.join(keyed, "term").groupBy("mrn", "concept_id").agg(
+        first.alias("_first"), F.min("_batch_time").alias("_from"), F.max("_batch_time").alias("_to")).where(
+        "_from = _to").select("mrn", "concept_id", F.col("_first.loaded_at").alias("first_loaded_at"),
+                              "_first.record_id")
 
 
 def start_first_seen_alerts(spark: SparkSession, source: str, dictionary: DataFrame, sink: str,
                             checkpoint: str, max_files_per_trigger: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
-    """Start alerting once per (mrn, concept) into a file sink."""
+    """Start alerting once per (mrn, concept) into a Parquet table with a folder for each micro-batch."""
     rows = read_stream(spark, source, PATIENT_SCHEMA, max_files_per_trigger=max_files_per_trigger)
-    return _write(first_seen_stream(rows, dictionary), sink, checkpoint, "first_seen_alerts",
-                  available_now=available_now)
+    return _write_batches(first_seen_stream(rows, dictionary), sink, checkpoint, "first_seen_alerts", available_now)
 
 
 def _is_late():
@@ -178,19 +157,75 @@ def _usable(rows: DataFrame) -> DataFrame:
                       & F.col("entered_at").isNotNull())
 
 
-def hourly_counts_stream(rows: DataFrame, landing_delay: str = LATE_DELAY) -> DataFrame:
-    """``window_start, term, pieces`` of on-time rows, final per hour.
+def on_time_entries(rows: DataFrame) -> DataFrame:
+    """On-time rows, exact copies once, however far apart the copies land."""
+    content = F.xxhash64("mrn", "allergies")
+    return _usable(rows).where(~_is_late()).withColumn("_content", content).dropDuplicates(
+        ["record_id", "entered_at", "_content"]).select("allergies", "mrn", "entered_at", "loaded_at")
+
 
-    ``landing_delay`` is how far behind the newest entry a row may land. Files that
-    land out of arrival order need more than the default, or rows are dropped.
+class HourlyCounts:
+    """Term counts by hour of entry, kept by micro-batches in three small tables.
+
+    ``sink`` gets an hour's counts when it closes: once a row has arrived so long
+    after the hour that no on-time row of it can still be loaded. ``state`` has the
+    counts of open hours after the last batch and the one before, so a replayed
+    batch starts from what it started from at first. A row whose file lands after
+    its hour has closed is not lost: its counts follow in ``sink`` as further rows
+    of the hour, and :meth:`closed` adds them up.
     """
-    on_time = _usable(rows).where(~_is_late())
-    deduped = on_time.withWatermark("entered_at", landing_delay).dropDuplicatesWithinWatermark(
-        ["record_id"])
-    terms = explode_terms(deduped, keep=("entered_at",))
-    counts = terms.groupBy(F.window("entered_at", "1 hour"), "term").agg(
-        F.count(F.lit(1)).alias("pieces"))
-    return counts.select(F.col("window.start").alias("window_start"), "term", "pieces")
+
+    COUNTS = "window_start timestamp, term string, pieces bigint"
+    #: The last finished batch and the newest arrival until then.
+    LAST = "batch_id bigint, arrived timestamp"
+
+    def __init__(self, spark: SparkSession, sink: str, state: str):
+        self.spark, self.sink, self.state = spark, sink, state
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Count the rows of a micro-batch (see :func:`on_time_entries`)."""
+        # the batch is computed once; all else starts from its counts
+        added = f"{self.state}/added"
+        terms = explode_terms(batch, keep=("entered_at", "loaded_at"))
+        (terms.groupBy(utc_hour("entered_at").alias("window_start"), "term")
+         .agg(F.count(F.lit(1)).alias("pieces"), F.max("loaded_at").alias("arrived"))
+         .write.mode("overwrite").parquet(added))
+        new = self.spark.read.schema(self.COUNTS + ", arrived timestamp").parquet(added)
+        counts, arrived = new.drop("arrived"), new.select("arrived")
+        if batch_id:
+            counts = counts.unionByName(self._read("open", batch_id - 1, self.COUNTS))
+            arrived = arrived.unionByName(self._read("last", batch_id - 1, self.LAST).select("arrived"))
+        newest = arrived.agg(F.unix_micros(F.max("arrived"))).first()[0] or 0
+        closed = F.unix_micros("window_start") + F.lit(MICROS_PER_HOUR + LATE_AFTER_MICROS) <= F.lit(newest)
+        total = counts.groupBy("window_start", "term").agg(F.sum("pieces").alias("pieces"))
+        total.where(closed).write.mode("overwrite").parquet(f"{self.sink}/batch_id={batch_id}")
+        self._write(total.where(~closed), "open", batch_id)
+        self._write(self.spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"),
+                                               F.timestamp_micros(F.lit(newest)).alias("arrived")), "last", batch_id)
+
+    def closed(self) -> DataFrame:
+        """``window_start, term, pieces`` of closed hours."""
+        return self._sum(self._emitted())
+
+    def all(self) -> DataFrame:
+        """``window_start, term, pieces`` of all finished batches, open hours included."""
+        last = max(self._read("last", slot, self.LAST).first().batch_id
+                   for slot in (0, 1) if has_rows_to_read(self.spark, f"{self.state}/last/{slot}"))
+        return self._sum(self._emitted().where(F.col("batch_id") <= last).drop("batch_id").unionByName(
+            self._read("open", last, self.COUNTS)))
+
+    def _emitted(self) -> DataFrame:
+        return self.spark.read.schema(self.COUNTS + ", batch_id bigint").parquet(self.sink)
+
+    @staticmethod
+    def _sum(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("window_start", "term").agg(F.sum("pieces").alias("pieces"))
+
+    def _read(self, table: str, batch_id: int, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.state}/{table}/{batch_id % 2}")
+
+    def _write(self, rows: DataFrame, table: str, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.state}/{table}/{batch_id % 2}")
 
 
 def late_rows_stream(rows: DataFrame) -> DataFrame:
@@ -200,36 +235,23 @@ def late_rows_stream(rows: DataFrame) -> DataFrame:
 
 def start_hourly_term_counts(spark: SparkSession, source: str, sink: str, late_sink: str,
                              checkpoint: str, max_files_per_trigger: int | None = None,
-                             available_now: bool = True,
-                             landing_delay: str = LATE_DELAY) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the count query and the late-rows query; returns both."""
+                             available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the count query and the late-rows query; returns both.
+
+    Read the counts with :func:`hourly_counts`.
+    """
     rows = read_stream(spark, source, PATIENT_SCHEMA, max_files_per_trigger=max_files_per_trigger)
-    counts = _write(hourly_counts_stream(rows, landing_delay), sink, checkpoint + "/counts", "hourly_term_counts",
-                    available_now=available_now)
+    writer = (on_time_entries(rows).writeStream.foreachBatch(hourly_counts(spark, sink, checkpoint).add)
+              .option("checkpointLocation", checkpoint + "/counts").queryName("hourly_term_counts"))
+    counts = (writer.trigger(availableNow=True) if available_now else writer).start()
     late = _write(late_rows_stream(rows), late_sink, checkpoint + "/late", "late_rows",
                   available_now=available_now)
     return counts, late
 
 
-def pending_hours(rows: DataFrame, emitted: DataFrame, watermark: str | None) -> DataFrame:
-    """Counts of the hours a finished stream has not closed yet.
-
-    When a bounded input has been fully read, hours ending after the final
-    watermark are still open in the state store. They are computed from the
-    source rows entered after ``watermark`` minus two hours, keeping only
-    hours absent from the sink, since each hour is emitted whole or not at
-    all.
-    """
-    usable = _usable(rows).where(~_is_late())
-    if watermark:
-        usable = usable.where(F.col("entered_at") >= F.lit(watermark).cast("timestamp")
-                              - F.expr("INTERVAL 2 HOURS"))
-    deduped = usable.dropDuplicates(["record_id"])
-    terms = explode_terms(deduped, keep=("entered_at",))
-    counts = terms.groupBy(utc_hour("entered_at").alias("window_start"), "term").agg(
-        F.count(F.lit(1)).alias("pieces"))
-    closed = emitted.select("window_start").distinct()
-    return counts.join(closed, "window_start", "left_anti")
+def hourly_counts(spark: SparkSession, sink: str, checkpoint: str) -> HourlyCounts:
+    """The tables that :func:`start_hourly_term_counts` keeps for these folders."""
+    return HourlyCounts(spark, sink, checkpoint + "/hours")
 
 
 def feed_streams(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -22,14 +22,6 @@ def _finish(*queries) -> None:
             raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
 
 
-def check_nothing_dropped(query) -> None:
-    """Fail if the watermark of a finished query dropped rows that landed out of order."""
-    dropped = sum(op.get("numRowsDroppedByWatermark", 0)
-                  for progress in query.recentProgress for op in progress["stateOperators"])
-    if dropped:
-        raise RuntimeError(f"{dropped} rows of {query.name} came behind the watermark; allow a longer landing delay")
-
-
 def stream_code_allergies_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code the patient table as a stream and read the sink back."""
     out = work_path(spark, "stream_coded")
@@ -57,22 +49,11 @@ def stream_first_seen_patient_concepts_from_dir(spark: SparkSession, data_dir: s
 
 
 def stream_hourly_term_counts_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly counts after the whole table has arrived.
-
-    The sink holds every hour the watermark has closed; the hours still open
-    at the end of the input are added from :func:`jobs.pending_hours`.
-    """
+    """Hourly counts after the whole table has arrived: those of closed hours and of hours still open."""
     out = work_path(spark, "stream_hourly")
-    source = table_path(data_dir, inputs.PATIENTS)
-    counts, late = jobs.start_hourly_term_counts(spark, source, out, out + "_late",
-                                                 out + "_checkpoint")
-    _finish(counts, late)
-    check_nothing_dropped(counts)
-    progress = counts.lastProgress or {}
-    watermark = (progress.get("eventTime") or {}).get("watermark")
-    emitted = spark.read.parquet(out).select("window_start", "term", "pieces")
-    rows = spark.read.schema(jobs.PATIENT_SCHEMA).parquet(source)
-    return emitted.unionByName(jobs.pending_hours(rows, emitted, watermark))
+    _finish(*jobs.start_hourly_term_counts(spark, table_path(data_dir, inputs.PATIENTS), out, out + "_late",
+                                           out + "_checkpoint"))
+    return jobs.hourly_counts(spark, out, out + "_checkpoint").all()
 
 
 def stream_load_allergy_feed_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from termcoder.operators.tokens import regex_exclude
 from termcoder.plans import coding, history
 from termcoder.sources.sinks import merge_by_key, read_back, replace_partitions
-from termcoder.streaming import runs
 
 DICTIONARY = [("aspirin", "1"), ("codeine", "2")]
 ENTRIES = "record_id bigint, mrn string, allergies string, entered_at string, loaded_at string"
@@ -113,12 +112,3 @@ def test_patterns_are_java_patterns(spark):
     assert [r.name for r in regex_exclude(names, [r"\p{L}"]).collect()] == ["1"]
     with pytest.raises(ValueError):
         regex_exclude(names, ["(?P<x>a)"])
-
-
-def test_rows_behind_the_watermark_are_reported():
-    class Query:
-        name = "counts"
-        recentProgress = [{"stateOperators": [{"numRowsDroppedByWatermark": 0}, {"numRowsDroppedByWatermark": 3}]}]
-
-    with pytest.raises(RuntimeError, match="3 rows"):
-        runs.check_nothing_dropped(Query())

@@ -92,3 +92,69 @@ def test_merge_stream_restart_matches_batch_merge(spark, small_dir, tmp_dir):
     want = rows(history.latest_per_mrn(history.candidate_rows(patients))
                 .select("mrn", "allergies", "entered_at", "record_id"))
     assert got == want
+
+
+def _entry_files(spark, tmp_dir, files):
+    """Write lists of ``(record_id, mrn, allergies, entered_at, loaded_at)``, one file for each; they land later."""
+    paths = []
+    for i, entries in enumerate(files):
+        path = os.path.join(tmp_dir, "staged", str(i))
+        frame = spark.createDataFrame(entries, "record_id long, mrn string, allergies string, entered string, loaded string")
+        frame.select("record_id", "mrn", "allergies", F.lit("a").alias("source_system"),
+                     F.col("entered").cast("timestamp").alias("entered_at"),
+                     F.col("loaded").cast("timestamp").alias("loaded_at")).coalesce(1).write.parquet(path)
+        paths.append(path)
+    return os.path.join(tmp_dir, "incoming"), paths
+
+
+def test_hourly_counts_of_files_out_of_order(spark, tmp_dir):
+    early, copy = (1, "a", "Rice,egg", "2020-01-01 10:05:00", "2020-01-01 11:00:00"), \
+        (2, "b", "egg", "2020-01-01 10:30:00", "2020-01-03 10:00:00")
+    src, paths = _entry_files(spark, tmp_dir, [
+        [early, early],
+        [(3, "c", "egg", "2020-02-01 00:00:00", "2020-02-01 00:00:00")],  # closes all hours before
+        [copy, early],  # lands a month after its hour, with a row that came before
+        [(4, "d", "egg", "2020-01-01 10:59:59", "2020-01-09 00:00:00"), copy],  # late
+    ])
+    sink, late, ckpt = (os.path.join(tmp_dir, name) for name in ("sink", "late", "ckpt"))
+    closed = []
+    for i in range(len(paths)):
+        _move_in(paths, src, i)
+        for query in jobs.start_hourly_term_counts(spark, src, sink, late, ckpt):
+            query.awaitTermination()
+        closed.append({(str(r.window_start), r.term): r.pieces
+                       for r in jobs.hourly_counts(spark, sink, ckpt).closed().collect()})
+    hour = "2020-01-01 10:00:00"
+    assert closed == [{}, {(hour, "rice"): 1, (hour, "egg"): 1}] + [{(hour, "rice"): 1, (hour, "egg"): 2}] * 2
+    everything = rows(jobs.hourly_counts(spark, sink, ckpt).all().selectExpr("string(window_start)", "term", "pieces"))
+    assert everything == Counter([(hour, "rice", 1), (hour, "egg", 2), ("2020-02-01 00:00:00", "egg", 1)])
+    assert [r.record_id for r in spark.read.parquet(late).collect()] == [4]
+
+
+def test_a_replayed_batch_leaves_hourly_counts_as_they_were(spark, tmp_dir):
+    _, paths = _entry_files(spark, tmp_dir, [
+        [(n, "a", "egg", f"2020-01-0{n} 10:00:00", f"2020-01-0{n} 10:00:00")] for n in (1, 4, 7)])
+    counts = jobs.HourlyCounts(spark, os.path.join(tmp_dir, "sink"), os.path.join(tmp_dir, "state"))
+    for batch_id, path in enumerate(paths):
+        for _ in range(2):
+            counts.add(spark.read.parquet(path), batch_id)
+    assert sorted(r.pieces for r in counts.all().collect()) == [1, 1, 1]
+    assert counts.closed().count() == 2
+
+
+def test_first_seen_alerts_across_restarts(spark, tmp_dir):
+    at = "2020-01-01 10:00:00"
+    src, paths = _entry_files(spark, tmp_dir, [
+        [(3, "a", "egg", at, "2020-01-02 00:00:00"), (2, "a", "eggs,egg", at, "2020-01-02 00:00:00"),
+         (1, "a", "egg", at, "2020-01-03 00:00:00"), (0, "a", "egg", at, None)],
+        [(4, "a", "egg", at, "2020-01-01 00:00:00"), (5, "b", "egg", at, "2020-01-04 00:00:00")],
+        [(6, "b", "egg", at, "2020-01-05 00:00:00"), (7, "b", "rice", at, "2020-01-05 00:00:00")],
+    ])
+    dictionary = spark.createDataFrame([("Egg", "1"), ("eggs", "1"), ("rice", "2")], "term string, concept_id string")
+    sink, ckpt = os.path.join(tmp_dir, "sink"), os.path.join(tmp_dir, "ckpt")
+    for i in range(len(paths)):
+        _move_in(paths, src, i)
+        jobs.start_first_seen_alerts(spark, src, dictionary, sink, ckpt).awaitTermination()
+    got = rows(spark.read.parquet(sink).selectExpr("mrn", "concept_id", "string(first_loaded_at)", "record_id"))
+    assert got == Counter([("a", "1", "2020-01-02 00:00:00", 2), ("b", "1", "2020-01-04 00:00:00", 5),
+                           ("b", "2", "2020-01-05 00:00:00", 7)])
