@@ -10,7 +10,7 @@ from termcoder.operators.matching import explode_terms, key_dictionary
 from termcoder.plans import inputs
 from termcoder.plans.quality import active_dictionary
 from termcoder.session import materialize, work_path
-from termcoder.sources.sinks import bucket_of, read_back, read_touched, replace_partitions
+from termcoder.sources.sinks import bucket_of, read_back, read_touched, replace_partitions, rewrite_partitions
 
 #: The two releases that are compared by default, by the time up to which they go.
 OLD_RELEASE = "2019-07-01T00:00:00Z"
@@ -96,7 +96,7 @@ def update_coded_table(patients: DataFrame, old: DataFrame, new: DataFrame, inst
         "record_id", "mrn", "concept_id", F.lit(instant).cast("timestamp").alias("coded_under"), bucket.alias("_bucket"))
     # a row without a code replaces a partition whose codes are all retired
     rows = kept.unionByName(added).unionByName(touched, allowMissingColumns=True)
-    return replace_partitions(materialize(rows, "recoded"), target, ["_bucket"], cluster=True)
+    return rewrite_partitions(rows, target, ["_bucket"])
 
 
 def read_coded_table(spark: SparkSession, target: str) -> DataFrame:

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC timestamps, adaptive execution with
 #: skew splitting, and no web UI.
@@ -83,3 +85,19 @@ def materialize(df, label: str):
     path = work_path(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def staged(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for rows that are only needed inside a ``with`` block.
+
+    The copy, a new folder of this call's own, is deleted at the end of the block.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, label)
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -25,7 +25,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termcoder.session import materialize
+from termcoder.session import staged
+
+#: Rows of the first batch for each bucket of a new merge table, and the bounds of their number:
+#: few enough folders for a catalog, and enough for a table that starts small.
+ROWS_PER_BUCKET, FEWEST_BUCKETS, MOST_BUCKETS = 20_000, 64, 10_000
 
 
 class TableExistsError(RuntimeError):
@@ -133,6 +137,12 @@ def replace_partitions(df: DataFrame, target: str, partition_by: Sequence[str],
     return target
 
 
+def rewrite_partitions(df: DataFrame, target: str, partition_by: Sequence[str]) -> str:
+    """:func:`replace_partitions` for rows that are read from ``target`` itself: they are staged first."""
+    with staged(df, "rewritten") as rows:
+        return replace_partitions(rows, target, partition_by, cluster=True)
+
+
 def replace_atomically(df: DataFrame, root: str, view_name: str) -> str:
     """Publish ``df`` as the new content of ``view_name`` in one step.
 
@@ -161,6 +171,21 @@ def bucket_of(key_cols: Sequence[str], buckets: int) -> Column:
                     F.lit(f"_of_{buckets}"))
 
 
+def buckets_for(target: str, batch: DataFrame, buckets: int | None = None) -> int:
+    """The number of buckets as given, or that of the table, or for a new table one that suits its first batch.
+
+    A merge rewrites whole buckets, so a large table needs many: a batch of a few
+    hundred keys then rewrites a few percent of it at most.
+    """
+    if buckets:
+        return buckets
+    spark = batch.sparkSession
+    stored = read_back(spark, target).select("_bucket").first() if has_rows_to_read(spark, target) else None
+    if stored:
+        return int(str(stored[0]).rsplit("_", 1)[1])
+    return min(MOST_BUCKETS, max(FEWEST_BUCKETS, -(-batch.count() // ROWS_PER_BUCKET)))
+
+
 def read_touched(target: str, batch: DataFrame, buckets: int) -> DataFrame:
     """Rows of the merge table ``target`` in the buckets that ``batch`` has (both in ``_bucket``).
 
@@ -177,7 +202,7 @@ def read_touched(target: str, batch: DataFrame, buckets: int) -> DataFrame:
 
 
 def merge_by_key(batch: DataFrame, target: str, key_cols: Sequence[str],
-                 combine, buckets: int = 64) -> str:
+                 combine, buckets: int | None = None) -> str:
     """Merge a batch into a table keyed by ``key_cols``, one row per key.
 
     ``combine(rows)`` reduces a DataFrame holding old and new rows of the
@@ -185,22 +210,18 @@ def merge_by_key(batch: DataFrame, target: str, key_cols: Sequence[str],
     of row order (for example a ``max`` over a version struct), so replaying
     a batch changes nothing. The table is partitioned by a hash bucket of
     the key and only the buckets present in the batch are rewritten, so the
-    cost of a merge follows the batch, not the table. The combined rows are
-    written once to a staging folder under the shared checkpoint folder before
-    the write whenever they were read from the table being replaced, which
-    cuts their lineage to those files.
+    cost of a merge follows the batch, not the table; :func:`buckets_for` says
+    how many there are.
     """
     spark = batch.sparkSession
-    staged = batch.withColumn("_bucket", bucket_of(key_cols, buckets))
+    buckets = buckets_for(target, batch, buckets)
+    new = batch.withColumn("_bucket", bucket_of(key_cols, buckets))
     exists = has_rows_to_read(spark, target)
     if exists:
-        old = read_touched(target, staged, buckets)
-        rows = old.unionByName(staged.select(*old.columns))
+        old = read_touched(target, new, buckets)
+        rows = old.unionByName(new.select(*old.columns))
     else:
-        rows = staged
+        rows = new
     merged = combine(rows.drop("_bucket")).withColumn("_bucket", bucket_of(key_cols, buckets))
-    if exists:
-        # The merged rows read the buckets they replace: stage them first.
-        merged = materialize(merged, "merge_stage")
-    replace_partitions(merged, target, ["_bucket"], cluster=True)
-    return target
+    return (rewrite_partitions(merged, target, ["_bucket"]) if exists
+            else replace_partitions(merged, target, ["_bucket"], cluster=True))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from termcoder.operators.tokens import regex_exclude
 from termcoder.plans import coding, history
+from termcoder.session import checkpoint_root
+from termcoder.sources import sinks
 from termcoder.sources.sinks import merge_by_key, read_back, replace_partitions
 
 DICTIONARY = [("aspirin", "1"), ("codeine", "2")]
@@ -88,6 +90,24 @@ def test_merge_after_an_empty_batch_reads_only_touched_buckets(spark, tmp_dir):
         merge_by_key(rows, target, ["k"], _largest, buckets=8)
 
 
+def test_a_small_batch_rewrites_a_small_part_of_a_large_table(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_BUCKET", 2)
+    target, work = os.path.join(tmp_dir, "merged"), os.path.join(checkpoint_root(spark).removeprefix("file:"), "work")
+
+    def files():
+        return {os.path.join(folder, name) for folder, _, names in os.walk(target)
+                for name in names if name.endswith(".parquet")}
+
+    merge_by_key(spark.range(200).selectExpr("'k' || id as k", "int(id) as v"), target, ["k"], _largest)
+    before, copies = files(), set(os.listdir(work)) if os.path.isdir(work) else set()
+    assert len(before) > 70
+    merge_by_key(spark.createDataFrame([("k1", 999), ("k2", 0)], "k string, v int"), target, ["k"], _largest)
+    assert len(before - files()) <= 2
+    assert set(os.listdir(work)) == copies  # staged rows are deleted
+    got = {r.k: r.v for r in read_back(spark, target).collect()}
+    assert got == {f"k{i}": i for i in range(200)} | {"k1": 999}
+
+
 def test_history_starts_with_a_batch_without_usable_rows(spark, tmp_dir):
     at = "2019-05-01 10:00:00"
     for i, merge in enumerate((history.merge_current_lists, history.merge_versions)):
