@@ -23,7 +23,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from termcoder.llm.tables import free_name, read_table, running_totals
 from termcoder.session import materialize
 
-BLOCK_BYTES = 1 << 16
+#: Smallest size of a block, and the most blocks of that size or more that a mix is cut into.
+BLOCK_BYTES, MOST_BLOCKS = 1 << 16, 1 << 24
 
 
 def schedule(blocks: Sequence[int], weights: Sequence[float]) -> Iterator[tuple[int, int]]:
@@ -84,7 +85,7 @@ def _slots(totals: DataFrame, weights: Mapping | None, block_bytes: int) -> Data
 
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
-                weights: Mapping | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                weights: Mapping | None = None, block_bytes: int | None = None) -> DataFrame:
     """``key, source, size, block, slot, place`` for every row of ``docs``.
 
     Read in the order of ``slot`` and then ``place``, the rows follow the target
@@ -92,11 +93,15 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", te
     and the overhang of one document, for as long as a source lasts; none is
     repeated or dropped. A null source is a source of its own; a source without a
     weight gets the smallest one given. ``key`` must be unique and not null. One
-    task puts the blocks in order; it reads one row for each source.
+    task puts the blocks in order; it reads one row for each source. Its work is
+    bounded, since blocks grow with the input: by default they have 64 KiB or a
+    sixteen-millionth of all bytes, about 6 MB of 100 TB.
     """
     size = (F.coalesce(F.octet_length(F.col(text).cast("string")), F.lit(0)) + F.lit(1)).cast("bigint")
     rows = materialize(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), size.alias("size")),
                        "mix_rows")
+    if block_bytes is None:
+        block_bytes = max(BLOCK_BYTES, -(-(rows.agg(F.sum("size")).first()[0] or 0) // MOST_BLOCKS))
     slots = _slots(rows.groupBy("source").agg(F.sum("size").alias("total")), weights, block_bytes)
     numbered = running_totals(rows, "source", "key", "size", "place", "before").withColumn(
         "block", F.floor(F.col("before") / block_bytes))
