@@ -15,6 +15,11 @@ that share a key are candidates; every pair within distance ``k`` is among
 them, and Spark's ``levenshtein`` (over code points, with a threshold)
 verifies each. The key join is an equi-join, so no pair of unrelated terms
 is ever formed.
+
+Short terms would have segments of one or two letters, which much of the
+dictionary shares. They are found by deletion instead: two terms within
+distance ``k`` become equal when each loses at most ``k`` of its letters, so
+the keys are all strings that are left after such losses.
 """
 
 from __future__ import annotations
@@ -44,6 +49,19 @@ def _segment(m: Column, i: Column, k: int) -> tuple[Column, Column]:
     return start, length
 
 
+def _after_deletions(term: Column, k: int) -> Column:
+    """All distinct strings left of ``term`` after the loss of up to ``k`` code points."""
+    def lose_one(text: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))),
+                           lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
+
+    found = left = F.array(term)
+    for _ in range(k):
+        left = F.array_distinct(F.flatten(F.transform(left, lose_one)))
+        found = F.concat(found, left)
+    return F.array_distinct(found)
+
+
 def candidate_pairs(queries: DataFrame, targets: DataFrame, k: int = MAX_DISTANCE,
                     min_length: int = MIN_TERM_LENGTH) -> DataFrame:
     """Distinct ``(term, dict_term)`` pairs that may lie within distance ``k``.
@@ -52,15 +70,24 @@ def candidate_pairs(queries: DataFrame, targets: DataFrame, k: int = MAX_DISTANC
     ``targets`` has ``dict_term``.
     """
     segs = F.sequence(F.lit(0), F.lit(k))
-    q = queries.select("term", F.length("term").alias("m"), F.explode(segs).alias("i"))
-    q_start, q_len = _segment(F.col("m"), F.col("i"), k)
-    q = q.select("term", "m", "i", F.substring("term", q_start + 1, q_len).alias("key"))
-
-    t = targets.select("dict_term", F.length("dict_term").alias("l")).where(
-        F.col("l") >= min_length - k)
-    t = t.select("dict_term", "l",
-                 F.explode(F.sequence(F.greatest(F.col("l") - k, F.lit(min_length)),
-                                      F.col("l") + k)).alias("m"))
+    long_from = max(min_length, 3 * (k + 1))  # from here on, every segment has three letters or more
+
+    def segment_key(i: Column) -> Column:
+        start, length = _segment(F.length("term"), i, k)
+        return F.struct(F.length("term").alias("m"), i.alias("i"), F.substring("term", start + 1, length).alias("key"))
+
+    def deletion_key(text: Column) -> Column:
+        return F.struct(F.lit(0).alias("m"), F.lit(0).alias("i"), text.alias("key"))
+
+    q = queries.select("term", F.inline(
+        F.when(F.length("term") < long_from, F.transform(_after_deletions(F.col("term"), k), deletion_key))
+        .otherwise(F.transform(segs, segment_key))))
+
+    targets = targets.select("dict_term", F.length("dict_term").alias("l")).where(F.col("l") >= min_length - k)
+    short = targets.where(F.col("l") < long_from + k).select("dict_term", F.inline(
+        F.transform(_after_deletions(F.col("dict_term"), k), deletion_key)))
+    t = targets.where(F.col("l") >= long_from - k).select(
+        "dict_term", "l", F.explode(F.sequence(F.greatest(F.col("l") - k, F.lit(long_from)), F.col("l") + k)).alias("m"))
     t = t.select("dict_term", "l", "m", F.explode(segs).alias("i"))
     t_start, t_len = _segment(F.col("m"), F.col("i"), k)
     t = t.select("dict_term", "l", "m", "i", t_start.alias("_s"), t_len.alias("_n"),
@@ -72,7 +99,7 @@ def candidate_pairs(queries: DataFrame, targets: DataFrame, k: int = MAX_DISTANC
     t = (t.where(shift_ok & (pos >= 0) & (pos + F.col("_n") <= F.col("l")))
          .select("dict_term", "m", "i", F.substring("dict_term", pos + 1, F.col("_n")).alias("key"))
          .distinct())
-    return q.join(t, ["m", "i", "key"]).select("term", "dict_term").distinct()
+    return q.join(t.unionByName(short), ["m", "i", "key"]).select("term", "dict_term").distinct()
 
 
 def nearest_terms(queries: DataFrame, targets: DataFrame, k: int = MAX_DISTANCE,

@@ -3,6 +3,7 @@ matches against brute force."""
 
 import math
 import os
+import random
 from collections import Counter, defaultdict
 
 import duckdb
@@ -141,6 +142,22 @@ def test_fuzzy_matches_equal_brute_force(spark, small_dir):
     assert got == want
 
 
+@pytest.mark.parametrize("k", [1, 2])
+def test_candidates_hold_all_near_terms_and_few_others(spark, k):
+    rng = random.Random(k)
+    terms = sorted({"".join(rng.choices("abcdefgé😀", k=rng.randint(1, 12))) for _ in range(400)} | {"abab", "aaaa", "aaaaaaaa"})
+    # near spellings, made up here: one or two letters of a term lost, added or replaced
+    asked = {t[:i] + rng.choice(["", "x", "ab"]) + t[i + 1:] for t in terms for i in (0, len(t) // 2, len(t) - 1)}
+    asked = sorted(t for t in asked if len(t) >= 4)
+    got = {tuple(r) for r in fuzzy.candidate_pairs(
+        spark.createDataFrame([(t,) for t in asked], "term string"),
+        spark.createDataFrame([(t,) for t in terms], "dict_term string"), k).collect()}
+    near = {(a, b) for a in asked for b in terms if abs(len(a) - len(b)) <= k and levenshtein(a, b) <= k}
+    assert near <= got
+    short = [(a, b) for a, b in got if len(a) <= 5]
+    assert len(short) <= 0.15 * sum(len(a) <= 5 for a in asked) * len(terms)
+
+
 def test_review_queue_combines_its_parts(spark, small_dir):
     from termcoder.plans import inputs, lexicon, reports
 
