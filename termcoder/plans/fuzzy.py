@@ -99,7 +99,8 @@ def candidate_pairs(queries: DataFrame, targets: DataFrame, k: int = MAX_DISTANC
     t = (t.where(shift_ok & (pos >= 0) & (pos + F.col("_n") <= F.col("l")))
          .select("dict_term", "m", "i", F.substring("dict_term", pos + 1, F.col("_n")).alias("key"))
          .distinct())
-    return q.join(t.unionByName(short), ["m", "i", "key"]).select("term", "dict_term").distinct()
+    # a small table of terms has very many keys, so neither side is sent to every task
+    return q.hint("merge").join(t.unionByName(short), ["m", "i", "key"]).select("term", "dict_term").distinct()
 
 
 def nearest_terms(queries: DataFrame, targets: DataFrame, k: int = MAX_DISTANCE,

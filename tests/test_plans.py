@@ -4,7 +4,7 @@ partial aggregation and no Python evaluation in the coding path."""
 import os
 
 from termcoder.operators.ordering import seeded_shuffle
-from termcoder.plans import approx, coding
+from termcoder.plans import approx, coding, fuzzy
 from termcoder.sources.tables import scan_records, table_path
 
 
@@ -97,3 +97,11 @@ def test_measure_counts_nested_columns(spark):
 
     assert not hinted(broadcast_if_small(df, max_bytes=100))
     assert hinted(broadcast_if_small(df, max_bytes=10_000))
+
+
+def test_spelling_keys_are_never_broadcast(spark):
+    """A term has up to hundreds of keys, so even a table small enough for automatic broadcasts has too many."""
+    terms = spark.range(100).selectExpr("concat('term', id) as term")
+    pairs = fuzzy.candidate_pairs(terms, terms.withColumnRenamed("term", "dict_term"))
+    assert pairs.where("term = dict_term").count() == 100
+    assert "Broadcast" not in plan_of(pairs)
