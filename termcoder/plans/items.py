@@ -21,6 +21,10 @@ from termcoder.plans.lexicon import lexicon_variant_map
 from termcoder.session import materialize, work_path
 from termcoder.sources.sinks import read_back, write_snapshot
 
+#: Terms and their lists of concepts are sent to every task up to this size. In memory they
+#: take several times as much.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
 
 def substance(piece: str) -> Column:
     """The trimmed piece, without what it has from its last parenthesis on if it ends with one."""
@@ -41,8 +45,7 @@ def code_substances(substances: DataFrame, keyed: DataFrame, variants: DataFrame
     :func:`termcoder.plans.lexicon.lexicon_variant_map`. A substance with
     several nearest terms has none.
     """
-    terms = materialize(_concepts(keyed, "term"), "term_concepts")
-    known = broadcast_if_small(terms)
+    known = materialize(_concepts(keyed, "term"), "term_concepts")
     drugs = variants.select(trim_ws("variant").alias("substance"), trim_ws("drug_name").alias("term"))
     by_variant = _concepts(drugs.join(known, "term").select("substance", F.explode("concept_ids").alias("concept_id")),
                            "substance")
@@ -54,7 +57,7 @@ def code_substances(substances: DataFrame, keyed: DataFrame, variants: DataFrame
             F.col("lexicon").isNotNull(), "lexicon").alias("method"), F.coalesce("cleaned", "lexicon").alias("concept_ids")),
         "coded_substances")
     rest = found.where("method is null").select(F.col("substance").alias("term")).where(F.length("term") >= MIN_TERM_LENGTH)
-    near = (nearest_terms(rest, terms.select(F.col("term").alias("dict_term")), MAX_DISTANCE)
+    near = (nearest_terms(rest, known.select(F.col("term").alias("dict_term")), MAX_DISTANCE)
             .groupBy("term").agg(F.min("dict_term").alias("nearest"), F.count(F.lit(1)).alias("ties")).where("ties = 1"))
     nearest = near.select(F.col("term").alias("substance"), F.col("nearest").alias("term")).join(known, "term").select(
         "substance", F.lit("nearest").alias("method"), "concept_ids")
@@ -68,7 +71,7 @@ def code_items(patients: DataFrame, dictionary: DataFrame, lines: DataFrame) ->
     first that finds terms. Copies of an entry count once; entries with a null
     ``mrn`` or list have no items.
     """
-    exact = broadcast_if_small(_concepts(key_dictionary(dictionary), "term"))
+    exact = broadcast_if_small(_concepts(key_dictionary(dictionary), "term"), max_bytes=MAX_BROADCAST_BYTES)
     entries = patients.select("record_id", "mrn", "allergies").distinct()
     pieces = explode_terms(entries, keep=("record_id",), with_position=True).join(exact, "term", "left").select(
         "record_id", "mrn", (F.col("piece_pos") + 1).alias("position"), "concept_ids",
@@ -76,7 +79,8 @@ def code_items(patients: DataFrame, dictionary: DataFrame, lines: DataFrame) ->
     pieces = materialize(pieces, "allergy_items")
     coded = code_substances(pieces.where("substance is not null").select("substance").distinct(),
                             key_dictionary(dictionary, trim=True), lexicon_variant_map(lines))
-    coded = broadcast_if_small(materialize(coded, "item_codes").withColumnRenamed("concept_ids", "found"))
+    coded = broadcast_if_small(materialize(coded, "item_codes").withColumnRenamed("concept_ids", "found"),
+                               max_bytes=MAX_BROADCAST_BYTES)
     return pieces.join(coded, "substance", "left").select(
         "record_id", "mrn", "position",
         F.when(F.col("concept_ids").isNotNull(), "exact").otherwise(F.coalesce("method", F.lit("none"))).alias("method"),

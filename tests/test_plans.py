@@ -4,7 +4,7 @@ partial aggregation and no Python evaluation in the coding path."""
 import os
 
 from termcoder.operators.ordering import seeded_shuffle
-from termcoder.plans import approx, coding, fuzzy
+from termcoder.plans import approx, coding, fuzzy, items
 from termcoder.sources.tables import scan_records, table_path
 
 
@@ -105,3 +105,20 @@ def test_spelling_keys_are_never_broadcast(spark):
     pairs = fuzzy.candidate_pairs(terms, terms.withColumnRenamed("term", "dict_term"))
     assert pairs.where("term = dict_term").count() == 100
     assert "Broadcast" not in plan_of(pairs)
+
+
+def test_large_dictionary_is_not_broadcast_to_code_items(spark, monkeypatch):
+    monkeypatch.setattr(items, "MAX_BROADCAST_BYTES", 0)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        dictionary = spark.range(100).selectExpr("concat('drug', id) as term", "string(id) as concept_id")
+        patients = spark.createDataFrame([(1, "M1", "drug7,Drug8 (rash),drrug99,xyz")],
+                                         "record_id bigint, mrn string, allergies string")
+        lines = spark.createDataFrame([], "value string")
+        coded = items.code_items(patients, dictionary, lines)
+        assert "Broadcast" not in plan_of(coded)
+        assert sorted((r.position, r.method, *r.concept_ids) for r in coded.collect()) == [
+            (1, "exact", "7"), (2, "cleaned", "8"), (3, "nearest", "99"), (4, "none")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
