@@ -13,6 +13,10 @@ do not grow with the number of records and can be sent to every task. Sets are
 never taken apart and regrouped: each level reads them once and shuffles only
 partial counts. Rules come from joining
 itemsets with the counts of their antecedents.
+
+A drug class is a term of very many concepts, most of which have no other. Concepts
+with the same terms are always coded together, so one stands for all of them
+(:func:`concept_groups`) until the counts are known (:func:`choose_members`).
 """
 
 from __future__ import annotations
@@ -22,10 +26,11 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termcoder.operators.joins import broadcast_if_small
+from termcoder.operators.matching import key_dictionary
 from termcoder.plans import inputs
 from termcoder.plans.reports import record_concepts
 from termcoder.session import materialize
@@ -37,6 +42,14 @@ MIN_CONFIDENCE = 0.3
 PAIR_MIN_ENTRIES = 2
 #: Triples that a task counts before it hands on their partial counts.
 TRIPLES_HELD = 500_000
+#: Sets of partners that a task keeps before it forms their triples.
+PARTNERS_HELD = 100_000
+
+
+def concept_groups(keyed: DataFrame) -> DataFrame:
+    """``terms, concept_id, leader``: concepts with the same terms, led by the smallest of them."""
+    terms = keyed.groupBy("concept_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    return terms.select("terms", "concept_id", F.min("concept_id").over(Window.partitionBy("terms")).alias("leader"))
 
 
 def concept_sets(patients: DataFrame, keyed: DataFrame) -> DataFrame:
@@ -80,27 +93,42 @@ def _restrict(sets: DataFrame, allowed: DataFrame) -> DataFrame:
 
 
 def _triples(sets: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """Partial counts (``items, entries``) of the triples in ``sets`` whose three pairs are all in ``pairs``."""
+    """Partial counts (``items, entries``) of the triples in ``sets`` whose three pairs are all in ``pairs``.
+
+    Most sets repeat what a first item is paired with, so this is counted first.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        later, counts = defaultdict(set), Counter()
+        later, partners = defaultdict(frozenset), Counter()
         for a, b in pairs:
-            later[a].add(b)
+            later[a] |= {b}
 
-        def counted() -> pa.RecordBatch:
+        def batch_of(counts: Counter) -> pa.RecordBatch:
             return pa.record_batch([pa.array([list(t) for t in counts], pa.list_(pa.string())),
                                     pa.array(counts.values(), pa.int64())], names=["items", "entries"])
 
-        for batch in batches:
-            for items in batch.column(0).to_pylist():
-                present = set(items)
-                near = {a: later[a] & present for a in items if a in later}
-                counts.update((a, b, c) for a, after in near.items() for b in after if b in near for c in after & near[b])
+        def counted() -> Iterator[pa.RecordBatch]:
+            counts = Counter()
+            for (a, after), n in partners.items():
+                for b in after:
+                    for c in after & later.get(b, frozenset()):
+                        counts[a, b, c] += n
                 if len(counts) > TRIPLES_HELD:
-                    yield counted()
+                    yield batch_of(counts)
                     counts.clear()
-        yield counted()
+            yield batch_of(counts)
+
+        for batch in batches:
+            for items, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                for a in items:
+                    after = later[a].intersection(items) if a in later else ()
+                    if len(after) > 1:
+                        partners[a, after] += n
+                if len(partners) > PARTNERS_HELD:
+                    yield from counted()
+                    partners.clear()
+        yield from counted()
 
-    return sets.select("items").mapInArrow(run, "items array<string>, entries bigint")
+    return sets.select("items", "entries").mapInArrow(run, "items array<string>, entries bigint")
 
 
 def frequent_itemsets(sets: DataFrame, min_count: int) -> DataFrame:
@@ -114,9 +142,11 @@ def frequent_itemsets(sets: DataFrame, min_count: int) -> DataFrame:
     spark = sets.sparkSession
     l1 = spark.createDataFrame([([r.item], r.entries) for r in singles], "items array<string>, entries bigint")
     frequent = F.filter("items", lambda item: item.isin([r.item for r in singles]))
-    kept = materialize(sets.select(frequent.alias("items")).where(F.size("items") >= 2), "itemsets_kept")
-    l2 = materialize(kept.select(F.explode(_pairs_of(F.col("items"))).alias("items"))
-                     .groupBy("items").agg(F.count(F.lit(1)).alias("entries"))
+    # without their rare concepts many sets are equal
+    kept = materialize(sets.select(frequent.alias("items")).where(F.size("items") >= 2).groupBy("items").agg(
+        F.count(F.lit(1)).alias("entries")), "itemsets_kept")
+    l2 = materialize(kept.select(F.explode(_pairs_of(F.col("items"))).alias("items"), "entries")
+                     .groupBy("items").agg(F.sum("entries").alias("entries"))
                      .where(F.col("entries") >= min_count), "itemsets_pairs")
     l3 = (_triples(kept, [tuple(r["items"]) for r in l2.select("items").collect()])
           .groupBy("items").agg(F.sum("entries").alias("entries")).where(F.col("entries") >= min_count))
@@ -125,44 +155,85 @@ def frequent_itemsets(sets: DataFrame, min_count: int) -> DataFrame:
                       F.col("entries").cast("bigint").alias("entries"))
 
 
+def with_repeats(itemsets: DataFrame) -> DataFrame:
+    """``itemsets`` of groups, and those of up to 3 places in which a group stands more than once."""
+    a, b = F.get("items", 0), F.get("items", 1)
+    more = (F.when(F.col("size") == 1, F.array(F.array(a), F.array(a, a), F.array(a, a, a)))
+            .when(F.col("size") == 2, F.array(F.array(a, b), F.array(a, a, b), F.array(a, b, b)))
+            .otherwise(F.array("items")))
+    return itemsets.select(F.explode(more).alias("items"), "entries").withColumn("size", F.size("items").cast("int"))
+
+
+def choose_members(rows: DataFrame, items: str, groups: DataFrame) -> DataFrame:
+    """``rows`` once for each set of different concepts that has one from the group of each of its ``items``.
+
+    ``items`` names up to 3 groups, equal ones side by side, and becomes the sorted concepts.
+    """
+    members = broadcast_if_small(groups.select(F.col("leader").alias("_leader"), F.col("concept_id").alias("_member")))
+    rows = rows.withColumn("_chosen", F.array().cast("array<string>"))
+    for place in range(3):
+        group, before = F.get(items, place), F.get(items, place - 1) if place else F.lit(None)
+        new = group.isNull() | before.isNull() | (group != before) | (F.col("_member") > F.try_element_at("_chosen", F.lit(-1)))
+        rows = rows.join(members, group == F.col("_leader"), "left").where(new).withColumn(
+            "_chosen", F.when(group.isNull(), F.col("_chosen")).otherwise(F.array_append("_chosen", F.col("_member")))
+        ).drop("_leader", "_member")
+        if not place:
+            # few rows so far, but a large group makes very many of each
+            rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.withColumn(items, F.sort_array("_chosen")).drop("_chosen")
+
+
 def association_rules(itemsets: DataFrame, n_sets: int,
                       min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Rules ``antecedent → consequent`` from frequent itemsets of size 2 and 3."""
-    multi = itemsets.where(F.col("size") >= 2)
-    rules = multi.select("items", "entries", F.explode("items").alias("consequent"))
-    rules = rules.withColumn("antecedent", F.array_remove("items", F.col("consequent")))
-    ante = itemsets.select(F.col("items").alias("antecedent"), F.col("entries").alias("_ante"))
+    """Rules ``antecedent → consequent`` from frequent itemsets of groups, also between concepts of one group."""
+    multi = with_repeats(itemsets).where(F.col("size") >= 2)
+    rules = multi.select("items", "entries", F.explode(F.array_distinct("items")).alias("consequent"))
+    at = F.array_position("items", F.col("consequent")).cast("int")
+    rules = rules.withColumn("antecedent", F.filter("items", lambda _, i: i != at - 1))
+    ante = itemsets.select(F.col("items").alias("_groups"), F.col("entries").alias("_ante"))
     single = itemsets.where(F.col("size") == 1).select(
         F.col("items")[0].alias("consequent"), F.col("entries").alias("_cons"))
-    joined = rules.join(ante, "antecedent").join(single, "consequent")
+    joined = rules.withColumn("_groups", F.array_distinct("antecedent")).join(ante, "_groups").join(single, "consequent")
     conf = F.col("entries") / F.col("_ante")
     out = joined.select("antecedent", "consequent", "entries", conf.cast("double").alias("confidence"),
                         (conf / (F.col("_cons") / F.lit(float(n_sets)))).cast("double").alias("lift"))
     return out.where(F.col("confidence") >= min_confidence)
 
 
-def _sets_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+def _sets_from_dir(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The concept sets of the folder's records, with one concept for each group, and the groups."""
+    groups = materialize(concept_groups(key_dictionary(inputs.dictionary(spark, data_dir))), "concept_groups")
+    leaders = groups.where("concept_id = leader").select(F.explode("terms").alias("term"), "concept_id")
     patients = inputs.patients(spark, data_dir, ("record_id", "mrn", "allergies"))
-    return concept_sets(patients, inputs.keyed_dictionary(spark, data_dir))
+    return materialize(concept_sets(patients, broadcast_if_small(leaders)), "concept_sets"), groups
 
 
 def concept_cooccurrence_pairs_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concept pairs coded together in at least two distinct entries."""
-    return cooccurring_pairs(materialize(_sets_from_dir(spark, data_dir), "concept_sets"))
+    sets, groups = _sets_from_dir(spark, data_dir)
+    alone = sets.select(F.explode("items").alias("a")).groupBy("a").agg(F.count(F.lit(1)).alias("entries")).where(
+        F.col("entries") >= PAIR_MIN_ENTRIES).select(F.array("a", "a").alias("items"), "entries")
+    pairs = cooccurring_pairs(sets).select(F.array("concept_a", "concept_b").alias("items"), "entries")
+    return choose_members(pairs.unionByName(alone), "items", groups).select(
+        F.col("items")[0].alias("concept_a"), F.col("items")[1].alias("concept_b"), "entries")
 
 
 def frequent_concept_sets_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concept sets of size 1 to 3 coded together in at least 0.1% of entries."""
-    sets = materialize(_sets_from_dir(spark, data_dir), "concept_sets")
-    return frequent_itemsets(sets, min_support(sets.count()))
+    sets, groups = _sets_from_dir(spark, data_dir)
+    itemsets = frequent_itemsets(sets, min_support(sets.count()))
+    return choose_members(with_repeats(itemsets), "items", groups).select("items", "size", "entries")
 
 
 def concept_association_rules_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules between frequent concepts with confidence at least 0.3, and their lift."""
-    sets = materialize(_sets_from_dir(spark, data_dir), "concept_sets")
+    sets, groups = _sets_from_dir(spark, data_dir)
     n = sets.count()
     itemsets = materialize(frequent_itemsets(sets, min_support(n)), "itemsets")
-    return association_rules(itemsets, n)
+    rules = choose_members(association_rules(itemsets, n), "antecedent", groups)
+    members = broadcast_if_small(groups.select(F.col("leader").alias("consequent"), "concept_id"))
+    return rules.join(members, "consequent").where(~F.array_contains("antecedent", F.col("concept_id"))).select(
+        "antecedent", F.col("concept_id").alias("consequent"), "entries", "confidence", "lift")
 
 
 # -- reference SQL (DuckDB) for tests -----------------------------------------
