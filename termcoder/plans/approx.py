@@ -78,14 +78,14 @@ def approx_list_length_quantiles_from_dir(spark: SparkSession, data_dir: str) ->
 
 
 def sample_per_concept(coded: DataFrame, k: int = SAMPLE_PER_CONCEPT, seed: int = SAMPLE_SEED,
-                       identity: tuple = ()) -> DataFrame:
-    """Up to ``k`` rows per concept, chosen by a seeded hash of ``identity``.
+                       identity: tuple = (), group: str = "concept_id") -> DataFrame:
+    """Up to ``k`` rows per concept (or other ``group``), chosen by a seeded hash of ``identity``.
 
     The same input and seed always give the same rows; a row never appears
     more often than it occurs.
     """
     key = F.xxhash64(F.lit(seed), *[F.col(c) for c in identity])
-    w = Window.partitionBy("concept_id").orderBy(key, *[F.col(c) for c in identity])
+    w = Window.partitionBy(group).orderBy(key, *[F.col(c) for c in identity])
     ranked = coded.withColumn("_r", F.row_number().over(w))
     return ranked.where(F.col("_r") <= k).drop("_r")
 
@@ -94,6 +94,9 @@ def sample_coded_rows_per_concept_from_dir(spark: SparkSession, data_dir: str) -
     """Up to twenty coded rows per concept, the same rows on every run, for review."""
     patients = inputs.patients(spark, data_dir, ("record_id", "mrn", "allergies"))
     terms = explode_terms(patients, keep=("record_id",), with_position=True)
-    coded = terms.join(inputs.keyed_dictionary(spark, data_dir), "term")
-    sample = sample_per_concept(coded, identity=("mrn", "record_id", "piece_pos", "term"))
+    keyed = inputs.keyed_dictionary(spark, data_dir)
+    identity = ("mrn", "record_id", "piece_pos", "term")
+    # a concept's first rows are among the first of its terms; a drug class is a term of very many concepts
+    first = sample_per_concept(terms.join(keyed, "term", "left_semi"), identity=identity, group="term")
+    sample = sample_per_concept(first.join(keyed, "term"), identity=identity)
     return sample.select("concept_id", "mrn")

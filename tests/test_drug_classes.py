@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from termcoder.plans import mining
+from termcoder.plans import approx, mining
 
 TERMS = [("statin", f"S{i}") for i in range(9)] + [("sim", "S1"), ("ator", "S2"), ("iron", "I1"), ("iron", "I2"), ("zinc", "Z")]
 LISTS = ["statin", "statin,iron", "Statin,sim,zinc", "sim,ator", "iron,zinc,statin", "zinc", "ator,iron", "none", "iron,iron"]
@@ -52,3 +52,13 @@ def test_itemsets_pairs_and_rules_hold_every_concept_of_a_class(spark, folder):
 def test_one_concept_stands_for_those_with_the_same_terms(spark, folder):
     sets, _ = mining._sets_from_dir(spark, folder)
     assert sets.where("record_id = 0").first()["items"] == ["S0", "S1", "S2"]
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_samples_are_cut_for_each_term_before_coding(spark, folder):
+    sample = approx.sample_coded_rows_per_concept_from_dir(spark, folder)
+    assert sample.count() == sum(text.lower().split(",").count(t) for text in LISTS for t, _ in TERMS)
+    assert "WindowGroupLimit [term" in plan_of(sample)
