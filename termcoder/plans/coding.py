@@ -135,11 +135,23 @@ def trimmed_code_allergies_from_dir(spark: SparkSession, data_dir: str) -> DataF
 
 def diff_trimmed_vs_literal_coding_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes lost ('unexpected') and gained ('missing') when trimming is on."""
-    p = inputs.patients(spark, data_dir)
-    d = inputs.dictionary(spark, data_dir)
-    literal = code_allergies(p, d)
-    trimmed = code_allergies(p, d, trim=True)
-    return table_diff(literal, trimmed)
+    return trimming_changes(inputs.patients(spark, data_dir), inputs.dictionary(spark, data_dir))
+
+
+def trimming_changes(patients: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``side, mrn, concept_id``: the bag difference of literal and trimmed coding.
+
+    Both codings are compared once for each distinct piece. Patients are only coded
+    with what differs, since all else cancels out.
+    """
+    pieces = explode_terms(patients)
+    texts = materialize(pieces.select("term").distinct().select(F.col("term").alias("mrn"), F.col("term").alias("allergies")),
+                        "distinct_pieces")
+    changed = materialize(table_diff(code_allergies(texts, dictionary), code_allergies(texts, dictionary, trim=True))
+                          .withColumnRenamed("mrn", "term"), "changed_pieces")
+    lost, gained = (pieces.join(broadcast_if_small(changed.where(F.col("side") == side)), "term").select("mrn", "concept_id")
+                    for side in ("unexpected", "missing"))
+    return table_diff(lost, gained)
 
 
 def code_by_entry_date(patients: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from termcoder.plans import approx, mining
+from termcoder.operators import checks
+from termcoder.plans import approx, coding, mining
 
 TERMS = [("statin", f"S{i}") for i in range(9)] + [("sim", "S1"), ("ator", "S2"), ("iron", "I1"), ("iron", "I2"), ("zinc", "Z")]
 LISTS = ["statin", "statin,iron", "Statin,sim,zinc", "sim,ator", "iron,zinc,statin", "zinc", "ator,iron", "none", "iron,iron"]
@@ -62,3 +63,21 @@ def test_samples_are_cut_for_each_term_before_coding(spark, folder):
     sample = approx.sample_coded_rows_per_concept_from_dir(spark, folder)
     assert sample.count() == sum(text.lower().split(",").count(t) for text in LISTS for t, _ in TERMS)
     assert "WindowGroupLimit [term" in plan_of(sample)
+
+
+def test_trimming_codes_patients_only_with_what_differs(spark, monkeypatch):
+    compared = []
+
+    def table_diff(actual, expected):
+        compared.append((actual.count(), expected.count()))
+        return checks.table_diff(actual, expected)
+
+    monkeypatch.setattr(coding, "table_diff", table_diff)
+    # M1 loses a code for " iron" and gains the same for "zinc ", so nothing changes
+    patients = spark.createDataFrame([("M1", " iron,zinc "), ("M2", "statin"), ("M2", "statin, Statin")],
+                                     "mrn string, allergies string")
+    dictionary = spark.createDataFrame([*TERMS, (" iron", "Z"), ("iron ", "I1")], "term string, concept_id string")
+    want = Counter({("missing", "M1", "I1"): 2, ("missing", "M1", "I2"): 1, ("missing", "M1", "Z"): 1})
+    want.update(("missing", "M2", f"S{i}") for i in range(9))
+    assert Counter(map(tuple, coding.trimming_changes(patients, dictionary).collect())) == want
+    assert sum(compared[-1]) < 20
