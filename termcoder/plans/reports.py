@@ -295,7 +295,9 @@ def patients_with_concept_from_dir(spark: SparkSession, data_dir: str,
     patients = inputs.patients(spark, data_dir, ("mrn", "allergies", "entered_at"))
     keyed = inputs.keyed_dictionary(spark, data_dir)
     if concept is None:
-        concept = hot_concept(coded_counts(patients, keyed))
+        # pieces are counted before they are coded: a drug class is a term of very many concepts
+        pieces = explode_terms(patients).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+        concept = hot_concept(pieces.join(keyed, "term"))
     return patients_with_concept(patients, keyed, concept)
 
 

@@ -3,6 +3,7 @@
 All drugs, codes and patients are made up for the tests.
 """
 
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termcoder.operators import checks
-from termcoder.plans import approx, coding, mining
+from termcoder.plans import approx, coding, mining, reports
 
 TERMS = [("statin", f"S{i}") for i in range(9)] + [("sim", "S1"), ("ator", "S2"), ("iron", "I1"), ("iron", "I2"), ("zinc", "Z")]
 LISTS = ["statin", "statin,iron", "Statin,sim,zinc", "sim,ator", "iron,zinc,statin", "zinc", "ator,iron", "none", "iron,iron"]
@@ -65,6 +66,13 @@ def test_samples_are_cut_for_each_term_before_coding(spark, folder):
     assert "WindowGroupLimit [term" in plan_of(sample)
 
 
+def test_pieces_are_counted_before_coding(spark, folder):
+    found = reports.patients_with_concept_from_dir(spark, folder)
+    assert {r["mrn"] for r in found.collect()} == {
+        f"M{i % 4}" for i, text in enumerate(LISTS) if {"statin", "sim"} & set(text.lower().split(","))}
+    assert not re.search(r"keys=\[mrn#\d+, concept_id", plan_of(found))
+
+
 def test_trimming_codes_patients_only_with_what_differs(spark, monkeypatch):
     compared = []
 
