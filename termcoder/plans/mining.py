@@ -16,7 +16,7 @@ itemsets with the counts of their antecedents.
 
 A drug class is a term of very many concepts, most of which have no other. Concepts
 with the same terms are always coded together, so one stands for all of them
-(:func:`concept_groups`) until the counts are known (:func:`choose_members`).
+(:func:`~termcoder.operators.matching.concept_groups`) until the counts are known (:func:`choose_members`).
 """
 
 from __future__ import annotations
@@ -26,11 +26,11 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termcoder.operators.joins import broadcast_if_small
-from termcoder.operators.matching import key_dictionary
+from termcoder.operators.matching import concept_groups, key_dictionary
 from termcoder.plans import inputs
 from termcoder.plans.reports import record_concepts
 from termcoder.session import materialize
@@ -46,12 +46,6 @@ TRIPLES_HELD = 500_000
 PARTNERS_HELD = 100_000
 
 
-def concept_groups(keyed: DataFrame) -> DataFrame:
-    """``terms, concept_id, leader``: concepts with the same terms, led by the smallest of them."""
-    terms = keyed.groupBy("concept_id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
-    return terms.select("terms", "concept_id", F.min("concept_id").over(Window.partitionBy("terms")).alias("leader"))
-
-
 def concept_sets(patients: DataFrame, keyed: DataFrame) -> DataFrame:
     """``record_id, items``: each distinct record's sorted, non-empty concept set."""
     pairs = record_concepts(patients, keyed)
@@ -202,7 +196,7 @@ def association_rules(itemsets: DataFrame, n_sets: int,
 
 def _sets_from_dir(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The concept sets of the folder's records, with one concept for each group, and the groups."""
-    groups = materialize(concept_groups(key_dictionary(inputs.dictionary(spark, data_dir))), "concept_groups")
+    groups = materialize(concept_groups(key_dictionary(inputs.dictionary(spark, data_dir)).distinct()), "concept_groups")
     leaders = groups.where("concept_id = leader").select(F.explode("terms").alias("term"), "concept_id")
     patients = inputs.patients(spark, data_dir, ("record_id", "mrn", "allergies"))
     return materialize(concept_sets(patients, broadcast_if_small(leaders)), "concept_sets"), groups

@@ -10,8 +10,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from termcoder.operators import checks
-from termcoder.plans import approx, coding, mining, reports
+from termcoder.operators import checks, matching
+from termcoder.plans import approx, coding, history, mining, reports, research, safety
 
 TERMS = [("statin", f"S{i}") for i in range(9)] + [("sim", "S1"), ("ator", "S2"), ("iron", "I1"), ("iron", "I2"), ("zinc", "Z")]
 LISTS = ["statin", "statin,iron", "Statin,sim,zinc", "sim,ator", "iron,zinc,statin", "zinc", "ator,iron", "none", "iron,iron"]
@@ -89,3 +89,37 @@ def test_trimming_codes_patients_only_with_what_differs(spark, monkeypatch):
     want.update(("missing", "M2", f"S{i}") for i in range(9))
     assert Counter(map(tuple, coding.trimming_changes(patients, dictionary).collect())) == want
     assert sum(compared[-1]) < 20
+
+
+@pytest.fixture
+def few(monkeypatch):
+    """Notes how many rows are coded before each expansion of the concepts that stand for others."""
+    coded = []
+    for plans in (safety, history, research, reports):
+        for name in ("every_member", "every_listed_member"):
+            if hasattr(plans, name):
+                def noting(rows, *args, real=getattr(matching, name)):
+                    coded.append(rows.count())
+                    return real(rows, *args)
+                monkeypatch.setattr(plans, name, noting)
+    return coded
+
+
+def entries(spark, *lists):
+    """One patient's lists of allergies, a day apart."""
+    return spark.createDataFrame([(i, "M1", text, "ehr") for i, text in enumerate(lists)],
+                                 "record_id bigint, mrn string, allergies string, source_system string").withColumns(
+        {"entered_at": F.timestamp_seconds(F.col("record_id") * 86400), "loaded_at": F.timestamp_seconds(F.col("record_id") * 86400)})
+
+
+@pytest.fixture(scope="module")
+def keyed(spark):
+    return spark.createDataFrame(TERMS, "term string, concept_id string")
+
+
+def test_periods_of_a_class(spark, keyed, few):
+    versions = history.number_versions(entries(spark, "statin", "Statin,zinc", "sim"))
+    got = {(r.concept_id, r.first_version, r.last_version, r.ended_at is None) for r in
+           safety.allergy_periods(versions, keyed).collect()}
+    assert got == {(f"S{i}", 1, 2, False) for i in range(9) if i != 1} | {("S1", 1, 3, True), ("Z", 2, 2, False)}
+    assert few == [4]
