@@ -123,3 +123,11 @@ def test_periods_of_a_class(spark, keyed, few):
            safety.allergy_periods(versions, keyed).collect()}
     assert got == {(f"S{i}", 1, 2, False) for i in range(9) if i != 1} | {("S1", 1, 3, True), ("Z", 2, 2, False)}
     assert few == [4]
+
+
+def test_changes_of_a_class(spark, keyed, few):
+    versions = history.number_versions(entries(spark, "statin", "sim,zinc", None, "statin,iron"))
+    got = {r.version: (r.added, r.removed) for r in history.concept_changes(versions, keyed).collect()}
+    statins = [f"S{i}" for i in range(9)]
+    assert got == {2: (["Z"], [s for s in statins if s != "S1"]), 3: ([], ["S1", "Z"]), 4: (["I1", "I2", *statins], [])}
+    assert few == [3]
