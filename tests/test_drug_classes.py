@@ -131,3 +131,9 @@ def test_changes_of_a_class(spark, keyed, few):
     statins = [f"S{i}" for i in range(9)]
     assert got == {2: (["Z"], [s for s in statins if s != "S1"]), 3: ([], ["S1", "Z"]), 4: (["I1", "I2", *statins], [])}
     assert few == [3]
+
+
+def test_research_extract_of_a_class(spark, keyed, few):
+    extract = research.research_extract(entries(spark, "none", "statin", "statin,zinc"), keyed, b"made up for this test", 1)
+    assert sorted((r.concept_id, r.day) for r in extract.collect()) == [*((f"S{i}", 1) for i in range(9)), ("Z", 2)]
+    assert few == [4]
