@@ -137,3 +137,10 @@ def test_research_extract_of_a_class(spark, keyed, few):
     extract = research.research_extract(entries(spark, "none", "statin", "statin,zinc"), keyed, b"made up for this test", 1)
     assert sorted((r.concept_id, r.day) for r in extract.collect()) == [*((f"S{i}", 1) for i in range(9)), ("Z", 2)]
     assert few == [4]
+
+
+def test_missing_class_in_a_system(spark, keyed, few):
+    patients = entries(spark, "statin").unionByName(entries(spark, "none").withColumn("source_system", F.lit("lab")))
+    got = safety.concepts_missing_in_systems(patients, keyed).collect()
+    assert sorted(map(tuple, got)) == [("M1", f"S{i}", ["ehr"], ["lab"]) for i in range(9)]
+    assert few == [3]
