@@ -144,3 +144,16 @@ def test_missing_class_in_a_system(spark, keyed, few):
     got = safety.concepts_missing_in_systems(patients, keyed).collect()
     assert sorted(map(tuple, got)) == [("M1", f"S{i}", ["ehr"], ["lab"]) for i in range(9)]
     assert few == [3]
+
+
+def test_contradicted_class(spark, keyed, monkeypatch):
+    counted = []
+
+    def known_before(denials, first, real=safety._known_before):
+        counted.append(first.count())
+        return real(denials, first)
+
+    monkeypatch.setattr(safety, "_known_before", known_before)
+    got = safety.no_allergy_contradictions(entries(spark, "statin", "nkda,iron,sim", "NKDA"), keyed).collect()
+    assert sorted((r.record_id, r.same_entry, r.earlier) for r in got) == [(1, 3, 9), (2, 0, 11)]
+    assert counted == [4]
