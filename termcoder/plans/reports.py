@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from termcoder.functions.text import split_literal, trim_ws
 from termcoder.functions.time import utc_date, utc_month
 from termcoder.operators.joins import broadcast_if_small
-from termcoder.operators.matching import (cogroup_by_key, explode_terms, key_dictionary)
+from termcoder.operators.matching import (cogroup_by_key, every_listed_member, every_member, explode_terms,
+                                          key_dictionary, stand_ins)
 from termcoder.operators.ordering import top_k
 from termcoder.plans import inputs
 from termcoder.plans.coding import PIECES_CTE
@@ -138,15 +139,18 @@ def top_concepts_by_patients_from_dir(spark: SparkSession, data_dir: str,
 
 def distinct_patient_concepts_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coded (mrn, concept_id) pair once."""
-    coded = coded_counts(inputs.patients(spark, data_dir), inputs.keyed_dictionary(spark, data_dir))
-    return coded.select("mrn", "concept_id").distinct()
+    leaders, members = stand_ins(key_dictionary(inputs.dictionary(spark, data_dir)).distinct())
+    coded = explode_terms(inputs.patients(spark, data_dir)).join(leaders, "term")
+    return every_member(coded.select("mrn", "concept_id").distinct(), members)
 
 
 def patient_concept_profiles_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's distinct concepts, sorted; one patient's set is bounded
     by the number of concepts, not by the number of rows."""
-    pairs = distinct_patient_concepts_from_dir(spark, data_dir)
-    prof = pairs.groupBy("mrn").agg(F.sort_array(F.collect_list("concept_id")).alias("concept_ids"))
+    leaders, members = stand_ins(key_dictionary(inputs.dictionary(spark, data_dir)).distinct())
+    coded = explode_terms(inputs.patients(spark, data_dir)).join(leaders, "term")
+    sets = coded.groupBy("mrn").agg(F.collect_set("concept_id").alias("concept_ids"))
+    prof = every_listed_member(sets, ["mrn"], ["concept_ids"], members)
     return prof.select("mrn", "concept_ids", F.size("concept_ids").cast("int").alias("n_concepts"))
 
 

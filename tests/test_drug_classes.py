@@ -157,3 +157,15 @@ def test_contradicted_class(spark, keyed, monkeypatch):
     got = safety.no_allergy_contradictions(entries(spark, "statin", "nkda,iron,sim", "NKDA"), keyed).collect()
     assert sorted((r.record_id, r.same_entry, r.earlier) for r in got) == [(1, 3, 9), (2, 0, 11)]
     assert counted == [4]
+
+
+def test_profiles_and_counts_of_classes(spark, folder, few):
+    patients = {f"M{i}": {c for at, text in enumerate(LISTS) if at % 4 == i for t, c in TERMS if t in text.lower().split(",")}
+                for i in range(4)}
+    got = reports.patient_concept_profiles_from_dir(spark, folder).collect()
+    assert {r.mrn: r.concept_ids for r in got} == {m: sorted(cs) for m, cs in patients.items() if cs}
+    rows = Counter(c for text in LISTS for piece in text.lower().split(",") for t, c in TERMS if t == piece)
+    holders = Counter(c for cs in patients.values() for c in cs)
+    got = reports.concept_patient_counts_from_dir(spark, folder).collect()
+    assert {r.concept_id: (r.coded_rows, r.patients) for r in got} == {c: (n, holders[c]) for c, n in rows.items()}
+    assert few == [4, 5]
