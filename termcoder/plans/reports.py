@@ -124,9 +124,11 @@ def whitespace_only_misses_from_dir(spark: SparkSession, data_dir: str) -> DataF
 
 def concept_patient_counts_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coded rows and distinct patients per concept."""
-    coded = coded_counts(inputs.patients(spark, data_dir), inputs.keyed_dictionary(spark, data_dir))
-    return coded.groupBy("concept_id").agg(F.sum("n").cast("bigint").alias("coded_rows"),
-                                           F.countDistinct("mrn").alias("patients"))
+    leaders, members = stand_ins(key_dictionary(inputs.dictionary(spark, data_dir)))
+    coded = coded_counts(inputs.patients(spark, data_dir), leaders)
+    counts = coded.groupBy("concept_id").agg(F.sum("n").cast("bigint").alias("coded_rows"),
+                                             F.count(F.lit(1)).alias("patients"))
+    return every_member(counts, members)
 
 
 def top_concepts_by_patients_from_dir(spark: SparkSession, data_dir: str,
