@@ -26,13 +26,12 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termcoder.operators.joins import broadcast_if_small
-from termcoder.operators.matching import concept_groups, key_dictionary
+from termcoder.operators.matching import concept_groups, explode_terms, key_dictionary
 from termcoder.plans import inputs
-from termcoder.plans.reports import record_concepts
 from termcoder.session import materialize
 
 #: Minimum support: this share of the non-empty concept sets, and at least 2.
@@ -48,18 +47,14 @@ PARTNERS_HELD = 100_000
 
 def concept_sets(patients: DataFrame, keyed: DataFrame) -> DataFrame:
     """``record_id, items``: each distinct record's sorted, non-empty concept set."""
-    pairs = record_concepts(patients, keyed)
-    return pairs.groupBy("record_id").agg(F.sort_array(F.collect_list("concept_id")).alias("items"))
+    coded = explode_terms(patients, keep=("record_id",)).join(keyed, "term")
+    return coded.groupBy("record_id").agg(F.sort_array(F.collect_set("concept_id")).alias("items"))
 
 
-def _pairs_of(items: Column) -> Column:
-    """All (a, b) with a before b in a sorted array, as two-element arrays."""
-    n = F.size(items)
-    return F.flatten(F.transform(
-        F.sequence(F.lit(0), F.greatest(n - 2, F.lit(0))),
-        lambda i: F.transform(
-            F.filter(F.sequence(i + 1, F.greatest(n - 1, i + 1)), lambda j: j < n),
-            lambda j: F.array(F.element_at(items, i + 1), F.element_at(items, j + 1)))))
+def _pairs_of(sets: DataFrame, *keep: str) -> DataFrame:
+    """``a, b`` and ``keep`` for all pairs of a sorted set's ``items`` with a before b."""
+    first = sets.select("items", *keep, F.posexplode("items").alias("_at", "a"))
+    return first.select("a", F.explode(F.slice("items", F.col("_at") + 2, F.size("items"))).alias("b"), *keep)
 
 
 def min_support(n_sets: int, share: float = SUPPORT_SHARE, floor: int = MIN_SUPPORT_FLOOR) -> int:
@@ -72,10 +67,8 @@ def cooccurring_pairs(sets: DataFrame, min_entries: int = PAIR_MIN_ENTRIES) -> D
     singles = sets.select(F.explode("items").alias("item")).groupBy("item").agg(
         F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_entries)
     kept = _restrict(sets, singles.select("item"))
-    pairs = kept.select(F.explode(_pairs_of(F.col("items"))).alias("p"))
-    counted = pairs.groupBy("p").agg(F.count(F.lit(1)).alias("entries")).where(
-        F.col("entries") >= min_entries)
-    return counted.select(F.col("p")[0].alias("concept_a"), F.col("p")[1].alias("concept_b"), "entries")
+    return _pairs_of(kept).groupBy(F.col("a").alias("concept_a"), F.col("b").alias("concept_b")).agg(
+        F.count(F.lit(1)).alias("entries")).where(F.col("entries") >= min_entries)
 
 
 def _restrict(sets: DataFrame, allowed: DataFrame) -> DataFrame:
@@ -139,9 +132,10 @@ def frequent_itemsets(sets: DataFrame, min_count: int) -> DataFrame:
     # without their rare concepts many sets are equal
     kept = materialize(sets.select(frequent.alias("items")).where(F.size("items") >= 2).groupBy("items").agg(
         F.count(F.lit(1)).alias("entries")), "itemsets_kept")
-    l2 = materialize(kept.select(F.explode(_pairs_of(F.col("items"))).alias("items"), "entries")
-                     .groupBy("items").agg(F.sum("entries").alias("entries"))
-                     .where(F.col("entries") >= min_count), "itemsets_pairs")
+    # a small table, but each of its rows makes many pairs
+    kept = kept.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    l2 = materialize(_pairs_of(kept, "entries").groupBy("a", "b").agg(F.sum("entries").alias("entries"))
+                     .where(F.col("entries") >= min_count).select(F.array("a", "b").alias("items"), "entries"), "itemsets_pairs")
     l3 = (_triples(kept, [tuple(r["items"]) for r in l2.select("items").collect()])
           .groupBy("items").agg(F.sum("entries").alias("entries")).where(F.col("entries") >= min_count))
     out = l1.unionByName(l2).unionByName(l3)

@@ -91,6 +91,19 @@ def test_trimming_codes_patients_only_with_what_differs(spark, monkeypatch):
     assert sum(compared[-1]) < 20
 
 
+def test_pairs_of_frequent_concepts_use_every_task(spark, monkeypatch):
+    tasks = []
+
+    def pairs_of(sets, *keep, real=mining._pairs_of):
+        tasks.append(sets.rdd.getNumPartitions())
+        return real(sets, *keep)
+
+    monkeypatch.setattr(mining, "_pairs_of", pairs_of)
+    sets = spark.createDataFrame([(i, list("abc")) for i in range(4)], "record_id bigint, items array<string>")
+    assert mining.frequent_itemsets(sets, 2).count() == 7
+    assert tasks == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
+
+
 @pytest.fixture
 def few(monkeypatch):
     """Notes how many rows are coded before each expansion of the concepts that stand for others."""
