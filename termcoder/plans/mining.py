@@ -171,6 +171,15 @@ def choose_members(rows: DataFrame, items: str, groups: DataFrame) -> DataFrame:
     return rows.withColumn(items, F.sort_array("_chosen")).drop("_chosen")
 
 
+def pairs_of_members(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``concept_a, concept_b, entries`` of ``pairs`` of groups, once for each two concepts that they stand for."""
+    a, b = (broadcast_if_small(groups.select(F.col("leader").alias(f"concept_{x}"), F.col("concept_id").alias(x))) for x in "ab")
+    # few pairs have large groups, but those make very many rows
+    spread = pairs.join(a, "concept_a").repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return spread.join(b, "concept_b").where("concept_a != concept_b or a < b").select(
+        F.least("a", "b").alias("concept_a"), F.greatest("a", "b").alias("concept_b"), "entries")
+
+
 def association_rules(itemsets: DataFrame, n_sets: int,
                       min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Rules ``antecedent → consequent`` from frequent itemsets of groups, also between concepts of one group."""
@@ -199,11 +208,9 @@ def _sets_from_dir(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 def concept_cooccurrence_pairs_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concept pairs coded together in at least two distinct entries."""
     sets, groups = _sets_from_dir(spark, data_dir)
-    alone = sets.select(F.explode("items").alias("a")).groupBy("a").agg(F.count(F.lit(1)).alias("entries")).where(
-        F.col("entries") >= PAIR_MIN_ENTRIES).select(F.array("a", "a").alias("items"), "entries")
-    pairs = cooccurring_pairs(sets).select(F.array("concept_a", "concept_b").alias("items"), "entries")
-    return choose_members(pairs.unionByName(alone), "items", groups).select(
-        F.col("items")[0].alias("concept_a"), F.col("items")[1].alias("concept_b"), "entries")
+    alone = sets.select(F.explode("items").alias("concept_a")).groupBy("concept_a").agg(
+        F.count(F.lit(1)).alias("entries")).where(F.col("entries") >= PAIR_MIN_ENTRIES).withColumn("concept_b", F.col("concept_a"))
+    return pairs_of_members(cooccurring_pairs(sets).unionByName(alone), groups)
 
 
 def frequent_concept_sets_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,6 +91,14 @@ def test_trimming_codes_patients_only_with_what_differs(spark, monkeypatch):
     assert sum(compared[-1]) < 20
 
 
+def test_pairs_are_counted_as_rows_of_two_columns(spark):
+    sets = spark.createDataFrame([(1, list("abc")), (2, list("abd")), (3, list("b"))], "record_id bigint, items array<string>")
+    pairs = mining.cooccurring_pairs(sets, 1)
+    assert sorted(map(tuple, pairs.collect())) == [("a", "b", 2), ("a", "c", 1), ("a", "d", 1), ("b", "c", 1), ("b", "d", 1)]
+    # arrays as keys are built and compared far more slowly
+    assert not re.search(r"HashAggregate\(keys=\[p#", plan_of(pairs))
+
+
 def test_pairs_of_frequent_concepts_use_every_task(spark, monkeypatch):
     tasks = []
 
