@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from termcoder.functions.time import utc_date
 from termcoder.operators.checks import table_diff
 from termcoder.operators.joins import broadcast_if_small
-from termcoder.operators.matching import (all_matches_join, explode_terms, first_match_join,
-                                          key_dictionary)
+from termcoder.operators.matching import (all_matches_join, every_member, explode_terms, first_match_join,
+                                          key_dictionary, stand_ins)
 from termcoder.plans import inputs
 from termcoder.plans.lexicon import lexicon_variant_map
 from termcoder.plans.quality import active_dictionary
@@ -142,16 +142,18 @@ def trimming_changes(patients: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``side, mrn, concept_id``: the bag difference of literal and trimmed coding.
 
     Both codings are compared once for each distinct piece. Patients are only coded
-    with what differs, since all else cancels out.
+    with what differs, since all else cancels out, and with one concept for all that
+    differ in the same pieces.
     """
     pieces = explode_terms(patients)
     texts = materialize(pieces.select("term").distinct().select(F.col("term").alias("mrn"), F.col("term").alias("allergies")),
                         "distinct_pieces")
     changed = materialize(table_diff(code_allergies(texts, dictionary), code_allergies(texts, dictionary, trim=True))
                           .withColumnRenamed("mrn", "term"), "changed_pieces")
-    lost, gained = (pieces.join(broadcast_if_small(changed.where(F.col("side") == side)), "term").select("mrn", "concept_id")
+    leaders, members = stand_ins(changed.select(F.struct("side", "term").alias("term"), "concept_id"))
+    lost, gained = (pieces.join(leaders.select("term.*", "concept_id").where(F.col("side") == side), "term").select("mrn", "concept_id")
                     for side in ("unexpected", "missing"))
-    return table_diff(lost, gained)
+    return every_member(table_diff(lost, gained), members)
 
 
 def code_by_entry_date(patients: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -91,6 +91,14 @@ def test_trimming_codes_patients_only_with_what_differs(spark, monkeypatch):
     assert sum(compared[-1]) < 20
 
 
+def test_trimming_compares_a_class_as_one_concept(spark, few):
+    patients = entries(spark, "statin ", "statin", " Statin,zinc")
+    dictionary = spark.createDataFrame([("statin", f"S{i}") for i in range(9)], "term string, concept_id string")
+    got = Counter(map(tuple, coding.trimming_changes(patients, dictionary).collect()))
+    assert got == Counter({("missing", "M1", f"S{i}"): 2 for i in range(9)})
+    assert few == [2]
+
+
 def test_pairs_are_counted_as_rows_of_two_columns(spark):
     sets = spark.createDataFrame([(1, list("abc")), (2, list("abd")), (3, list("b"))], "record_id bigint, items array<string>")
     pairs = mining.cooccurring_pairs(sets, 1)
@@ -116,7 +124,7 @@ def test_pairs_of_frequent_concepts_use_every_task(spark, monkeypatch):
 def few(monkeypatch):
     """Notes how many rows are coded before each expansion of the concepts that stand for others."""
     coded = []
-    for plans in (safety, history, research, reports):
+    for plans in (coding, safety, history, research, reports):
         for name in ("every_member", "every_listed_member"):
             if hasattr(plans, name):
                 def noting(rows, *args, real=getattr(matching, name)):
