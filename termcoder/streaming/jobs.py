@@ -12,8 +12,8 @@ is checkpointed with the query.
 * :func:`start_code_allergies`: code rows as they arrive (stateless).
 * :func:`start_dedup_records`: pass each record id once, remembering ids
   in the state store.
-* :func:`start_first_seen_alerts`: alert once per (mrn, concept), keeping a
-  seen flag per pair in state.
+* :func:`start_first_seen_alerts`: alert once per (mrn, concept); the alerts
+  written so far say which pairs are known.
 * :func:`start_hourly_term_counts`: per-hour term counts in event time,
   emitted when an hour closes, whatever order files land in; rows more than
   48 hours late go to a side output.
@@ -32,9 +32,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from termcoder.functions.time import MICROS_PER_HOUR, utc_hour
 from termcoder.operators.joins import broadcast_if_small
-from termcoder.operators.matching import explode_terms, key_dictionary
+from termcoder.operators.matching import every_member, explode_terms, key_dictionary, stand_ins
 from termcoder.plans.feed import parse_feed
 from termcoder.plans.quality import LATE_AFTER_MICROS
+from termcoder.session import staged
 from termcoder.sources.sinks import has_rows_to_read
 
 
@@ -113,39 +114,47 @@ def start_dedup_records(spark: SparkSession, source: str, sink: str, checkpoint:
     return _write(dedup_stream(rows), sink, checkpoint, "dedup_records", available_now=available_now)
 
 
-def _write_batches(df: DataFrame, sink: str, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
-    """Start writing each micro-batch to a folder of its own, which a replay of the batch replaces."""
-    def save(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+class FirstSeenAlerts:
+    """One alert for each patient and concept, written by micro-batches to a folder each under ``sink``.
 
-    writer = (df.writeStream.outputMode("update").foreachBatch(save)
-              .option("checkpointLocation", checkpoint).queryName(name))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    The alerts are also the memory of what is known: a batch leaves out the pairs
+    that earlier batches have alerted, so ``sink`` must keep them. A replayed batch
+    replaces its folder. Any dictionary can be given after a restart, since concepts
+    with the same terms only stand for each other within a batch.
+    """
 
+    ALERTS = "mrn string, concept_id string, first_loaded_at timestamp, record_id bigint"
 
-def first_seen_stream(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """``mrn, concept_id, first_loaded_at, record_id``, the first time any row codes the pair.
+    def __init__(self, dictionary: DataFrame, sink: str):
+        self.spark, self.sink = dictionary.sparkSession, sink
+        self.leaders, self.members = stand_ins(key_dictionary(dictionary).distinct())
 
-    For output mode ``update``. The state store keeps one row for each pair. A pair
-    is new if all its rows came in the same micro-batch, whose time Spark logs
-    before it runs and uses again in a replay.
-    """
-    keyed = broadcast_if_small(key_dictionary(dictionary))
-    terms = explode_terms(rows, keep=("record_id", "loaded_at")).withColumn("_batch_time", F.current_timestamp())
-    first = F.min(F.struct(F.col("loaded_at").isNull(), "loaded_at", "record_id"))
-    return terms.join(keyed, "term").groupBy("mrn", "concept_id").agg(
-        first.alias("_first"), F.min("_batch_time").alias("_from"), F.max("_batch_time").alias("_to")).where(
-        "_from = _to").select("mrn", "concept_id", F.col("_first.loaded_at").alias("first_loaded_at"),
-                              "_first.record_id")
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Alert the pairs that a micro-batch of patient rows codes first."""
+        target = f"{self.sink}/batch_id={batch_id}"
+        first = F.min(F.struct(F.col("loaded_at").isNull(), "loaded_at", "record_id")).alias("_first")
+        coded = (explode_terms(batch, keep=("record_id", "loaded_at")).join(self.leaders, "term")
+                 .groupBy("mrn", "concept_id").agg(first)
+                 .select("mrn", "concept_id", F.col("_first.loaded_at").alias("first_loaded_at"), "_first.record_id"))
+        if not batch_id:
+            every_member(coded, self.members).write.mode("overwrite").parquet(target)
+            return
+        with staged(coded, "coded_pairs") as pairs:
+            known = (self.spark.read.schema(self.ALERTS + ", batch_id bigint").parquet(self.sink)
+                     .where(F.col("batch_id") < batch_id).select("mrn", "concept_id")
+                     .join(broadcast_if_small(pairs.select("mrn").distinct()), "mrn", "left_semi"))
+            every_member(pairs, self.members).join(known, ["mrn", "concept_id"], "left_anti").write.mode(
+                "overwrite").parquet(target)
 
 
 def start_first_seen_alerts(spark: SparkSession, source: str, dictionary: DataFrame, sink: str,
                             checkpoint: str, max_files_per_trigger: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
-    """Start alerting once per (mrn, concept) into a Parquet table with a folder for each micro-batch."""
+    """Start alerting once per (mrn, concept) into a Parquet table, see :class:`FirstSeenAlerts`."""
     rows = read_stream(spark, source, PATIENT_SCHEMA, max_files_per_trigger=max_files_per_trigger)
-    return _write_batches(first_seen_stream(rows, dictionary), sink, checkpoint, "first_seen_alerts", available_now)
+    writer = (rows.writeStream.foreachBatch(FirstSeenAlerts(dictionary, sink).add)
+              .option("checkpointLocation", checkpoint).queryName("first_seen_alerts"))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def _is_late():

@@ -158,3 +158,17 @@ def test_first_seen_alerts_across_restarts(spark, tmp_dir):
     got = rows(spark.read.parquet(sink).selectExpr("mrn", "concept_id", "string(first_loaded_at)", "record_id"))
     assert got == Counter([("a", "1", "2020-01-02 00:00:00", 2), ("b", "1", "2020-01-04 00:00:00", 5),
                            ("b", "2", "2020-01-05 00:00:00", 7)])
+
+
+def test_alerts_are_the_only_memory_of_known_pairs(spark, tmp_dir):
+    """Also if the dictionary of a restart parts concepts that had the same terms."""
+    at = "2020-01-01 10:00:00"
+    src, paths = _entry_files(spark, tmp_dir, [[(1, "a", "statin", at, at)], [(2, "a", "statin,x", at, at), (3, "b", "x", at, at)]])
+    sink, ckpt = os.path.join(tmp_dir, "sink"), os.path.join(tmp_dir, "ckpt")
+    for i, pairs in enumerate(([("statin", "1"), ("statin", "2")], [("statin", "2"), ("x", "1"), ("statin", "3")])):
+        _move_in(paths, src, i)
+        query = jobs.start_first_seen_alerts(spark, src, spark.createDataFrame(pairs, "term string, concept_id string"), sink, ckpt)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    assert rows(spark.read.parquet(sink).select("mrn", "concept_id", "record_id")) == Counter(
+        [("a", "1", 1), ("a", "2", 1), ("a", "3", 2), ("b", "1", 3)])
