@@ -25,11 +25,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termcoder.session import staged
-
 #: Rows of the first batch for each bucket of a new merge table, and the bounds of their number:
 #: few enough folders for a catalog, and enough for a table that starts small.
 ROWS_PER_BUCKET, FEWEST_BUCKETS, MOST_BUCKETS = 20_000, 64, 10_000
+#: Files in a partition, on average, above which a rewrite puts them together.
+MOST_FILES = 8
 
 
 class TableExistsError(RuntimeError):
@@ -137,10 +137,19 @@ def replace_partitions(df: DataFrame, target: str, partition_by: Sequence[str],
     return target
 
 
-def rewrite_partitions(df: DataFrame, target: str, partition_by: Sequence[str]) -> str:
-    """:func:`replace_partitions` for rows that are read from ``target`` itself: they are staged first."""
-    with staged(df, "rewritten") as rows:
-        return replace_partitions(rows, target, partition_by, cluster=True)
+def rewrite_partitions(df: DataFrame, target: str, partition_by: Sequence[str], kept: DataFrame | None = None) -> str:
+    """:func:`replace_partitions` for rows that are read from ``target`` itself.
+
+    Spark swaps partitions in after the last task, so the old rows can be read until
+    then. ``kept`` has further rows of the same partitions, unchanged ones: they are
+    copied without a shuffle, unless the table's partitions have many files by now.
+    """
+    if kept is None:
+        return replace_partitions(df, target, partition_by, cluster=True)
+    files = read_back(df.sparkSession, target).inputFiles()
+    if len(files) > MOST_FILES * len({name.rsplit("/", 1)[0] for name in files}):
+        return replace_partitions(df.unionByName(kept.select(*df.columns)), target, partition_by, cluster=True)
+    return replace_partitions(df.hint("rebalance", *partition_by).unionByName(kept.select(*df.columns)), target, partition_by)
 
 
 def replace_atomically(df: DataFrame, root: str, view_name: str) -> str:

@@ -9,7 +9,7 @@ from termcoder.operators.tokens import regex_exclude
 from termcoder.plans import coding, history
 from termcoder.session import checkpoint_root
 from termcoder.sources import sinks
-from termcoder.sources.sinks import merge_by_key, read_back, replace_partitions
+from termcoder.sources.sinks import merge_by_key, read_back, replace_partitions, rewrite_partitions
 
 DICTIONARY = [("aspirin", "1"), ("codeine", "2")]
 ENTRIES = "record_id bigint, mrn string, allergies string, entered_at string, loaded_at string"
@@ -132,3 +132,24 @@ def test_patterns_are_java_patterns(spark):
     assert [r.name for r in regex_exclude(names, [r"\p{L}"]).collect()] == ["1"]
     with pytest.raises(ValueError):
         regex_exclude(names, ["(?P<x>a)"])
+
+
+def test_copies_of_an_entry_are_numbered_once(spark):
+    entries = [(1, "a", "egg", "2020-01-01 10:00:00"), (2, "a", None, "2020-01-01 10:30:00"), (3, "b", "egg", "2020-01-01 10:00:00")]
+    one = spark.createDataFrame(entries, "record_id long, mrn string, allergies string, at string").selectExpr(
+        "record_id", "mrn", "allergies", "timestamp(at) as entered_at", "timestamp(at) as loaded_at")
+    got = history.number_versions(one.unionByName(one)).select("record_id", "version").collect()
+    assert sorted(map(tuple, got)) == [(1, 1), (2, 2), (3, 1)]
+
+
+def test_unchanged_rows_are_copied_beside_new_ones(spark, tmp_dir):
+    """With few files in a partition as they lie, with many put together."""
+    target = tmp_dir + "/table"
+    table = spark.range(40).selectExpr("id", "string(id % 2) as part")
+    table.repartition(4).write.partitionBy("part").parquet(target)
+    for start in range(0, 12, 2):
+        current = read_back(spark, target)
+        new = current.where(F.col("id") == start).withColumn("id", F.col("id") + 100)
+        rewrite_partitions(new, target, ["part"], kept=current.where((F.col("part") == "0") & (F.col("id") != start)))
+    ids = sorted(r.id for r in read_back(spark, target).collect())
+    assert ids == sorted([n for n in range(40) if n not in range(0, 12, 2)] + [100 + n for n in range(0, 12, 2)])
