@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termcoder.operators.joins import broadcast_if_small
-from termcoder.operators.matching import explode_terms, key_dictionary
+from termcoder.operators.matching import every_member, explode_terms, key_dictionary, stand_ins
 from termcoder.plans import inputs
 from termcoder.plans.quality import active_dictionary
 from termcoder.session import materialize, work_path
-from termcoder.sources.sinks import bucket_of, read_back, read_touched, replace_partitions, rewrite_partitions
+from termcoder.sources.sinks import (MOST_FILES, bucket_of, read_back, read_touched, replace_partitions,
+                                     rewrite_partitions)
 
 #: The two releases that are compared by default, by the time up to which they go.
 OLD_RELEASE = "2019-07-01T00:00:00Z"
 NEW_RELEASE = "2020-01-01T00:00:00Z"
 
-#: Partitions of a coded table, by concept.
+#: Partitions of a coded table, by groups of concepts.
 CONCEPT_BUCKETS = 256
 
 
@@ -65,11 +66,17 @@ def changed_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def fill_coded_table(patients: DataFrame, release: DataFrame, instant: str, target: str,
                      buckets: int = CONCEPT_BUCKETS) -> str:
-    """Code all entries under one release into a table that :func:`update_coded_table` can bring up to others."""
-    codes = explode_terms(patients, keep=("record_id",)).join(broadcast_if_small(release), "term").select(
-        "record_id", "mrn", "concept_id", F.lit(instant).cast("timestamp").alias("coded_under")).distinct()
-    return replace_partitions(codes.withColumn("_bucket", bucket_of(["concept_id"], buckets)), target, ["_bucket"],
-                              cluster=True)
+    """Code all entries under one release into a table that :func:`update_coded_table` can bring up to others.
+
+    Concepts with the same terms share a partition, so an entry is shuffled once for all of them.
+    """
+    leaders, members = stand_ins(release)
+    # the shuffle that finds repeated codes also groups them by partition, in a few parts since some drugs are very common
+    codes = explode_terms(patients, keep=("record_id",)).join(leaders, "term").select(
+        "record_id", "mrn", "concept_id", bucket_of(["concept_id"], buckets).alias("_bucket"),
+        F.pmod(F.xxhash64("record_id"), F.lit(MOST_FILES)).alias("_part")).repartition("_bucket", "_part").distinct()
+    rows = every_member(codes.drop("_part"), members).withColumn("coded_under", F.lit(instant).cast("timestamp"))
+    return replace_partitions(rows, target, ["_bucket"])
 
 
 def update_coded_table(patients: DataFrame, old: DataFrame, new: DataFrame, instant: str, target: str,
@@ -77,26 +84,32 @@ def update_coded_table(patients: DataFrame, old: DataFrame, new: DataFrame, inst
     """Bring ``target`` from the release ``old`` to ``new``, issued at ``instant``.
 
     Entries are only matched with terms of concepts that the release changes, and
-    only the partitions of such concepts are rewritten. Codes that both releases give
-    stay as they are, so a second update changes nothing.
+    only partitions with such concepts are rewritten, where rows of others are copied.
+    Codes that both releases give stay as they are, so a second update changes nothing.
     """
     spark = patients.sparkSession
     pairs = materialize(changed_pairs(old, new), "changed_pairs")
-    bucket = bucket_of(["concept_id"], buckets)
-    touched = pairs.select(bucket.alias("_bucket")).distinct()
-    if touched.isEmpty():
+    if pairs.isEmpty():
         return target
+    leaders, members = stand_ins(pairs.select(F.struct("term", "sides").alias("term"), "concept_id"))
+    keyed = leaders.select("term.term", "term.sides", "concept_id")
     changes = materialize(
-        explode_terms(patients, keep=("record_id",)).join(broadcast_if_small(pairs), "term")
-        .groupBy("record_id", "mrn", "concept_id").agg(F.bit_or("sides").alias("sides")).where("sides < 3"), "code_changes")
+        explode_terms(patients, keep=("record_id",)).join(keyed, "term")
+        .groupBy("record_id", "mrn", "concept_id").agg(F.bit_or("sides").alias("sides")).where("sides < 3")
+        .withColumn("_bucket", bucket_of(["concept_id"], buckets)), "code_changes")
+    concepts = broadcast_if_small(pairs.select("concept_id").distinct())
+    touched = materialize(read_back(spark, target).join(concepts, "concept_id", "left_semi").select("_bucket").union(
+        changes.where("sides = 2").select("_bucket")).distinct(), "touched_partitions")
     current = read_touched(target, touched, buckets).where("concept_id is not null")
-    key = ["record_id", "concept_id"]
-    kept = current.join(changes.where("sides = 1").select(*key), key, "left_anti")
-    added = changes.where("sides = 2").join(current.select(*key), key, "left_anti").select(
-        "record_id", "mrn", "concept_id", F.lit(instant).cast("timestamp").alias("coded_under"), bucket.alias("_bucket"))
+    held = current.join(concepts, "concept_id", "left_semi")
+    changed = every_member(changes, members).withColumnRenamed("_bucket", "_new_bucket")
+    rows = held.unionByName(changed, allowMissingColumns=True).groupBy("record_id", "mrn", "concept_id").agg(
+        F.max("coded_under").alias("coded_under"), F.coalesce(F.max("_bucket"), F.max("_new_bucket")).alias("_bucket"),
+        F.max("sides").alias("sides")).where("sides is null or sides = 2").drop("sides").withColumn(
+        "coded_under", F.coalesce("coded_under", F.lit(instant).cast("timestamp")))
     # a row without a code replaces a partition whose codes are all retired
-    rows = kept.unionByName(added).unionByName(touched, allowMissingColumns=True)
-    return rewrite_partitions(rows, target, ["_bucket"])
+    return rewrite_partitions(rows.unionByName(touched, allowMissingColumns=True), target, ["_bucket"],
+                              kept=current.join(concepts, "concept_id", "left_anti"))
 
 
 def read_coded_table(spark: SparkSession, target: str) -> DataFrame:

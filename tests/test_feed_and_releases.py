@@ -100,6 +100,14 @@ def test_recoding_touches_only_what_a_release_changes(spark, versions, tmp_dir):
         assert codes() == Counter([(1, "1", 2), (1, "2", 2), (2, "1", 2), (3, "3", 3)])
 
 
+def test_concepts_with_the_same_terms_share_a_partition(spark, tmp_dir):
+    patients = spark.createDataFrame([(1, "M1", "statin,egg")], "record_id int, mrn string, allergies string")
+    release = spark.createDataFrame([("statin", str(n)) for n in range(20)] + [("egg", "e")], "term string, concept_id string")
+    target = fill_coded_table(patients, release, "2019-02-15T00:00:00Z", tmp_dir + "/coded")
+    statins = spark.read.parquet(target).where("concept_id != 'e'")
+    assert statins.count() == 20 and statins.select("_bucket").distinct().count() == 1
+
+
 def test_tables_are_compared_by_buckets(spark):
     a = spark.range(5000).select((F.col("id") % 1700).alias("_balance"), F.when(F.col("id") % 3 == 0, "x").alias("side_b"))
     b = a.where("_balance != 17").unionByName(a.limit(1)).unionByName(spark.sql("select 99999L as _balance, null as side_b"))
